@@ -188,14 +188,15 @@ def web_sessions(events: DataFrame) -> DataFrame:
                  F.count_if(F.col("event_type") == "purchase").alias("purchases")))
 
 
-def daily_active_users(events: DataFrame, approx_rsd: float | None = None) -> DataFrame:
+def daily_active_users(events: DataFrame, approx_lg_k: int | None = None) -> DataFrame:
     """Distinct users and events per calendar day of the event time.
 
-    With ``approx_rsd`` the distinct count is a HyperLogLog++ estimate with that
-    relative standard deviation, which needs constant memory per day.
+    With ``approx_lg_k`` the distinct count comes from a DataSketches HLL sketch
+    of 2^approx_lg_k buckets: constant memory per day, exact for small days and
+    about 1.04/sqrt(2^approx_lg_k) relative error for large ones.
     """
     kept = events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
-    users = (F.approx_count_distinct("user_id", approx_rsd) if approx_rsd
+    users = (F.hll_sketch_estimate(F.hll_sketch_agg("user_id", approx_lg_k)) if approx_lg_k
              else F.count_distinct("user_id"))
     return (kept.groupBy(F.to_date("event_timestamp").alias("day"))
             .agg(users.cast("long").alias("active_users"),

@@ -197,4 +197,4 @@ GROUP BY 1
 
 def active_users_per_day_approx(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_active_users(read_table(spark, folder, "web_events"),
-                                      approx_rsd=0.01)
+                                      approx_lg_k=14)

@@ -17,6 +17,8 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.driver.memory", "6g")
+               .config("spark.ui.showConsoleProgress", "false")
                .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None):
         # Tests own their session, so they may choose its scratch folder.
