@@ -42,7 +42,7 @@ def archived_payloads(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     root = scratch(spark, "archive")
     archive.archive_stream(stream_table(spark, folder, "stream_records"),
-                           f"{root}/archive", f"{root}/checkpoint").awaitTermination()
+                           f"{root}/archive", f"{root}/checkpoint")
     return archive.read_archive(spark, f"{root}/archive")
 
 
@@ -51,7 +51,7 @@ def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     root = scratch(spark, "archive_scan")
     archive.archive_stream(stream_table(spark, folder, "stream_records"),
-                           f"{root}/archive", f"{root}/checkpoint").awaitTermination()
+                           f"{root}/archive", f"{root}/checkpoint")
     return scan_archive(spark, f"{root}/archive", SCAN_START, SCAN_END)
 
 

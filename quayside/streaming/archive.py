@@ -1,8 +1,9 @@
 """Archiving the playback stream: every payload, unchanged, as one line of gzip
 text under ``year=/month=/day=/hour=`` directories of its UTC arrival time.
 
-Late and invalid payloads are archived like any other. The file sink's commit
-log makes each micro-batch land exactly once across restarts.
+Late and invalid payloads are archived like any other. Each micro-batch is
+written idempotently under its own ``batch_id`` partition (see ``sinks``), so a
+restart on the same checkpoint neither loses nor repeats a record.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.timeparts import utc_day
+from quayside.streaming.sinks import run_batches, write_batch
 
 HOUR_PARTITIONS = ["year", "month", "day", "hour"]
 
@@ -24,14 +26,20 @@ def with_arrival_hour(records: DataFrame) -> DataFrame:
                                        F.lit(24)).cast("int")))
 
 
-def archive_stream(records: DataFrame, path: str, checkpoint: str):
-    """Start the archiving stream; returns the query."""
-    lines = with_arrival_hour(records).select(
-        *HOUR_PARTITIONS, F.decode("data", "UTF-8").alias("value"))
-    return (lines.writeStream.format("text").partitionBy(*HOUR_PARTITIONS)
-            .option("compression", "gzip").option("path", path)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+def archive_lines(records: DataFrame) -> DataFrame:
+    """Payload text per record with its arrival hour and time."""
+    return with_arrival_hour(records).select(
+        *HOUR_PARTITIONS, "arrival_ts", F.decode("data", "UTF-8").alias("value"))
+
+
+def archive_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    write_batch(archive_lines(batch), batch_id, path, HOUR_PARTITIONS, "arrival_ts", "text",
+                {"compression": "gzip"})
+
+
+def archive_stream(records: DataFrame, path: str, checkpoint: str) -> None:
+    """Archive everything available on the stream, then return."""
+    run_batches(records, lambda b, i: archive_batch(b, i, path), checkpoint)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

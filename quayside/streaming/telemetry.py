@@ -1,12 +1,11 @@
 """Streaming telemetry conversion: JSON lines to hour-partitioned Parquet, with
 dead letters for every line that fails the declared schema.
 
-``convert_to_parquet`` uses Spark's file sink, whose commit log makes each
-micro-batch land exactly once across restarts. ``ingest`` writes the good rows
-and the dead letters of a micro-batch together from ``foreachBatch``; both
-writes replace only the batch's own partitions (``batch_id`` is part of the
-layout), so a retried batch overwrites its earlier attempt instead of adding to
-it. The good table is registered in the catalog before the first batch, so it
+Every micro-batch is written from ``foreachBatch`` under its own ``batch_id``
+partition with dynamic partition overwrite (see ``sinks``): a retried batch
+overwrites its earlier attempt instead of adding to it, and a restart on the
+same checkpoint continues after the last committed batch. ``ingest`` writes
+the good rows and the dead letters of a micro-batch together. The good table is registered in the catalog before the first batch, so it
 can be queried while the stream runs.
 """
 
@@ -17,8 +16,11 @@ from pyspark.sql import functions as F
 
 from quayside.functions.telemetry import POINT_COLUMNS, POINT_SCHEMA, with_parsed_lines
 from quayside.functions.timeparts import utc_day
+from quayside.streaming.sinks import run_batches, write_batch
 
 PARTITIONS = ["date", "hour"]
+#: Batch id under which reprocessed dead letters are appended.
+REPROCESSED_BATCH = -1
 
 
 def with_hour_partitions(points: DataFrame) -> DataFrame:
@@ -37,14 +39,16 @@ def split_lines(lines: DataFrame, revised: bool = False) -> tuple[DataFrame, Dat
     return good, dead
 
 
-def convert_to_parquet(lines: DataFrame, path: str, checkpoint: str):
-    """Start a stream writing the good points as Parquet under ``path``,
-    partitioned by UTC date and hour; returns the query."""
-    good, _ = split_lines(lines)
-    return (with_hour_partitions(good).writeStream.format("parquet")
-            .partitionBy(*PARTITIONS)
-            .option("path", path).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+def convert_to_parquet(lines: DataFrame, path: str, checkpoint: str) -> None:
+    """Stream the good points into Parquet under ``path``, partitioned by UTC
+    date and hour, until no input is left."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        good, _ = split_lines(batch)
+        write_batch(with_hour_partitions(good).withColumn("_order", F.col("ts")), batch_id,
+                    path, PARTITIONS, "_order")
+
+    run_batches(lines, handle, checkpoint)
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:
@@ -56,19 +60,18 @@ def write_batch_split(batch: DataFrame, batch_id: int, good_path: str, dead_path
     """Write one micro-batch's good points and dead letters, replacing any earlier
     attempt of the same batch."""
     good, dead = split_lines(batch)
-    (with_hour_partitions(good).withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS, "batch_id").parquet(good_path))
+    write_batch(with_hour_partitions(good).withColumn("_order", F.col("ts")), batch_id,
+                good_path, PARTITIONS, "_order")
     dead.write.mode("overwrite").parquet(f"{dead_path}/batch_id={batch_id}")
 
 
 def register_points_table(spark: SparkSession, database: str, table: str, path: str) -> None:
-    """Catalog table over the good points, partitioned by date, hour and batch."""
+    """Catalog table over the good points, partitioned by batch, date and hour."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in POINT_SCHEMA.fields)
     spark.sql(f"""CREATE TABLE IF NOT EXISTS {database}.{table}
-                  ({columns}, date date, hour int, batch_id bigint)
-                  USING parquet PARTITIONED BY (date, hour, batch_id) LOCATION '{path}'""")
+                  ({columns}, batch_id bigint, date date, hour int)
+                  USING parquet PARTITIONED BY (batch_id, date, hour) LOCATION '{path}'""")
 
 
 def ingest(spark: SparkSession, lines: DataFrame, good_path: str, dead_path: str,
@@ -79,26 +82,14 @@ def ingest(spark: SparkSession, lines: DataFrame, good_path: str, dead_path: str
     batch.
     """
     register_points_table(spark, database, table, good_path)
-    query = (lines.writeStream
-             .foreachBatch(lambda b, i: write_batch_split(b, i, good_path, dead_path))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+    run_batches(lines, lambda b, i: write_batch_split(b, i, good_path, dead_path), checkpoint)
     spark.catalog.refreshTable(f"{database}.{table}")
 
 
 def write_dead_letter_batches(lines: DataFrame, good_path: str, dead_path: str,
                               checkpoint: str) -> None:
     """Stream lines into good points and dead letters until no input is left."""
-    query = (lines.writeStream
-             .foreachBatch(lambda b, i: write_batch_split(b, i, good_path, dead_path))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+    run_batches(lines, lambda b, i: write_batch_split(b, i, good_path, dead_path), checkpoint)
 
 
 def reprocess_dead_letters(spark: SparkSession, dead_path: str, good_path: str,
@@ -115,8 +106,8 @@ def reprocess_dead_letters(spark: SparkSession, dead_path: str, good_path: str,
     parsed.select("line", "received_ts", "_t.*").write.mode("errorifexists").parquet(staged)
     checked = spark.read.parquet(staged)
     recovered = checked.where("good").select(*POINT_COLUMNS)
-    (with_hour_partitions(recovered).withColumn("batch_id", F.lit(-1).cast("long"))
-     .write.mode("append").partitionBy(*PARTITIONS, "batch_id").parquet(good_path))
+    (with_hour_partitions(recovered).write.mode("append").partitionBy(*PARTITIONS)
+     .parquet(f"{good_path}/batch_id={REPROCESSED_BATCH}"))
     checked.where("NOT good").select("line", "received_ts", "reason") \
         .write.mode("errorifexists").parquet(remaining_path)
     return recovered, spark.read.parquet(remaining_path)
