@@ -105,15 +105,15 @@ def with_decoded(df: DataFrame, data_col: str = "data", name: str = "_p") -> Dat
               .withColumn("_digest", F.md5(F.col("_text")))
               .withColumn("_v", F.try_parse_json(F.col("_text"))))
     v = F.col("_v")
-    checks = [exactly_one_value(F.col("_text"), F.col("_digest")),
-              F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))]
-    checks += [_string_ok(v, f) for f in STRING_FIELDS]
-    checks += [_integer_ok(v, f) for f in INTEGER_FIELDS]
-    checks.append(_time_ok(v))
-    valid = checks[0]
-    for c in checks[1:]:
-        valid = valid & c
-    staged = staged.withColumn("_valid", valid)
+    checks = [(exactly_one_value(F.col("_text"), F.col("_digest")),
+               "not one complete JSON value"),
+              (F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)),
+               "not a JSON object")]
+    checks += [(_string_ok(v, f), f"{f} is not a string") for f in STRING_FIELDS]
+    checks += [(_integer_ok(v, f), f"{f} is not an integer") for f in INTEGER_FIELDS]
+    checks.append((_time_ok(v), "timestamp is not an ISO-8601 UTC time"))
+    reason = F.coalesce(*[F.when(~ok, F.lit(why)) for ok, why in checks])
+    staged = staged.withColumn("_reason", reason).withColumn("_valid", F.col("_reason").isNull())
     fields = []
     for field in DECODED_COLUMNS:
         if field == "event_ts":
@@ -123,7 +123,8 @@ def with_decoded(df: DataFrame, data_col: str = "data", name: str = "_p") -> Dat
         else:
             value = F.try_variant_get(v, f"$.{field}", "string")
         fields.append(F.when(F.col("_valid"), value).alias(field))
-    decoded = F.struct(F.col("_valid").alias("valid"), *fields)
+    decoded = F.struct(F.col("_valid").alias("valid"), *fields,
+                       F.col("_reason").alias("reason"))
     keep = [F.col(f"`{c}`") for c in df.columns]
     return staged.select(*keep, F.inline(F.array(F.struct(decoded.alias(name)))))
 

@@ -201,3 +201,31 @@ def daily_active_users(events: DataFrame, approx_lg_k: int | None = None) -> Dat
     return (kept.groupBy(F.to_date("event_timestamp").alias("day"))
             .agg(users.cast("long").alias("active_users"),
                  F.count(F.lit(1)).alias("events")))
+
+
+def event_count(events: DataFrame) -> DataFrame:
+    """Global row count."""
+    return events.agg(F.count(F.lit(1)).alias("event_count"))
+
+
+def loaded_vs_external(loaded: DataFrame, external: DataFrame,
+                       type_col: str = "event_type",
+                       value_col: str = "duration_seconds") -> DataFrame:
+    """Per-type statistics on a loaded table and on its external copy, side by
+    side, with ``matches`` when counts and truncated means agree (NULL equal to
+    NULL). A type present on one side only gets NULLs on the other."""
+    def stats(df: DataFrame, side: str) -> DataFrame:
+        s = event_type_stats(df, type_col, value_col)
+        return s.select(F.col(type_col).alias(f"_{side}_type"),
+                        F.col("count").alias(f"{side}_count"),
+                        F.col("avg_duration").alias(f"{side}_avg_duration"))
+
+    left, right = stats(loaded, "loaded"), stats(external, "external")
+    joined = left.join(right, F.col("_loaded_type").eqNullSafe(F.col("_external_type")), "full")
+    matches = (F.col("loaded_count").eqNullSafe(F.col("external_count"))
+               & F.col("loaded_avg_duration").eqNullSafe(F.col("external_avg_duration")))
+    return joined.select(
+        F.when(F.col("loaded_count").isNotNull(), F.col("_loaded_type"))
+        .otherwise(F.col("_external_type")).alias(type_col),
+        "loaded_count", "loaded_avg_duration", "external_count", "external_avg_duration",
+        matches.alias("matches"))

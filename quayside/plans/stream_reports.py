@@ -16,6 +16,7 @@ from quayside.operators import stream_metrics as m
 from quayside.session import scratch, use_utc
 from quayside.sources.tables import read_table, stream_table
 from quayside.streaming import monitor
+from quayside.streaming.event_time import run_event_time_metrics
 
 REPLAY_AS_OF = "2024-03-15T12:00:00Z"
 RETENTION_HOURS = 24
@@ -303,3 +304,9 @@ SELECT coalesce(a.window_start, l.window_start) AS window_start, records, bytes,
 FROM a FULL JOIN l ON a.window_start = l.window_start
 LEFT JOIN t ON t.window_start = a.window_start
 """
+
+
+def event_time_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-minute event-time counts by type under a 10-minute watermark; every
+    record is archived, late ones included."""
+    return run_event_time_metrics(spark, _stream(spark, folder), scratch(spark, "event_time"))

@@ -55,3 +55,11 @@ def table_name(purpose: str) -> str:
     """A catalog table name that no other run uses."""
     safe = re.sub(r"[^A-Za-z0-9_]+", "_", purpose)
     return f"{safe}_{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (a metadata call)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

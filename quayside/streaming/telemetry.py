@@ -56,13 +56,24 @@ def read_points(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*POINT_COLUMNS)
 
 
-def write_batch_split(batch: DataFrame, batch_id: int, good_path: str, dead_path: str) -> None:
+def write_batch_split(batch: DataFrame, batch_id: int, good_path: str, dead_path: str,
+                      catalog_table: str | None = None) -> None:
     """Write one micro-batch's good points and dead letters, replacing any earlier
-    attempt of the same batch."""
+    attempt of the same batch; then register the batch's partitions with
+    ``catalog_table``, if given, so its rows are queryable at once."""
     good, dead = split_lines(batch)
-    write_batch(with_hour_partitions(good).withColumn("_order", F.col("ts")), batch_id,
-                good_path, PARTITIONS, "_order")
+    staged = with_hour_partitions(good).withColumn("_order", F.col("ts"))
+    write_batch(staged, batch_id, good_path, PARTITIONS, "_order")
     dead.write.mode("overwrite").parquet(f"{dead_path}/batch_id={batch_id}")
+    if catalog_table is not None:
+        spark = batch.sparkSession
+        # One row per (date, hour) the batch touched: a handful per batch.
+        hours = spark.read.parquet(f"{good_path}/batch_id={batch_id}") \
+            .select(*PARTITIONS).distinct().collect()
+        specs = " ".join(f"PARTITION (batch_id={batch_id}, date='{r['date']}', hour={r['hour']})"
+                         for r in hours)
+        if specs:
+            spark.sql(f"ALTER TABLE {catalog_table} ADD IF NOT EXISTS {specs}")
 
 
 def register_points_table(spark: SparkSession, database: str, table: str, path: str) -> None:
@@ -82,8 +93,10 @@ def ingest(spark: SparkSession, lines: DataFrame, good_path: str, dead_path: str
     batch.
     """
     register_points_table(spark, database, table, good_path)
-    run_batches(lines, lambda b, i: write_batch_split(b, i, good_path, dead_path), checkpoint)
-    spark.catalog.refreshTable(f"{database}.{table}")
+    name = f"{database}.{table}"
+    run_batches(lines, lambda b, i: write_batch_split(b, i, good_path, dead_path, name),
+                checkpoint)
+    spark.catalog.refreshTable(name)
 
 
 def write_dead_letter_batches(lines: DataFrame, good_path: str, dead_path: str,
