@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import delivery
+from quayside.operators.greedy_buffers import greedy_buffers
 from quayside.session import scratch, use_utc
 from quayside.sources.scans import scan_archive
 from quayside.sources.tables import read_table, stream_table
@@ -132,3 +133,10 @@ SELECT * FROM ({ARCHIVE_SQL}) a
 WHERE make_timestamp(year, month, day, hour, 0, 0) >= TIMESTAMP '2024-03-10 00:00:00'
   AND make_timestamp(year, month, day, hour, 0, 0) < TIMESTAMP '2024-03-12 00:00:00'
 """
+
+
+def exact_delivery_buffers(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact size-or-time buffers per shard, the way a buffering writer closes
+    them (64 KiB or 300 s)."""
+    use_utc(spark)
+    return greedy_buffers(read_table(spark, folder, "stream_records"), MAX_BATCH_BYTES, 300)
