@@ -98,7 +98,7 @@ def with_decoded(df: DataFrame, data_col: str = "data", name: str = "_p") -> Dat
     is computed once per row however often the checks refer to it. The decoded
     struct is emitted through a one-row ``inline`` generator: Catalyst pushes a
     filter below a projection by copying the projected expression into the
-    filter, which would re-parse the payload for every reference to ``valid``;
+    filter, which would re-parse the payload for every use of ``valid``;
     it cannot push a filter on a generator's output below the generator.
     """
     staged = (df.withColumn("_text", payload_text(F.col(data_col)))

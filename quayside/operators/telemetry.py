@@ -62,5 +62,6 @@ def quality_report(lines: DataFrame, late_after_s: int = 600) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.count_if(good).alias("good"),
         F.count_distinct(point).alias("_distinct"),
         F.count_if(good & (delay > late_after_s * 1000000)).alias("late"))
-    return out.select("day", "lines", "good", (F.col("lines") - F.col("good")).alias("dead_letters"),
+    return out.select("day", "lines", "good",
+                      (F.col("lines") - F.col("good")).alias("dead_letters"),
                       (F.col("good") - F.col("_distinct")).alias("repeats"), "late")

@@ -88,7 +88,7 @@ def archive_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL.
+# Equivalent SQL (DuckDB), used by the tests.
 
 DELIVERY_BATCHES_SQL = """
 WITH r AS (SELECT shard_id, seq, coalesce(octet_length(data), 0) AS b,

@@ -139,7 +139,7 @@ def version_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL.
+# Equivalent SQL (DuckDB), used by the tests.
 
 SYNC_PLAN_SQL = """
 SELECT coalesce(s.relative_path, d.relative_path) AS relative_path,

@@ -123,8 +123,9 @@ def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL. PLAYBACK_DECODED is the strict payload decoding in DuckDB:
-# json_valid rejects anything after the object, json_type keeps JSON's types.
+# Equivalent SQL (DuckDB), used by the tests. PLAYBACK_DECODED is the strict
+# payload decoding: json_valid rejects anything after the object, json_type
+# keeps JSON's types.
 
 _ISO_UTC = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z"
 _STRING_FIELDS = ("event_id", "user_id", "session_id", "content_id", "event_type",

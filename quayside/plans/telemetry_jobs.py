@@ -96,7 +96,8 @@ def telemetry_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL: TELEMETRY_PARSED applies the declared schema in DuckDB.
+# Equivalent SQL (DuckDB), used by the tests: TELEMETRY_PARSED applies the
+# declared schema.
 
 _TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _NUM = "('UBIGINT', 'BIGINT', 'DOUBLE')"

@@ -5,7 +5,8 @@ Every micro-batch is written from ``foreachBatch`` under its own ``batch_id``
 partition with dynamic partition overwrite (see ``sinks``): a retried batch
 overwrites its earlier attempt instead of adding to it, and a restart on the
 same checkpoint continues after the last committed batch. ``ingest`` writes
-the good rows and the dead letters of a micro-batch together. The good table is registered in the catalog before the first batch, so it
+the good rows and the dead letters of a micro-batch together. The good table is
+registered in the catalog before the first batch, so it
 can be queried while the stream runs.
 """
 

@@ -8,13 +8,14 @@ from quayside.plans import delivery_jobs as d
 
 
 def brute_force(rows, max_bytes, interval_us):
-    """Sequential reference: rows are (shard, seq, ts_us, bytes)."""
+    """Sequential buffering, one record at a time: rows are (shard, seq, ts_us, bytes)."""
     out = []
     for shard in sorted({r[0] for r in rows}):
         mine = sorted((r for r in rows if r[0] == shard), key=lambda r: r[1])
         no, cur = 0, None
         for _, seq, ts, b in mine:
-            if cur is not None and cur["bytes"] + b <= max_bytes and ts < cur["opened"] + interval_us:
+            fits = cur is not None and cur["bytes"] + b <= max_bytes
+            if fits and ts < cur["opened"] + interval_us:
                 cur["bytes"] += b
                 cur["records"] += 1
                 cur["last"] = seq

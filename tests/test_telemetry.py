@@ -36,7 +36,8 @@ def test_encoded_lines_decode_to_rounded_points(spark, small_folder):
     assert len(lines) == len(points)
     decoded = sorted((o["vehicle_id"], o["timestamp"], o["latitude"], o["longitude"], o["speed"])
                      for o in (json.loads(r[0]) for r in lines))
-    expected = sorted((v, ts.strftime("%Y-%m-%d %H:%M:%S"), round(la, 6), round(lo, 6), round(sp, 2))
+    expected = sorted((v, ts.strftime("%Y-%m-%d %H:%M:%S"), round(la, 6), round(lo, 6),
+                       round(sp, 2))
                       for v, ts, la, lo, sp, _ in points)
     assert all(a[:2] == b[:2] and all(math.isclose(x, y, abs_tol=1.5e-6)
                                       for x, y in zip(a[2:], b[2:]))

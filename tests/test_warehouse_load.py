@@ -87,7 +87,8 @@ def test_reload_is_repeatable_and_keeps_old_table_on_failure(spark):
     folder = tempfile.mkdtemp(prefix="reload-")
     header = "customer_id,customer_name,country,signup_date,lifetime_value"
     good = spark.createDataFrame(
-        [("raw/customers/a.csv", 1, header), ("raw/customers/a.csv", 2, "1,Ann,Peru,2024-01-01,1.00"),
+        [("raw/customers/a.csv", 1, header),
+         ("raw/customers/a.csv", 2, "1,Ann,Peru,2024-01-01,1.00"),
          ("raw/customers/a.csv", 3, "2,Bo,Chad,2024-01-02,")],
         "object_key string, line_no int, line string")
     first = sorted(rows_of(reload_table(spark, "reload_t", good, CUSTOMERS, "raw/customers/",
