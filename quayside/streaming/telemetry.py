@@ -1,13 +1,14 @@
 """Streaming telemetry conversion: JSON lines to hour-partitioned Parquet, with
 dead letters for every line that fails the declared schema.
 
-Every micro-batch is written from ``foreachBatch`` under its own ``batch_id``
-partition with dynamic partition overwrite (see ``sinks``): a retried batch
-overwrites its earlier attempt instead of adding to it, and a restart on the
-same checkpoint continues after the last committed batch. ``ingest`` writes
-the good rows and the dead letters of a micro-batch together. The good table is
-registered in the catalog before the first batch, so it
-can be queried while the stream runs.
+Every micro-batch is written from ``foreachBatch`` into its own ``batch_id``
+folder with overwrite (see ``sinks``): a retried batch overwrites its earlier
+attempt instead of adding to it, and a restart on the same checkpoint continues
+after the last committed batch. Each batch is parsed once and kept in memory
+for its writes. ``ingest`` writes the good rows and the dead letters of a
+micro-batch together, and registers the batch's partitions with a catalog
+table created before the first batch, so rows are queryable as soon as they
+land.
 """
 
 from __future__ import annotations
@@ -32,7 +33,10 @@ def with_hour_partitions(points: DataFrame) -> DataFrame:
 
 def split_lines(lines: DataFrame, revised: bool = False) -> tuple[DataFrame, DataFrame]:
     """(good points, dead letters) of a batch or stream of lines."""
-    parsed = with_parsed_lines(lines, revised)
+    return _split_parsed(with_parsed_lines(lines, revised))
+
+
+def _split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = parsed.where(F.col("_t.good")).select(
         "_t.vehicle_id", "_t.ts", "_t.latitude", "_t.longitude", "_t.speed", "received_ts")
     dead = parsed.where(~F.col("_t.good")).select(
@@ -45,9 +49,13 @@ def convert_to_parquet(lines: DataFrame, path: str, checkpoint: str) -> None:
     date and hour, until no input is left."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, _ = split_lines(batch)
-        write_batch(with_hour_partitions(good).withColumn("_order", F.col("ts")), batch_id,
-                    path, PARTITIONS, "_order")
+        parsed = with_parsed_lines(batch).persist()
+        try:
+            good, _ = _split_parsed(parsed)
+            write_batch(with_hour_partitions(good).withColumn("_order", F.col("ts")), batch_id,
+                        path, PARTITIONS, "_order")
+        finally:
+            parsed.unpersist()
 
     run_batches(lines, handle, checkpoint)
 
@@ -62,10 +70,14 @@ def write_batch_split(batch: DataFrame, batch_id: int, good_path: str, dead_path
     """Write one micro-batch's good points and dead letters, replacing any earlier
     attempt of the same batch; then register the batch's partitions with
     ``catalog_table``, if given, so its rows are queryable at once."""
-    good, dead = split_lines(batch)
-    staged = with_hour_partitions(good).withColumn("_order", F.col("ts"))
-    write_batch(staged, batch_id, good_path, PARTITIONS, "_order")
-    dead.write.mode("overwrite").parquet(f"{dead_path}/batch_id={batch_id}")
+    parsed = with_parsed_lines(batch).persist()
+    try:
+        good, dead = _split_parsed(parsed)
+        staged = with_hour_partitions(good).withColumn("_order", F.col("ts"))
+        write_batch(staged, batch_id, good_path, PARTITIONS, "_order")
+        dead.write.mode("overwrite").parquet(f"{dead_path}/batch_id={batch_id}")
+    finally:
+        parsed.unpersist()
     if catalog_table is not None:
         spark = batch.sparkSession
         # One row per (date, hour) the batch touched: a handful per batch.
