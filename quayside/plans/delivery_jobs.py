@@ -11,6 +11,7 @@ from quayside.session import scratch, use_utc
 from quayside.sources.scans import scan_archive
 from quayside.sources.tables import read_table, stream_table
 from quayside.streaming import archive
+from quayside.streaming.sinks import attempt_path, write_parquet_attempt
 
 MAX_BATCH_BYTES = 65536
 BATCH_INTERVAL = "300 seconds"
@@ -70,12 +71,12 @@ def archive_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
             "-", F.lit(f"b{batch_id}"), delivery.batch_key(assigned)))
         (assigned.repartition("batch").sortWithinPartitions("batch", "seq")
          .select(*archive.HOUR_PARTITIONS, "batch", F.decode("data", "UTF-8").alias("value"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*archive.HOUR_PARTITIONS, "batch").option("compression", "gzip")
-         .text(f"{root}/archive"))
-        (delivery.batch_summary(assigned).groupBy("shard_id")
-         .agg(F.count(F.lit(1)).alias("batches"), F.sum("records").alias("records"))
-         .write.mode("overwrite").parquet(f"{root}/batch_counts/batch_id={batch_id}"))
+         .write.mode("errorifexists").partitionBy(*archive.HOUR_PARTITIONS, "batch")
+         .option("compression", "gzip").text(attempt_path(f"{root}/archive", batch_id)))
+        write_parquet_attempt(
+            delivery.batch_summary(assigned).groupBy("shard_id")
+            .agg(F.count(F.lit(1)).alias("batches"), F.sum("records").alias("records")),
+            f"{root}/batch_counts", batch_id)
 
     query = (stream_table(spark, folder, "stream_records").writeStream.foreachBatch(deliver)
              .option("checkpointLocation", f"{root}/checkpoint")

@@ -41,7 +41,7 @@ def telemetry_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch(spark, "telemetry_dead_letters")
     st.write_dead_letter_batches(stream_table(spark, folder, "telemetry_lines"),
                                  f"{root}/points", f"{root}/dead", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/dead").select("line", "received_ts", "reason")
+    return st.read_dead_letters(spark, f"{root}/dead")
 
 
 def recovered_telemetry(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,5 @@
-"""Partition-pruned scans of written Parquet layouts.
+"""Partition-pruned scans of layouts written by the streaming jobs (one
+committed attempt per micro-batch).
 
 Filters and the column list are applied before anything is read, so Spark
 turns them into partition pruning (directory level), pushed-down Parquet
@@ -12,6 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.streaming.sinks import read_committed
+
+POINTS_EMPTY = ("vehicle_id string, ts timestamp, latitude double, longitude double, "
+                "speed double, received_ts timestamp, batch_id long, date date, hour int")
+
 
 def scan_points(spark: SparkSession, path: str, columns: Sequence[str], vehicle_id: str,
                 start: str, end: str) -> DataFrame:
@@ -21,7 +27,7 @@ def scan_points(spark: SparkSession, path: str, columns: Sequence[str], vehicle_
     hi = F.lit(end).cast("timestamp")
     first_day = F.to_date(F.lit(start).cast("timestamp"))
     last_day = F.to_date(F.lit(end).cast("timestamp") - F.expr("INTERVAL 1 MICROSECOND"))
-    points = spark.read.parquet(path)
+    points = read_committed(spark, path, POINTS_EMPTY)
     return (points.where((F.col("date") >= first_day) & (F.col("date") <= last_day))
             .where((F.col("vehicle_id") == vehicle_id) & (F.col("ts") >= lo) & (F.col("ts") < hi))
             .select(*columns))
@@ -30,7 +36,9 @@ def scan_points(spark: SparkSession, path: str, columns: Sequence[str], vehicle_
 def scan_archive(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
     """Archived payload lines whose arrival hour lies in ``[start, end)``, reading
     only the year/month/day/hour directories in range."""
-    archive = spark.read.text(path).withColumnRenamed("value", "payload")
+    archive = read_committed(spark, path, "value string, batch_id long, year int, month int, "
+                                          "day int, hour int", fmt="text") \
+        .withColumnRenamed("value", "payload")
     hour_start = F.make_timestamp(F.col("year"), F.col("month"), F.col("day"), F.col("hour"),
                                   F.lit(0), F.lit(0), F.lit("UTC"))
     lo = F.date_trunc("hour", F.lit(start).cast("timestamp"))

@@ -2,8 +2,9 @@
 text under ``year=/month=/day=/hour=`` directories of its UTC arrival time.
 
 Late and invalid payloads are archived like any other. Each micro-batch is
-written idempotently under its own ``batch_id`` partition (see ``sinks``), so a
-restart on the same checkpoint neither loses nor repeats a record.
+written as a new attempt under its own ``batch_id`` folder and readers take one
+committed attempt per batch (see ``sinks``), so a restart on the same
+checkpoint neither loses nor repeats a record.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.timeparts import utc_day
-from quayside.streaming.sinks import run_batches, write_batch
+from quayside.streaming.sinks import read_committed, run_batches, write_batch
 
 HOUR_PARTITIONS = ["year", "month", "day", "hour"]
 
@@ -44,5 +45,6 @@ def archive_stream(records: DataFrame, path: str, checkpoint: str) -> None:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived lines with their hour partition values."""
-    return (spark.read.text(path).withColumnRenamed("value", "payload")
-            .select(*HOUR_PARTITIONS, "payload"))
+    lines = read_committed(spark, path, "value string, batch_id long, year int, month int, "
+                                        "day int, hour int", fmt="text")
+    return lines.withColumnRenamed("value", "payload").select(*HOUR_PARTITIONS, "payload")

@@ -2,10 +2,11 @@
 copy of every event (by arrival time, shard, sequence).
 
 Spark has no MERGE on plain Parquet, so the table is merge-on-read: each
-micro-batch appends, under ``batch_id=<n>``, only the copies that beat what the
-earlier batches already hold for the same id, and reading the table takes the
-first copy per id. A retried batch overwrites its own directory and compares
-only against earlier batches, so restarts neither lose nor duplicate rows.
+micro-batch appends, as a new attempt under ``batch_id=<n>``, only the copies
+that beat what the earlier batches already hold for the same id, and reading
+the table takes the first copy per id. Readers use one committed attempt per
+batch (see ``sinks``) and a batch compares only against earlier batches, so a
+retried batch neither loses nor duplicates rows.
 """
 
 from __future__ import annotations
@@ -14,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.payloads import decode_records
-from quayside.session import path_exists
-from quayside.streaming.sinks import run_batches
+from quayside.streaming.sinks import read_committed, run_batches, write_parquet_attempt
 
 ORDER = ["arrival_ts", "shard_id", "seq"]
 KEPT = ["user_id", "session_id", "content_id", "event_type", "event_ts", "device_type",
         "quality"]
 COLUMNS = ["event_id", "shard_id", "seq", "arrival_ts", *KEPT]
+SCHEMA = ("event_id string, arrival_ts timestamp, shard_id string, seq long, user_id string, "
+          "session_id string, content_id string, event_type string, event_ts timestamp, "
+          "device_type string, quality string, batch_id long")
 
 
 def _first_copies(decoded: DataFrame) -> DataFrame:
@@ -32,15 +35,20 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     spark = batch.sparkSession
     decoded = decode_records(batch).where(F.col("valid") & F.col("event_id").isNotNull())
     candidates = _first_copies(decoded)
-    if path_exists(spark, table):
-        held = (spark.read.parquet(table).where(F.col("batch_id") < batch_id)
+    earlier = read_committed(spark, table, SCHEMA, before_batch=batch_id)
+    if earlier.take(1):
+        # Only the ids this batch carries are compared: a semi-join narrows the
+        # held rows (key and order columns only) before they are aggregated.
+        held = (earlier.select("event_id", *ORDER)
+                .join(candidates.select("event_id"), "event_id", "left_semi")
                 .groupBy("event_id").agg(F.min(F.struct(*ORDER)).alias("_held")))
         candidates = (candidates.join(held, "event_id", "left")
                       .where(F.col("_held").isNull()
                              | (F.struct(*[F.col(f"_k.{c}") for c in ORDER]) < F.col("_held")))
                       .drop("_held"))
-    (candidates.select("event_id", *[F.col(f"_k.{c}").alias(c) for c in ORDER + KEPT])
-     .write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}"))
+    write_parquet_attempt(
+        candidates.select("event_id", *[F.col(f"_k.{c}").alias(c) for c in ORDER + KEPT]),
+        table, batch_id)
 
 
 def run_dedup(stream: DataFrame, table: str, checkpoint: str) -> None:
@@ -49,6 +57,6 @@ def run_dedup(stream: DataFrame, table: str, checkpoint: str) -> None:
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """One row per event id: its first copy."""
-    return (_first_copies(spark.read.parquet(table).drop("batch_id"))
+    return (_first_copies(read_committed(spark, table, SCHEMA).drop("batch_id"))
             .select("event_id", *[F.col(f"_k.{c}").alias(c) for c in ORDER + KEPT])
             .select(*COLUMNS))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.payloads import decode_records
 from quayside.streaming.archive import archive_stream
+from quayside.streaming.sinks import read_committed, write_parquet_attempt
 
 
 def event_time_counts(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
@@ -27,17 +28,18 @@ def event_time_counts(records: DataFrame, delay: str = "10 minutes") -> DataFram
 
 def run_event_time_metrics(spark: SparkSession, records: DataFrame, root: str,
                            delay: str = "10 minutes") -> DataFrame:
-    """Run the metrics (update mode, each batch's updated windows written under
-    its batch id) and the archive to the end of the available input; return the
+    """Run the metrics (update mode, each batch's updated windows written as an
+    attempt under its batch id) and the archive to the end of the available input; return the
     latest count of every window."""
     query = (event_time_counts(records, delay).writeStream.outputMode("update")
-             .foreachBatch(lambda b, i: b.write.mode("overwrite")
-                           .parquet(f"{root}/updates/batch_id={i}"))
+             .foreachBatch(lambda b, i: write_parquet_attempt(b, f"{root}/updates", i))
              .option("checkpointLocation", f"{root}/metrics_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     archive_stream(records, f"{root}/archive", f"{root}/archive_checkpoint")
-    updates = spark.read.parquet(f"{root}/updates")
+    updates = read_committed(spark, f"{root}/updates",
+                             "window_start timestamp, window_end timestamp, event_type string, "
+                             "events long, batch_id long")
     latest = F.row_number().over(Window.partitionBy("window_start", "event_type")
                                  .orderBy(F.col("batch_id").desc()))
     return (updates.withColumn("_n", latest).where("_n = 1")

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from quayside.functions.sharding import shard_of
 from quayside.operators.ordering import sequence_within
 from quayside.session import path_exists
+from quayside.streaming.sinks import read_committed, write_parquet_attempt
 
 LOG_SCHEMA = T.StructType([
     T.StructField("partition_key", T.StringType()),
@@ -121,15 +122,16 @@ def copy_stream(spark: SparkSession, source: DataFrame, sink: str, checkpoint: s
     """Consume ``source`` into the Parquet folder ``sink`` from the stored read
     position in ``checkpoint`` until no input is left.
 
-    Each micro-batch goes to ``sink/batch_id=<n>`` with overwrite, so a batch
-    that failed after writing is written again, not twice. ``after_batch`` (if
+    Each micro-batch is written as a new attempt under ``sink/batch_id=<n>``;
+    ``read_copied`` takes one committed attempt per batch, so a batch that
+    failed after writing is written again and still read once. ``after_batch`` (if
     given) is called with the batch id after its data is written, e.g. to emit
     metrics; an exception there fails the query before the read position is
     committed.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        write_parquet_attempt(batch, sink, batch_id)
         if after_batch is not None:
             after_batch(batch_id)
 
@@ -141,3 +143,8 @@ def copy_stream(spark: SparkSession, source: DataFrame, sink: str, checkpoint: s
         query.stop()
     if query.exception():
         raise RuntimeError(str(query.exception()))
+
+
+def read_copied(spark: SparkSession, sink: str, empty_schema: str) -> DataFrame:
+    """The records ``copy_stream`` delivered to ``sink`` (one attempt per batch)."""
+    return read_committed(spark, sink, empty_schema).drop("batch_id")

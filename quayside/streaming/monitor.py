@@ -2,8 +2,8 @@
 
 Each job reads the stream, reduces every micro-batch to partial aggregates
 (see ``partials``) and merges the partials into the final series. Restarting
-a job on the same checkpoint continues where it stopped; a retried batch
-overwrites its own partials, so nothing is counted twice.
+a job on the same checkpoint continues where it stopped; a retried batch is
+read from one committed attempt only, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -15,29 +15,31 @@ from quayside.operators import stream_metrics as m
 from quayside.streaming.partials import read_partials, run_to_end
 
 WINDOW_KEYS = ["window_start", "window_end"]
+WINDOW_SCHEMA = "batch_id long, window_start timestamp, window_end timestamp"
 
 
 def incoming_records(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     run_to_end(stream, m.incoming_records, f"{root}/partials", f"{root}/checkpoint")
-    return (read_partials(spark, f"{root}/partials").groupBy(*WINDOW_KEYS)
-            .agg(F.sum("records").cast("long").alias("records")))
+    return (read_partials(spark, f"{root}/partials", WINDOW_SCHEMA + ", records long")
+            .groupBy(*WINDOW_KEYS).agg(F.sum("records").cast("long").alias("records")))
 
 
 def incoming_bytes(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     run_to_end(stream, m.incoming_bytes, f"{root}/partials", f"{root}/checkpoint")
-    return (read_partials(spark, f"{root}/partials").groupBy(*WINDOW_KEYS)
-            .agg(F.sum("bytes").cast("long").alias("bytes")))
+    return (read_partials(spark, f"{root}/partials", WINDOW_SCHEMA + ", bytes long")
+            .groupBy(*WINDOW_KEYS).agg(F.sum("bytes").cast("long").alias("bytes")))
 
 
 def max_consumer_lag(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     run_to_end(stream, m.max_consumer_lag, f"{root}/partials", f"{root}/checkpoint")
-    return (read_partials(spark, f"{root}/partials").groupBy(*WINDOW_KEYS)
-            .agg(F.max("max_lag_ms").alias("max_lag_ms")))
+    return (read_partials(spark, f"{root}/partials", WINDOW_SCHEMA + ", max_lag_ms long")
+            .groupBy(*WINDOW_KEYS).agg(F.max("max_lag_ms").alias("max_lag_ms")))
 
 
 def events_processed_by_type(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     run_to_end(stream, m.events_processed_by_type, f"{root}/partials", f"{root}/checkpoint")
-    return (read_partials(spark, f"{root}/partials")
+    return (read_partials(spark, f"{root}/partials",
+                          WINDOW_SCHEMA + ", event_type string, events_processed long")
             .groupBy(*WINDOW_KEYS, "event_type")
             .agg(F.sum("events_processed").cast("long").alias("events_processed")))
 
@@ -51,13 +53,13 @@ def running_total(spark: SparkSession, stream: DataFrame, root: str,
     """Count of all records read so far. Each batch adds its own count, so the
     cumulative reports by batch never decrease."""
     run_to_end(stream, batch_counts, f"{root}/partials", f"{root}/checkpoint")
-    return read_partials(spark, f"{root}/partials").agg(
+    return read_partials(spark, f"{root}/partials", "records long, batch_id long").agg(
         F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("total_records"))
 
 
 def running_total_reports(spark: SparkSession, root: str) -> DataFrame:
     """The running total after each batch, in batch order."""
-    parts = read_partials(spark, f"{root}/partials")
+    parts = read_partials(spark, f"{root}/partials", "records long, batch_id long")
     return parts.select("batch_id", F.sum("records").over(
         Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))
         .cast("long").alias("total_records"))
@@ -85,12 +87,18 @@ def stream_dashboard(spark: SparkSession, stream: DataFrame, root: str,
     two batches is still judged as a whole.
     """
     run_to_end(stream, monitor_partials, f"{root}/partials", f"{root}/checkpoint")
-    arrivals = (read_partials(spark, f"{root}/partials/arrivals").groupBy("window_start")
+    arrivals = (read_partials(spark, f"{root}/partials/arrivals",
+                              "window_start timestamp, records long, bytes long, batch_id long")
+                .groupBy("window_start")
                 .agg(F.sum("records").cast("long").alias("records"),
                      F.sum("bytes").cast("long").alias("bytes")))
-    lag = (read_partials(spark, f"{root}/partials/lag").groupBy("window_start")
+    lag = (read_partials(spark, f"{root}/partials/lag",
+                         "window_start timestamp, max_lag_ms long, batch_id long")
+           .groupBy("window_start")
            .agg(F.max("max_lag_ms").alias("max_lag_ms")))
-    seconds = (read_partials(spark, f"{root}/partials/seconds").groupBy("shard_id", "second")
+    seconds = (read_partials(spark, f"{root}/partials/seconds",
+                             "shard_id string, second long, n long, batch_id long")
+               .groupBy("shard_id", "second")
                .agg(F.sum("n").alias("n")))
     throttled = m.throttled_from_counts(seconds, throttle_limit).select(
         "window_start", "throttled")

@@ -2,11 +2,11 @@
 
 A streaming job hands each micro-batch to a function that reduces it to
 partial aggregates (counts, sums, maxima per window or key). The partials of
-batch ``n`` are written to ``<root>/batch_id=<n>`` with overwrite, so a batch
-retried after a failure replaces its own output instead of adding to it, and a
-restarted query resumes from its checkpoint. Reading the root and merging the
-partials (sum of sums, max of maxima) gives the exact result over everything
-consumed so far. No state store is involved, so state never grows with the key
+batch ``n`` are written as a new attempt under ``<root>/batch_id=<n>`` and
+readers take one committed attempt per batch (see ``sinks``), so a batch
+retried after a failure is counted once, and a restarted query resumes from
+its checkpoint. Merging the partials (sum of sums, max of maxima) gives the
+exact result over everything consumed so far. No state store is involved, so state never grows with the key
 space and no watermark has to drop late rows.
 """
 
@@ -16,6 +16,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.streaming.sinks import read_committed, write_parquet_attempt
+
 
 def run_partials(stream: DataFrame,
                  reduce_batch: Callable[[DataFrame], DataFrame | dict[str, DataFrame]],
@@ -32,7 +34,7 @@ def run_partials(stream: DataFrame,
         parts = result if isinstance(result, dict) else {"": result}
         for name, df in parts.items():
             folder = f"{root}/{name}" if name else root
-            df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+            write_parquet_attempt(df, folder, batch_id)
 
     writer = (stream.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -53,9 +55,8 @@ def run_to_end(stream: DataFrame,
         raise query.exception()
 
 
-def read_partials(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """All partials written so far, with their ``batch_id``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(root)
+def read_partials(spark: SparkSession, root: str, empty_schema: str) -> DataFrame:
+    """All committed partials so far, with their ``batch_id``; ``empty_schema``
+    (which should include ``batch_id long``) describes the result before any
+    batch has run."""
+    return read_committed(spark, root, empty_schema)

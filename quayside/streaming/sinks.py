@@ -1,36 +1,79 @@
-"""Idempotent micro-batch sinks.
+"""Exactly-once micro-batch outputs that never delete anything.
 
-``foreachBatch`` may run a batch again after a failure. These writers put each
-micro-batch in its own ``batch_id=<n>`` directory and overwrite that directory:
-a retried batch replaces exactly what its earlier attempt wrote and nothing
-else. Readers see ``batch_id`` as a partition column.
+``foreachBatch`` may run a batch again after a failure or a restart, with the
+same input. Every attempt writes into a new folder,
+``<root>/batch_id=<n>/attempt=<id>``, with Spark's job commit, which leaves a
+``_SUCCESS`` marker only when the whole write succeeded. Readers take exactly
+one committed attempt per batch id, so a batch retried after a partial write is
+counted once, and files of failed attempts are simply never read.
 
-Before writing, a batch is range-partitioned on a time column. Each writer task
-then holds a contiguous, evenly sized slice of time and writes a few files per
-time partition, instead of one task per hour (a single busy hour would be one
-task) or one file per task per hour.
+Before a partitioned write, a batch is range-partitioned on a time column, so
+each writer task holds a contiguous, evenly sized slice of time instead of one
+task per hour (a busy hour would be a single task).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def attempt_path(root: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing batch ``batch_id`` under ``root``."""
+    return f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:16]}"
+
+
+def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """batch id -> the one committed attempt folder that readers use (the
+    smallest attempt name among those with a ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    chosen: dict[int, str] = {}
+    for status in found:
+        folder = status.getPath().getParent()
+        batch = int(folder.getParent().getName().split("=", 1)[1])
+        path = folder.toString()
+        if batch not in chosen or path < chosen[batch]:
+            chosen[batch] = path
+    return chosen
+
+
+def read_committed(spark: SparkSession, root: str, empty_schema: str, fmt: str = "parquet",
+                   before_batch: int | None = None) -> DataFrame:
+    """Rows of the committed attempts under ``root`` (optionally only of batches
+    before ``before_batch``), with ``batch_id`` and any inner partition columns.
+    ``empty_schema`` is the result's schema when nothing is committed yet."""
+    chosen = committed_attempts(spark, root)
+    paths = [p for b, p in sorted(chosen.items()) if before_batch is None or b < before_batch]
+    if not paths:
+        return spark.createDataFrame([], empty_schema)
+    return (spark.read.format(fmt).option("basePath", root).load(paths).drop("attempt"))
+
+
 def write_batch(batch: DataFrame, batch_id: int, path: str, partition_cols: Sequence[str],
                 order_col: str, fmt: str = "parquet",
-                options: Mapping[str, str] | None = None) -> None:
-    """Write one micro-batch under ``path`` partitioned by ``partition_cols`` and
-    its batch id, replacing any earlier attempt of the same batch.
-
-    ``order_col`` is used only to spread the writers and is not written.
-    """
-    out = batch.repartitionByRange(F.col(order_col)).drop(order_col).write.mode("overwrite")
+                options: Mapping[str, str] | None = None) -> str:
+    """Write one micro-batch attempt under ``path`` partitioned by
+    ``partition_cols``; returns the attempt folder. ``order_col`` is used only
+    to spread the writers and is not written."""
+    target = attempt_path(path, batch_id)
+    out = batch.repartitionByRange(F.col(order_col)).drop(order_col).write.mode("errorifexists")
     for k, v in (options or {}).items():
         out = out.option(k, v)
-    out.partitionBy(*partition_cols).format(fmt).save(f"{path}/batch_id={batch_id}")
+    out.partitionBy(*partition_cols).format(fmt).save(target)
+    return target
+
+
+def write_parquet_attempt(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write an unpartitioned micro-batch output attempt; returns its folder."""
+    target = attempt_path(root, batch_id)
+    df.write.mode("errorifexists").parquet(target)
+    return target
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None],

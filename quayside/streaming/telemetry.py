@@ -1,10 +1,10 @@
 """Streaming telemetry conversion: JSON lines to hour-partitioned Parquet, with
 dead letters for every line that fails the declared schema.
 
-Every micro-batch is written from ``foreachBatch`` into its own ``batch_id``
-folder with overwrite (see ``sinks``): a retried batch overwrites its earlier
-attempt instead of adding to it, and a restart on the same checkpoint continues
-after the last committed batch. Each batch is parsed once and kept in memory
+Every micro-batch is written from ``foreachBatch`` as a new attempt under its
+own ``batch_id`` folder and readers use one committed attempt per batch (see
+``sinks``): a retried batch is counted once, nothing is deleted, and a restart
+on the same checkpoint continues after the last committed batch. Each batch is parsed once and kept in memory
 for its writes. ``ingest`` writes the good rows and the dead letters of a
 micro-batch together, and registers the batch's partitions with a catalog
 table created before the first batch, so rows are queryable as soon as they
@@ -13,16 +13,20 @@ land.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.telemetry import POINT_COLUMNS, POINT_SCHEMA, with_parsed_lines
 from quayside.functions.timeparts import utc_day
-from quayside.streaming.sinks import run_batches, write_batch
+from quayside.streaming.sinks import (attempt_path, read_committed, run_batches, write_batch,
+                                     write_parquet_attempt)
 
 PARTITIONS = ["date", "hour"]
-#: Batch id under which reprocessed dead letters are appended.
-REPROCESSED_BATCH = -1
+POINTS_EMPTY = ("vehicle_id string, ts timestamp, latitude double, longitude double, "
+                "speed double, received_ts timestamp, batch_id long, date date, hour int")
+DEAD_EMPTY = "line string, received_ts timestamp, reason string, batch_id long"
 
 
 def with_hour_partitions(points: DataFrame) -> DataFrame:
@@ -62,7 +66,12 @@ def convert_to_parquet(lines: DataFrame, path: str, checkpoint: str) -> None:
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:
     """Points written by ``convert_to_parquet`` or ``ingest``, without layout columns."""
-    return spark.read.parquet(path).select(*POINT_COLUMNS)
+    return read_committed(spark, path, POINTS_EMPTY).select(*POINT_COLUMNS)
+
+
+def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
+    """Dead letters written by the streaming split."""
+    return read_committed(spark, path, DEAD_EMPTY).select("line", "received_ts", "reason")
 
 
 def write_batch_split(batch: DataFrame, batch_id: int, good_path: str, dead_path: str,
@@ -74,23 +83,30 @@ def write_batch_split(batch: DataFrame, batch_id: int, good_path: str, dead_path
     try:
         good, dead = _split_parsed(parsed)
         staged = with_hour_partitions(good).withColumn("_order", F.col("ts"))
-        write_batch(staged, batch_id, good_path, PARTITIONS, "_order")
-        dead.write.mode("overwrite").parquet(f"{dead_path}/batch_id={batch_id}")
+        attempt = write_batch(staged, batch_id, good_path, PARTITIONS, "_order")
+        write_parquet_attempt(dead, dead_path, batch_id)
     finally:
         parsed.unpersist()
     if catalog_table is not None:
-        spark = batch.sparkSession
-        # One row per (date, hour) the batch touched: a handful per batch.
-        hours = spark.read.parquet(f"{good_path}/batch_id={batch_id}") \
-            .select(*PARTITIONS).distinct().collect()
-        specs = " ".join(f"PARTITION (batch_id={batch_id}, date='{r['date']}', hour={r['hour']})"
-                         for r in hours)
-        if specs:
-            spark.sql(f"ALTER TABLE {catalog_table} ADD IF NOT EXISTS {specs}")
+        register_attempt(batch.sparkSession, catalog_table, batch_id, attempt)
+
+
+def register_attempt(spark: SparkSession, catalog_table: str, batch_id: int,
+                     attempt: str) -> None:
+    """Add the (date, hour) partitions of one committed attempt to the catalog
+    table, pointing at that attempt's folders only."""
+    # One row per (date, hour) the batch touched: a handful per batch.
+    hours = spark.read.parquet(attempt).select(*PARTITIONS).distinct().collect()
+    specs = " ".join(
+        f"PARTITION (batch_id={batch_id}, date='{r['date']}', hour={r['hour']}) "
+        f"LOCATION '{attempt}/date={r['date']}/hour={r['hour']}'" for r in hours)
+    if specs:
+        spark.sql(f"ALTER TABLE {catalog_table} ADD IF NOT EXISTS {specs}")
 
 
 def register_points_table(spark: SparkSession, database: str, table: str, path: str) -> None:
-    """Catalog table over the good points, partitioned by batch, date and hour."""
+    """Catalog table over the good points, partitioned by batch, date and hour;
+    partitions are added per committed attempt by ``register_attempt``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in POINT_SCHEMA.fields)
     spark.sql(f"""CREATE TABLE IF NOT EXISTS {database}.{table}
@@ -126,14 +142,16 @@ def reprocess_dead_letters(spark: SparkSession, dead_path: str, good_path: str,
     failing are written as the new dead-letter store at ``remaining_path`` (the
     store being read is left untouched). Returns (recovered, remaining).
     """
-    letters = spark.read.parquet(dead_path).select("line", "received_ts")
+    letters = read_dead_letters(spark, dead_path).select("line", "received_ts")
     parsed = with_parsed_lines(letters, revised=True)
     staged = f"{remaining_path}_staged"
     parsed.select("line", "received_ts", "_t.*").write.mode("errorifexists").parquet(staged)
     checked = spark.read.parquet(staged)
     recovered = checked.where("good").select(*POINT_COLUMNS)
-    (with_hour_partitions(recovered).write.mode("append").partitionBy(*PARTITIONS)
-     .parquet(f"{good_path}/batch_id={REPROCESSED_BATCH}"))
+    # Each reprocessing run appends under its own negative batch id.
+    batch = -int(time.time() * 1000)
+    (with_hour_partitions(recovered).write.mode("errorifexists").partitionBy(*PARTITIONS)
+     .parquet(attempt_path(good_path, batch)))
     checked.where("NOT good").select("line", "received_ts", "reason") \
         .write.mode("errorifexists").parquet(remaining_path)
     return recovered, spark.read.parquet(remaining_path)
