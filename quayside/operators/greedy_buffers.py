@@ -8,7 +8,9 @@ two walks started at different records need never line up again, so the walk
 cannot simply be restarted at arbitrary points. It is split three ways:
 
 1. **Local exits.** A shard's records are cut into chunks of ``chunk_s``
-   seconds of arrival time. A buffer lasts less than ``interval_s``, so the
+   seconds of arrival time (by default sized from the busiest shard-hour so a
+   chunk holds about ``target_rows`` records, between four intervals and a
+   week). A buffer lasts less than ``interval_s``, so the
    first buffer start inside a chunk (its *entry*) is one of the chunk's
    records arriving in its first ``interval_s`` seconds, or the first record
    after that. For every such candidate, one pass over the chunk (plus the
@@ -46,22 +48,31 @@ BUFFER_SCHEMA = ("shard_id string, chunk long, records long, bytes long, first_s
                  "last_seq long, opened_us long")
 
 
-def _next_starts(ts: np.ndarray, b: np.ndarray, max_bytes: int, interval_us: int) -> np.ndarray:
-    """For every position, where the buffer opened there closes (next start)."""
-    csum = np.cumsum(b)
-    before = csum - b
-    by_bytes = np.searchsorted(csum, before + max_bytes, side="right")
-    by_time = np.searchsorted(ts, ts + interval_us, side="left")
-    return np.maximum(np.minimum(by_bytes, by_time), np.arange(len(ts)) + 1)
+def _next_starts_function():
+    """The next-start computation as a local function: grouped-map functions
+    close over it, so it travels to executors with them by value."""
+
+    def next_starts(ts: np.ndarray, b: np.ndarray, max_bytes: int,
+                    interval_us: int) -> np.ndarray:
+        """For every position, where the buffer opened there closes (next start)."""
+        csum = np.cumsum(b)
+        before = csum - b
+        by_bytes = np.searchsorted(csum, before + max_bytes, side="right")
+        by_time = np.searchsorted(ts, ts + interval_us, side="left")
+        return np.maximum(np.minimum(by_bytes, by_time), np.arange(len(ts)) + 1)
+
+    return next_starts
 
 
 def _chunk_exits(max_bytes: int, interval_us: int):
+    next_starts = _next_starts_function()
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("seq", kind="mergesort")
         seq = pdf["seq"].to_numpy()
         own = pdf["own"].to_numpy()
         n_own = int(own.sum())
-        nxt = _next_starts(pdf["ts"].to_numpy(), pdf["b"].to_numpy(), max_bytes, interval_us)
+        nxt = next_starts(pdf["ts"].to_numpy(), pdf["b"].to_numpy(), max_bytes, interval_us)
         n = len(seq)
         exit_pos = np.empty(n_own, dtype=np.int64)
         for i in range(n_own - 1, -1, -1):
@@ -75,13 +86,15 @@ def _chunk_exits(max_bytes: int, interval_us: int):
 
 
 def _chunk_buffers(max_bytes: int, interval_us: int):
+    next_starts = _next_starts_function()
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("seq", kind="mergesort")
         seq = pdf["seq"].to_numpy()
         ts = pdf["ts"].to_numpy()
         b = pdf["b"].to_numpy()
         n_own = int(pdf["own"].to_numpy().sum())
-        nxt = _next_starts(ts, b, max_bytes, interval_us)
+        nxt = next_starts(ts, b, max_bytes, interval_us)
         csum = np.concatenate([[0], np.cumsum(b)])
         pos = int(np.searchsorted(seq, pdf["entry_seq"].iloc[0]))
         rows = []
@@ -98,14 +111,25 @@ def _chunk_buffers(max_bytes: int, interval_us: int):
     return run
 
 
+def chunk_seconds(records: DataFrame, interval_s: int, target_rows: int) -> int:
+    """Chunk length giving about ``target_rows`` records per chunk at the
+    busiest shard-hour's rate, between four intervals and seven days."""
+    hourly = records.groupBy("shard_id", F.floor(F.unix_seconds("arrival_ts") / 3600)).count()
+    peak = hourly.agg(F.max("count")).collect()[0][0] or 1
+    per_second = peak / 3600.0
+    return int(min(max(target_rows / per_second, 4 * interval_s), 7 * 86400))
+
+
 def greedy_buffers(records: DataFrame, max_bytes: int = 65536, interval_s: int = 300,
-                   chunk_s: int = 3600) -> DataFrame:
+                   chunk_s: int | None = None, target_rows: int = 2000000) -> DataFrame:
     """One row per buffer: shard_id, buffer_no, records, bytes, first_seq,
     last_seq, opened."""
-    if chunk_s <= interval_s:
-        raise ValueError("chunks must be longer than the buffer interval")
     spark = records.sparkSession
     checkpoint_root(spark)
+    if chunk_s is None:
+        chunk_s = chunk_seconds(records, interval_s, target_rows)
+    if chunk_s <= interval_s:
+        raise ValueError("chunks must be longer than the buffer interval")
     interval_us, chunk_us = interval_s * MICROS, chunk_s * MICROS
     rows = records.select(
         "shard_id", "seq", F.unix_micros("arrival_ts").alias("ts"),
