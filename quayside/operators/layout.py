@@ -134,8 +134,7 @@ def compression_advice(df: DataFrame, key_columns: Sequence[str] = ()) -> DataFr
             F.col("_rows").alias("row_count"),
             (F.col("_rows") - F.col(f"_nn{i}")).alias("null_count"),
             F.col(f"_d{i}").alias("distinct_count"),
-            F.col(f"_w{i}").alias("avg_bytes"),
-            F.col("_rows").alias("_r")))
+            F.col(f"_w{i}").alias("avg_bytes")))
     long = profile.select(F.inline(F.array(*rows)))
     out = long.withColumn("distinct_ratio", F.col("distinct_count") / F.col("row_count"))
     suggestion = None

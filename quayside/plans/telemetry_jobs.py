@@ -7,7 +7,6 @@ parsed points in batch. The SQL constants give the same results in DuckDB.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.functions.telemetry import POINT_COLUMNS, encode_points, good_points
 from quayside.operators import telemetry as t

@@ -10,7 +10,6 @@ same tables; the test suite runs them in DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.operators import reports
 from quayside.session import use_utc

@@ -3,12 +3,11 @@ import tempfile
 
 import pytest
 
-from compare import assert_matches_sql, duck, rows_of
-from quayside.operators import layout
+from compare import assert_matches_sql, rows_of
 from quayside.plans import warehouse_load as w
 from quayside.sources.catalog_tables import reload_table
 from quayside.sources.csv_lines import LoadFailed, load_csv, load_csv_tolerant, parse_lines
-from quayside.sources.specs import CUSTOMERS, EVENTS, ORDERS
+from quayside.sources.specs import CUSTOMERS, ORDERS
 
 CASES = [
     (w.strict_orders_load, w.STRICT_ORDERS_LOAD_SQL),
