@@ -65,3 +65,13 @@ def quality_report(lines: DataFrame, late_after_s: int = 600) -> DataFrame:
     return out.select("day", "lines", "good",
                       (F.col("lines") - F.col("good")).alias("dead_letters"),
                       (F.col("good") - F.col("_distinct")).alias("repeats"), "late")
+
+
+def dead_letter_reasons(lines: DataFrame) -> DataFrame:
+    """Per UTC day of receipt and rejection reason: how many lines failed the
+    declared schema, to see which kind of damage dominates the feed."""
+    parsed = with_parsed_lines(lines)
+    return (parsed.where(~F.col("_t.good"))
+            .groupBy(utc_day(F.col("received_ts")).alias("day"),
+                     F.col("_t.reason").alias("reason"))
+            .agg(F.count(F.lit(1)).alias("lines")))

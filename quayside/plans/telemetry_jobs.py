@@ -94,6 +94,11 @@ def telemetry_quality(spark: SparkSession, folder: str) -> DataFrame:
     return t.quality_report(_lines(spark, folder))
 
 
+def telemetry_rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead-lettered telemetry lines per day of receipt and reason."""
+    return t.dead_letter_reasons(_lines(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB), used by the tests: TELEMETRY_PARSED applies the
 # declared schema.

@@ -78,3 +78,14 @@ def test_line_rules(spark):
     assert all(strict[i]["reason"] for i in range(1, 10))
     assert revised[7]["good"] and revised[8]["good"] and not revised[4]["good"]
     assert revised[8]["latitude"] == 6.1 and revised[8]["longitude"] == -0.2
+
+
+def test_rejection_reasons_add_up_to_dead_letters(spark, odd_folder):
+    reasons = j.telemetry_rejection_reasons(spark, odd_folder)
+    assert reasons.where("reason IS NULL").count() == 0
+    per_day = {r["day"]: r["n"] for r in
+               reasons.groupBy("day").agg({"lines": "sum"}).withColumnRenamed("sum(lines)", "n")
+               .collect()}
+    quality = {r["day"]: r["dead_letters"] for r in j.telemetry_quality(spark, odd_folder)
+               .where("dead_letters > 0").collect()}
+    assert per_day == quality
