@@ -6,8 +6,8 @@ batch ``n`` are written as a new attempt under ``<root>/batch_id=<n>`` and
 readers take one committed attempt per batch (see ``sinks``), so a batch
 retried after a failure is counted once, and a restarted query resumes from
 its checkpoint. Merging the partials (sum of sums, max of maxima) gives the
-exact result over everything consumed so far. No state store is involved, so state never grows with the key
-space and no watermark has to drop late rows.
+exact result over everything consumed so far. No state store is involved, so
+state never grows with the key space and no watermark has to drop late rows.
 """
 
 from __future__ import annotations

@@ -4,11 +4,11 @@ dead letters for every line that fails the declared schema.
 Every micro-batch is written from ``foreachBatch`` as a new attempt under its
 own ``batch_id`` folder and readers use one committed attempt per batch (see
 ``sinks``): a retried batch is counted once, nothing is deleted, and a restart
-on the same checkpoint continues after the last committed batch. Each batch is parsed once and kept in memory
-for its writes. ``ingest`` writes the good rows and the dead letters of a
-micro-batch together, and registers the batch's partitions with a catalog
-table created before the first batch, so rows are queryable as soon as they
-land.
+on the same checkpoint continues after the last committed batch. Each batch is
+parsed once and kept in memory for its writes. ``ingest`` writes the good rows
+and the dead letters of a micro-batch together, and registers the batch's
+partitions with a catalog table created before the first batch, so rows are
+queryable as soon as they land.
 """
 
 from __future__ import annotations
