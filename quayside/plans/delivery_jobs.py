@@ -9,7 +9,7 @@ from quayside.operators import delivery
 from quayside.operators.greedy_buffers import greedy_buffers
 from quayside.session import scratch, use_utc
 from quayside.sources.scans import scan_archive
-from quayside.sources.tables import read_table, stream_table
+from quayside.sources.tables import read_table, spread, stream_table
 from quayside.streaming import archive
 from quayside.streaming.sinks import attempt_path, write_parquet_attempt
 
@@ -35,7 +35,7 @@ def delivery_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return delivery.delivery_audit(read_table(spark, folder, "stream_records"),
+    return delivery.delivery_audit(spread(read_table(spark, folder, "stream_records")),
                                    read_table(spark, folder, "deliveries"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quayside.functions.payloads import EVENT_TYPES, decode_records, encode_playback
 from quayside.operators import stream_metrics as m
 from quayside.session import scratch, use_utc
-from quayside.sources.tables import read_table, stream_table
+from quayside.sources.tables import read_table, spread, stream_table
 from quayside.streaming import monitor
 from quayside.streaming.event_time import run_event_time_metrics
 
@@ -27,7 +27,7 @@ SHARD_CAPACITY = 1000
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, "stream_records")
+    return spread(read_table(spark, folder, "stream_records"))
 
 
 def decoded_playback(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from quayside.functions.telemetry import POINT_COLUMNS, encode_points, good_poin
 from quayside.operators import telemetry as t
 from quayside.session import scratch, use_utc
 from quayside.sources.scans import scan_points
-from quayside.sources.tables import read_table, stream_table
+from quayside.sources.tables import read_table, spread, stream_table
 from quayside.streaming import telemetry as st
 
 SCAN_VEHICLE = "TRUCK-007"
@@ -22,7 +22,7 @@ SCAN_END = "2024-03-11T00:00:00Z"
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, "telemetry_lines")
+    return spread(read_table(spark, folder, "telemetry_lines"))
 
 
 def telemetry_to_parquet(spark: SparkSession, folder: str) -> DataFrame:

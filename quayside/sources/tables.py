@@ -31,3 +31,14 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder.rstrip("/"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition a batch input that scans into fewer partitions
+    than the cluster has cores, so per-row heavy work (JSON parsing, payload
+    checks) uses every core. Large inputs already scan into many splits and
+    pass through unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
