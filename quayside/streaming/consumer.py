@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.payloads import latency_ms, with_decoded
+from quayside.sources.tables import spread
 from quayside.streaming.sinks import read_committed, run_batches, write_parquet_attempt
 
 OUTPUTS = ("processing_log", "dead_letters", "running_total", "events_by_type")
 
 
 def consume_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    decoded = with_decoded(batch).persist()
+    decoded = with_decoded(spread(batch)).persist()
     try:
         processed = decoded.where(F.col("processed_ts").isNotNull())
         log_rows = processed.select(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.payloads import decode_records
+from quayside.sources.tables import spread
 from quayside.streaming.sinks import read_committed, run_batches, write_parquet_attempt
 
 ORDER = ["arrival_ts", "shard_id", "seq"]
@@ -33,7 +34,7 @@ def _first_copies(decoded: DataFrame) -> DataFrame:
 
 def merge_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     spark = batch.sparkSession
-    decoded = decode_records(batch).where(F.col("valid") & F.col("event_id").isNotNull())
+    decoded = decode_records(spread(batch)).where(F.col("valid") & F.col("event_id").isNotNull())
     candidates = _first_copies(decoded)
     earlier = read_committed(spark, table, SCHEMA, before_batch=batch_id)
     if earlier.take(1):

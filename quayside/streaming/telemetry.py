@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.telemetry import POINT_COLUMNS, POINT_SCHEMA, with_parsed_lines
 from quayside.functions.timeparts import utc_day
+from quayside.sources.tables import spread
 from quayside.streaming.sinks import (attempt_path, read_committed, run_batches, write_batch,
                                      write_parquet_attempt)
 
@@ -53,7 +54,7 @@ def convert_to_parquet(lines: DataFrame, path: str, checkpoint: str) -> None:
     date and hour, until no input is left."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_parsed_lines(batch).persist()
+        parsed = with_parsed_lines(spread(batch)).persist()
         try:
             good, _ = _split_parsed(parsed)
             write_batch(with_hour_partitions(good).withColumn("_order", F.col("ts")), batch_id,
@@ -79,7 +80,7 @@ def write_batch_split(batch: DataFrame, batch_id: int, good_path: str, dead_path
     """Write one micro-batch's good points and dead letters, replacing any earlier
     attempt of the same batch; then register the batch's partitions with
     ``catalog_table``, if given, so its rows are queryable at once."""
-    parsed = with_parsed_lines(batch).persist()
+    parsed = with_parsed_lines(spread(batch)).persist()
     try:
         good, dead = _split_parsed(parsed)
         staged = with_hour_partitions(good).withColumn("_order", F.col("ts"))
