@@ -11,7 +11,7 @@ from quayside.session import scratch, use_utc
 from quayside.sources.scans import scan_archive
 from quayside.sources.tables import read_table, spread, stream_table
 from quayside.streaming import archive
-from quayside.streaming.sinks import attempt_path, write_parquet_attempt
+from quayside.streaming.sinks import COMMIT_MARKER, attempt_path, write_parquet_attempt
 
 MAX_BATCH_BYTES = 65536
 BATCH_INTERVAL = "300 seconds"
@@ -71,7 +71,8 @@ def archive_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
             "-", F.lit(f"b{batch_id}"), delivery.batch_key(assigned)))
         (assigned.repartition("batch").sortWithinPartitions("batch", "seq")
          .select(*archive.HOUR_PARTITIONS, "batch", F.decode("data", "UTF-8").alias("value"))
-         .write.mode("errorifexists").partitionBy(*archive.HOUR_PARTITIONS, "batch")
+         .write.mode("errorifexists").options(**COMMIT_MARKER)
+         .partitionBy(*archive.HOUR_PARTITIONS, "batch")
          .option("compression", "gzip").text(attempt_path(f"{root}/archive", batch_id)))
         write_parquet_attempt(
             delivery.batch_summary(assigned).groupBy("shard_id")

@@ -21,6 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Writer option that makes the job commit leave ``_SUCCESS`` even where a
+#: cluster turned the marker off; readers rely on it.
+COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
 def attempt_path(root: str, batch_id: int) -> str:
     """A new folder for one attempt at writing batch ``batch_id`` under ``root``."""
     return f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:16]}"
@@ -63,7 +68,7 @@ def write_batch(batch: DataFrame, batch_id: int, path: str, partition_cols: Sequ
     to spread the writers and is not written."""
     target = attempt_path(path, batch_id)
     out = batch.repartitionByRange(F.col(order_col)).drop(order_col).write.mode("errorifexists")
-    for k, v in (options or {}).items():
+    for k, v in {**COMMIT_MARKER, **(options or {})}.items():
         out = out.option(k, v)
     out.partitionBy(*partition_cols).format(fmt).save(target)
     return target
@@ -72,7 +77,7 @@ def write_batch(batch: DataFrame, batch_id: int, path: str, partition_cols: Sequ
 def write_parquet_attempt(df: DataFrame, root: str, batch_id: int) -> str:
     """Write an unpartitioned micro-batch output attempt; returns its folder."""
     target = attempt_path(root, batch_id)
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").options(**COMMIT_MARKER).parquet(target)
     return target
 
 

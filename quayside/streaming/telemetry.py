@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from quayside.functions.telemetry import POINT_COLUMNS, POINT_SCHEMA, with_parsed_lines
 from quayside.functions.timeparts import utc_day
 from quayside.sources.tables import spread
-from quayside.streaming.sinks import (attempt_path, read_committed, run_batches, write_batch,
-                                     write_parquet_attempt)
+from quayside.streaming.sinks import (COMMIT_MARKER, attempt_path, read_committed, run_batches,
+                                     write_batch, write_parquet_attempt)
 
 PARTITIONS = ["date", "hour"]
 POINTS_EMPTY = ("vehicle_id string, ts timestamp, latitude double, longitude double, "
@@ -151,7 +151,8 @@ def reprocess_dead_letters(spark: SparkSession, dead_path: str, good_path: str,
     recovered = checked.where("good").select(*POINT_COLUMNS)
     # Each reprocessing run appends under its own negative batch id.
     batch = -int(time.time() * 1000)
-    (with_hour_partitions(recovered).write.mode("errorifexists").partitionBy(*PARTITIONS)
+    (with_hour_partitions(recovered).write.mode("errorifexists").options(**COMMIT_MARKER)
+     .partitionBy(*PARTITIONS)
      .parquet(attempt_path(good_path, batch)))
     checked.where("NOT good").select("line", "received_ts", "reason") \
         .write.mode("errorifexists").parquet(remaining_path)

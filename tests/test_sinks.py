@@ -23,3 +23,20 @@ def test_each_batch_is_read_from_one_committed_attempt(spark):
 def test_nothing_committed_gives_empty_rows(spark):
     root = scratch(spark, "no_attempts")
     assert read_committed(spark, root, "x long, batch_id long").count() == 0
+
+
+def test_commit_marker_is_written_even_when_turned_off(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    key = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    before = conf.get(key)
+    conf.set(key, "false")
+    try:
+        root = scratch(spark, "marker_off")
+        write_parquet_attempt(spark.createDataFrame([(7,)], "x long"), root, 0)
+        assert [r["x"] for r in read_committed(spark, root, "x long, batch_id long").collect()] \
+            == [7]
+    finally:
+        if before is None:
+            conf.unset(key)
+        else:
+            conf.set(key, before)
