@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import byte_bpe, exact_dedup, source_mix, url_filter, warc
+from quayside.llm import (byte_bpe, exact_dedup, jaccard_join, lm_scoring, near_vectors,
+                          personal_data, quality, source_mix, url_filter, warc)
 from quayside.session import scratch
 from quayside.sources.tables import read_table
 
@@ -53,3 +54,32 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share at least three quarters of their shingles."""
+    return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance weight of every document, and whether it stays."""
+    return quality.select_documents(read_table(spark, folder, "documents"),
+                                    read_table(spark, folder, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and classes of all embeddings by cosine."""
+    return near_vectors.near_copies(read_table(spark, folder, "embeddings"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of all documents, a fifth of which is held out."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    return lm_scoring.score_texts(read_table(spark, folder, "documents"), fold == 1)
+
+
+def documents_with_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal identifiers in all documents, as counts and positions."""
+    found = personal_data.find_identifiers(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"), "spans")
