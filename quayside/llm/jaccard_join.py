@@ -6,9 +6,9 @@ first few, the prefix. Sets with the same size and prefix form one group, and on
 groups are joined on the shingles of their prefixes; their members are compared
 shingle by shingle afterwards.
 
-Classes need no more links than hold them together. So the groups that share a
-shingle are first linked in a chain by size, and chains that verify join classes.
-Then every pair of sets that share a shingle and still lie in different classes is
+Classes need no more links than hold them together. So among the groups that share a
+shingle each is first compared with one central group and with one of like size, and
+those that are similar join classes. Then every pair of sets that share a shingle and still lie in different classes is
 compared. A family of thousands of near copies costs thousands of comparisons and
 not millions, and no link between two classes is missed.
 """
@@ -26,15 +26,18 @@ from quayside.llm.components import components
 from quayside.llm.frequency import most_frequent
 from quayside.llm.hashing import mix, ngram_hashes, slices, words_of
 from quayside.llm.storage import stored
+from quayside.llm.url_filter import bloom_filter
 
 SHINGLE_WORDS = 5
 #: Least similarity in percent.
 PERCENT = 75
 #: Most frequent shingles that are put last in the order. Any order gives the same
 #: result; this one keeps passages that many documents share out of the prefixes.
-FREQUENT = 1 << 17
+FREQUENT = 1 << 19
 #: Documents of one batch that must share a shingle for it to be reported.
 OFTEN = 3
+#: Largest filter, in bits, that picks the texts to compare.
+NEEDED_BITS = 1 << 24
 
 
 def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -77,8 +80,25 @@ def _prefixes(batches: Iterator[pd.DataFrame], frequent: np.ndarray) -> Iterator
         yield pd.DataFrame(rows, columns=["id", "n_shingles", "d1", "d2", "prefix"]).astype({"id": "Int64"})
 
 
+def _promising(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """Pairs whose prefixes have enough in common for the sets to be similar.
+
+    What two sets share beyond their prefixes is less than the rest of the longer one,
+    so the prefixes must hold what is missing to the least overlap. ``pairs`` has the
+    two ids, groups and sizes, ``lists`` the shared prefix shingles of each group.
+    """
+    joined = pairs
+    for side in ("a", "b"):
+        joined = joined.join(lists.select(F.col("grp").alias(f"grp_{side}"), F.col("shingles").alias(f"list_{side}")),
+                             f"grp_{side}", "left")
+    least = F.ceil((F.col("size_a") + F.col("size_b")) * PERCENT / (100 + PERCENT))
+    rest = F.ceil(F.greatest("size_a", "size_b") * PERCENT / 100) - 1
+    return joined.where((F.col("grp_a") == F.col("grp_b")) | (
+        F.size(F.array_intersect("list_a", "list_b")) >= least - rest)).select("a", "b").distinct()
+
+
 def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose sets are similar enough."""
+    """Those of the stored pairs ``a``, ``b`` whose sets are similar enough."""
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in slices(batches, "text_a"):
             keep = []
@@ -87,20 +107,44 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 keep.append(100 * both >= PERCENT * (len(one) + len(other) - both))
             yield part.loc[keep, ["a", "b"]]
 
-    first = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(first, "a").join(second, "b").mapInPandas(compared, "a long, b long")
+    # Texts that no pair needs are dropped where they are read, apart from a few.
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    needed = bloom_filter(ids, ids.count(), 0.01, 0, NEEDED_BITS)
+    wanted = stored(texts.where(needed.might_hold(F.col("id"))).dropDuplicates(["id"]), "compared_texts")
+    first = wanted.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
+    second = wanted.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+    return stored(pairs.join(first, "a").join(second, "b").mapInPandas(compared, "a long, b long"),
+                  "similar_texts")
 
 
 def _close_sizes(one: str, other: str) -> str:
     return f"least({one}, {other}) * 100 >= greatest({one}, {other}) * {PERCENT}"
 
 
+def _neighbours(entries: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each group paired with the one before it and with the centre of each list.
+
+    The centre is the group that shares most of its prefix with others. An original
+    shares all of it with its near copies, while they hold changes of their own.
+    """
+    ranked = entries.join(lists.select("grp", F.size("shingles").alias("shares")), "grp")
+    centres = ranked.groupBy("shingle").agg(F.max(F.struct("shares", "grp", "size")).alias("centre"))
+    star = entries.join(centres, "shingle").select(
+        "grp", "size", F.col("centre.grp").alias("other"), F.col("centre.size").alias("other_size"))
+    chain = entries.where("before is not null").select("grp", "size", F.col("before").alias("other"),
+                                                       F.col("size_before").alias("other_size"))
+    return (star.unionByName(chain).where(F.expr("grp != other and " + _close_sizes("size", "other_size")))
+            .select(F.col("grp").alias("a"), F.col("other").alias("b"), F.col("grp").alias("grp_a"),
+                    F.col("other").alias("grp_b"), F.col("size").alias("size_a"),
+                    F.col("other_size").alias("size_b")).distinct())
+
+
 def _across(shared: DataFrame, classes: DataFrame) -> DataFrame:
     """All pairs of sets that share a prefix shingle and lie in different classes.
 
     The largest class of each shingle's list is only joined with the others, so the
-    members of a big family never meet each other here.
+    members of a big family never meet each other here. The first shingle that two
+    similar sets share stands so early in both that enough can follow.
     """
     rows = (shared.join(classes.withColumnRenamed("node", "id"), "id", "left")
             .withColumn("class", F.coalesce("component", "id")).drop("component"))
@@ -108,10 +152,14 @@ def _across(shared: DataFrame, classes: DataFrame) -> DataFrame:
     largest = (parts.groupBy("shingle").agg(F.max(F.struct("n", "class")).alias("top"), F.count("*").alias("classes"))
                .where("classes > 1").select("shingle", F.col("top.class").alias("top")))
     mixed = stored(rows.join(largest, "shingle"), "mixed_lists")
-    small = mixed.where("class != top").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "size", "class")])
-    pairs = small.join(mixed, "shingle").where(
-        (F.col("class_a") != F.col("class")) & F.expr(_close_sizes("size_a", "size")))
-    return pairs.select(F.greatest("id_a", "id").alias("a"), F.least("id_a", "id").alias("b")).distinct()
+    columns = ["id", "grp", "size", "pos", "class"]
+    small = mixed.where("class != top").select("shingle", *[F.col(c).alias(f"{c}_a") for c in columns])
+    least = f"ceil((size_a + size) * {PERCENT} / {100 + PERCENT})"
+    pairs = small.join(mixed, "shingle").where(F.expr(
+        f"class_a != class and {_close_sizes('size_a', 'size')} "
+        f"and least(size_a - pos_a, size - pos) >= {least}"))
+    return pairs.select(F.col("id_a").alias("a"), F.col("id").alias("b"), "grp_a", F.col("grp").alias("grp_b"),
+                        "size_a", F.col("size").alias("size_b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,27 +188,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(sets.join(groups.drop("prefix"), group)
                      .select("id", "grp", F.col("n_shingles").alias("size"), "d1", "d2"), "group_members")
 
-    lists = Window.partitionBy("shingle").orderBy("size", "grp")
-    entries = (groups.select(F.explode("prefix").alias("shingle"), F.col("n_shingles").alias("size"), "grp")
-               .withColumn("before", F.lag("grp").over(lists)).withColumn("size_before", F.lag("size").over(lists))
-               .withColumn("after", F.lead("grp").over(lists))
-               .where("before is not null or after is not null").drop("after"))
-    entries = stored(entries, "shared_shingles")
+    order = Window.partitionBy("shingle").orderBy("size", "grp")
+    entries = stored(
+        groups.select(F.posexplode("prefix").alias("pos", "shingle"), F.col("n_shingles").alias("size"), "grp")
+        .withColumn("before", F.lag("grp").over(order)).withColumn("size_before", F.lag("size").over(order))
+        .withColumn("after", F.lead("grp").over(order))
+        .where("before is not null or after is not null").drop("after"), "shared_shingles")
+    lists = stored(entries.groupBy("grp").agg(F.collect_list("shingle").alias("shingles")), "shared_prefixes")
     crowded = members.where("id != grp")
     own_lists = (crowded.select("grp").distinct().join(members, "grp")
-                 .select(F.xxhash64(F.lit("group"), "grp").alias("shingle"), "id", "size"))
-    shared = stored(entries.select("shingle", "grp").join(members, "grp").select("shingle", "id", "size")
-                    .unionByName(own_lists), "shared_members")
-    needed = shared.select("id").distinct()
-    wanted = stored(texts.join(needed, "id", "left_semi").dropDuplicates(["id"]), "compared_texts")
-
-    chain = (entries.where(F.expr("before is not null and " + _close_sizes("size", "size_before")))
-             .select(F.greatest("grp", "before").alias("a"), F.least("grp", "before").alias("b"))
-             .unionByName(crowded.select(F.col("id").alias("a"), F.col("grp").alias("b"))).distinct())
-    chain = stored(chain, "chained_pairs")
-    links = stored(_alike(chain, wanted), "chain_links")
-    across = _across(shared, components(links)).join(chain, ["a", "b"], "left_anti")
-    links = links.unionByName(stored(_alike(across, wanted), "class_links"))
+                 .select(F.xxhash64(F.lit("group"), "grp").alias("shingle"), "id", "grp", "size", F.lit(0).alias("pos")))
+    shared = stored(entries.select("shingle", "grp", "pos").join(members, "grp")
+                    .select("shingle", "id", "grp", "size", "pos").unionByName(own_lists), "shared_members")
+
+    near = stored(_promising(_neighbours(entries, lists), lists).unionByName(
+        crowded.select(F.col("id").alias("a"), F.col("grp").alias("b"))), "neighbours")
+    links = _alike(near, texts)
+    across = stored(_promising(_across(shared, components(links)), lists), "pairs_across")
+    links = links.unionByName(_alike(across, texts))
     # Copies hang on the member that stands for their set.
     copies = (filled.select("id", "n_shingles", "d1", "d2")
               .join(members.select(F.col("id").alias("b"), F.col("size").alias("n_shingles"), "d1", "d2"),

@@ -59,10 +59,14 @@ def _positions(key: Column, bits: int, hashes: int, seed: int) -> list[Column]:
             for i in range(hashes)]
 
 
-def bloom_filter(keys: DataFrame, count: int, error: float, seed: int) -> BloomFilter:
-    """Filter over the ``key`` column of ``keys`` with about the given error rate."""
+def bloom_filter(keys: DataFrame, count: int, error: float, seed: int,
+                 most_bits: int = 1 << 33) -> BloomFilter:
+    """Filter over the ``key`` column of ``keys`` with about the given error rate.
+
+    ``most_bits`` bounds its size; a filter that is too small lets more keys pass.
+    """
     hashes = max(1, round(-math.log2(error)))
-    bits = max(64, math.ceil(count * hashes / math.log(2)))
+    bits = min(most_bits, max(64, math.ceil(count * hashes / math.log(2))))
     spots = keys.select(F.explode(F.array(*_positions(F.col("key"), bits, hashes, seed))).alias("at"))
     words = spots.groupBy(F.shiftright("at", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("set"))
