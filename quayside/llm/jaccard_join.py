@@ -8,8 +8,8 @@ shingle by shingle afterwards.
 
 Classes need no more links than hold them together. So among the groups that share a
 shingle each is first compared with one central group and with one of like size, and
-those that are similar join classes. Then every pair of sets that share a shingle and still lie in different classes is
-compared. A family of thousands of near copies costs thousands of comparisons and
+those that are similar join classes. Then every pair of sets that share a shingle and
+still lie in different classes is compared. A family of thousands of near copies costs thousands of comparisons and
 not millions, and no link between two classes is missed.
 """
 
