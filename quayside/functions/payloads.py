@@ -34,7 +34,7 @@ TYPE_SPECIFIC_FIELDS = {
     "error_code": ("error",),
 }
 
-ISO_UTC_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
+ISO_UTC_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 ISO_UTC_WRITE = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 DECODED_COLUMNS = ("event_id", "user_id", "session_id", "content_id", "event_type",
@@ -51,7 +51,25 @@ PLAYBACK_SCHEMA = T.StructType(
 
 
 def payload_text(data: Column) -> Column:
-    return F.decode(data, "UTF-8")
+    """The payload as text, or NULL when it is not valid UTF-8."""
+    return F.try_validate_utf8(data.cast("string"))
+
+
+#: Lead character of escapes in archived lines; followed by ``n`` for a line feed
+#: and by ``0`` for itself.
+LINE_ESCAPE = "\x10"
+
+
+def archive_line(data: Column) -> Column:
+    """The payload's bytes as one line of text, valid UTF-8 or not."""
+    escaped = F.replace(data.cast("string"), F.lit(LINE_ESCAPE), F.lit(f"{LINE_ESCAPE}0"))
+    return F.replace(escaped, F.lit("\n"), F.lit(f"{LINE_ESCAPE}n"))
+
+
+def archived_payload(line: Column) -> Column:
+    """The payload text that ``archive_line`` wrote."""
+    broken = F.replace(line, F.lit(f"{LINE_ESCAPE}n"), F.lit("\n"))
+    return F.replace(broken, F.lit(f"{LINE_ESCAPE}0"), F.lit(LINE_ESCAPE))
 
 
 def exactly_one_value(text: Column, digest: Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.payloads import exactly_one_value
+from quayside.functions.payloads import archive_line, exactly_one_value, payload_text
 
 
 def batch_assignment(records: DataFrame, max_bytes: int = 65536,
@@ -46,14 +46,14 @@ def write_batches(assigned: DataFrame, path: str, partition_cols=("batch",)) ->
     out = assigned.withColumn("batch", batch_key(assigned))
     (out.repartition("batch").sortWithinPartitions("batch", "seq")
      .select(*[c for c in partition_cols if c != "batch"], "batch",
-             F.decode("data", "UTF-8").alias("value"))
+             archive_line(F.col("data")).alias("value"))
      .write.partitionBy(*partition_cols).option("compression", "gzip").text(path))
 
 
 def sent_event_ids(records: DataFrame) -> DataFrame:
     """Per event id, how many records carry it: payloads that are one JSON object
     with a string ``event_id``, whatever their other fields."""
-    text = F.decode("data", "UTF-8")
+    text = payload_text(F.col("data"))
     staged = (records.select(text.alias("_text"))
               .withColumn("_digest", F.md5("_text"))
               .withColumn("_v", F.try_parse_json("_text")))

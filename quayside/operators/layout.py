@@ -94,9 +94,10 @@ def colocated_join(left: DataFrame, right: DataFrame, key: str,
     """Inner equi-join of two tables bucketed alike on ``key``.
 
     With equal bucket counts Spark's planner sees both sides already hash
-    partitioned on the key and plans the join with no exchange.
+    partitioned on the key and plans the join with no exchange. The hint keeps it
+    from sending a small side to every task instead.
     """
-    return left.alias("l").join(right.alias("r"), F.col(f"l.{key}") == F.col(f"r.{key}")) \
+    return left.alias("l").join(right.hint("merge").alias("r"), F.col(f"l.{key}") == F.col(f"r.{key}")) \
         .select(*[F.col(f"l.{c}") if c in left.columns else F.col(f"r.{c}") for c in columns])
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.payloads import archive_line
 from quayside.operators import delivery
 from quayside.operators.greedy_buffers import greedy_buffers
 from quayside.session import scratch, use_utc
 from quayside.sources.scans import scan_archive
-from quayside.sources.tables import read_table, spread, stream_table
+from quayside.sources.tables import read_table, stream_table
 from quayside.streaming import archive
 from quayside.streaming.sinks import COMMIT_MARKER, attempt_path, write_parquet_attempt
 
@@ -35,7 +36,7 @@ def delivery_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return delivery.delivery_audit(spread(read_table(spark, folder, "stream_records")),
+    return delivery.delivery_audit(read_table(spark, folder, "stream_records"),
                                    read_table(spark, folder, "deliveries"))
 
 
@@ -70,7 +71,7 @@ def archive_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
         assigned = assigned.withColumn("batch", F.concat_ws(
             "-", F.lit(f"b{batch_id}"), delivery.batch_key(assigned)))
         (assigned.repartition("batch").sortWithinPartitions("batch", "seq")
-         .select(*archive.HOUR_PARTITIONS, "batch", F.decode("data", "UTF-8").alias("value"))
+         .select(*archive.HOUR_PARTITIONS, "batch", archive_line(F.col("data")).alias("value"))
          .write.mode("errorifexists").options(**COMMIT_MARKER)
          .partitionBy(*archive.HOUR_PARTITIONS, "batch")
          .option("compression", "gzip").text(attempt_path(f"{root}/archive", batch_id)))

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.streaming.sinks import read_committed
+from quayside.functions.payloads import archived_payload
+from quayside.streaming.sinks import ONE_LINE, read_committed
 
 POINTS_EMPTY = ("vehicle_id string, ts timestamp, latitude double, longitude double, "
                 "speed double, received_ts timestamp, batch_id long, date date, hour int")
@@ -37,11 +38,11 @@ def scan_archive(spark: SparkSession, path: str, start: str, end: str) -> DataFr
     """Archived payload lines whose arrival hour lies in ``[start, end)``, reading
     only the year/month/day/hour directories in range."""
     archive = read_committed(spark, path, "value string, batch_id long, year int, month int, "
-                                          "day int, hour int", fmt="text") \
-        .withColumnRenamed("value", "payload")
+                                          "day int, hour int", fmt="text", options=ONE_LINE)
     hour_start = F.make_timestamp(F.col("year"), F.col("month"), F.col("day"), F.col("hour"),
                                   F.lit(0), F.lit(0), F.lit("UTC"))
     lo = F.date_trunc("hour", F.lit(start).cast("timestamp"))
     hi = F.lit(end).cast("timestamp")
     return (archive.where((hour_start >= lo) & (hour_start < hi))
-            .select("year", "month", "day", "hour", "payload"))
+            .select("year", "month", "day", "hour",
+                    archived_payload(F.col("value")).alias("payload")))

@@ -14,31 +14,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
-
-
 def stream_table(spark: SparkSession, folder: str, name: str,
                  files_per_trigger: int | None = None) -> DataFrame:
     """Read one named table of a folder as a streaming source.
 
-    The file source needs a directory, so the folder is read with a glob that
-    matches only the table's own file (or files, for a directory table).
+    The file source needs a directory or a pattern; the braces make the path a
+    pattern, which matches a table stored as one file and one stored as a
+    directory of files alike.
     """
     sample = read_table(spark, folder, name)
-    reader = (spark.readStream.schema(sample.schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(sample.schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder.rstrip("/"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition a batch input that scans into fewer partitions
-    than the cluster has cores, so per-row heavy work (JSON parsing, payload
-    checks) uses every core. Large inputs already scan into many splits and
-    pass through unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}}}.parquet")

@@ -1,5 +1,5 @@
 """Archiving the playback stream: every payload, unchanged, as one line of gzip
-text under ``year=/month=/day=/hour=`` directories of its UTC arrival time.
+text (line feeds escaped) under ``year=/month=/day=/hour=`` directories of its UTC arrival time.
 
 Late and invalid payloads are archived like any other. Each micro-batch is
 written as a new attempt under its own ``batch_id`` folder and readers take one
@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.payloads import archive_line, archived_payload
 from quayside.functions.timeparts import utc_day
-from quayside.streaming.sinks import read_committed, run_batches, write_batch
+from quayside.streaming.sinks import ONE_LINE, read_committed, run_batches, write_batch
 
 HOUR_PARTITIONS = ["year", "month", "day", "hour"]
 
@@ -30,7 +31,7 @@ def with_arrival_hour(records: DataFrame) -> DataFrame:
 def archive_lines(records: DataFrame) -> DataFrame:
     """Payload text per record with its arrival hour and time."""
     return with_arrival_hour(records).select(
-        *HOUR_PARTITIONS, "arrival_ts", F.decode("data", "UTF-8").alias("value"))
+        *HOUR_PARTITIONS, "arrival_ts", archive_line(F.col("data")).alias("value"))
 
 
 def archive_batch(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -46,5 +47,5 @@ def archive_stream(records: DataFrame, path: str, checkpoint: str) -> None:
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived lines with their hour partition values."""
     lines = read_committed(spark, path, "value string, batch_id long, year int, month int, "
-                                        "day int, hour int", fmt="text")
-    return lines.withColumnRenamed("value", "payload").select(*HOUR_PARTITIONS, "payload")
+                                        "day int, hour int", fmt="text", options=ONE_LINE)
+    return lines.select(*HOUR_PARTITIONS, archived_payload(F.col("value")).alias("payload"))

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 #: Writer option that makes the job commit leave ``_SUCCESS`` even where a
 #: cluster turned the marker off; readers rely on it.
 COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+#: Reader option for text whose lines end in a line feed only; a carriage return
+#: belongs to the line.
+ONE_LINE = {"lineSep": "\n"}
 
 
 def attempt_path(root: str, batch_id: int) -> str:
@@ -48,16 +51,19 @@ def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
     return chosen
 
 
-def read_committed(spark: SparkSession, root: str, empty_schema: str, fmt: str = "parquet",
-                   before_batch: int | None = None) -> DataFrame:
+def read_committed(spark: SparkSession, root: str, schema: str, fmt: str = "parquet",
+                   before_batch: int | None = None,
+                   options: Mapping[str, str] | None = None) -> DataFrame:
     """Rows of the committed attempts under ``root`` (optionally only of batches
     before ``before_batch``), with ``batch_id`` and any inner partition columns.
-    ``empty_schema`` is the result's schema when nothing is committed yet."""
+    ``schema`` is the declared schema with all of these columns, so batches without
+    rows, and a root without batches, read as empty."""
     chosen = committed_attempts(spark, root)
     paths = [p for b, p in sorted(chosen.items()) if before_batch is None or b < before_batch]
     if not paths:
-        return spark.createDataFrame([], empty_schema)
-    return (spark.read.format(fmt).option("basePath", root).load(paths).drop("attempt"))
+        return spark.createDataFrame([], schema)
+    return (spark.read.format(fmt).schema(schema).options(**(options or {}))
+            .option("basePath", root).load(paths).drop("attempt"))
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str, partition_cols: Sequence[str],

@@ -13,20 +13,21 @@ queryable as soon as they land.
 
 from __future__ import annotations
 
-import time
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.telemetry import POINT_COLUMNS, POINT_SCHEMA, with_parsed_lines
 from quayside.functions.timeparts import utc_day
-from quayside.sources.tables import spread
-from quayside.streaming.sinks import (COMMIT_MARKER, attempt_path, read_committed, run_batches,
-                                     write_batch, write_parquet_attempt)
+from quayside.streaming.sinks import (COMMIT_MARKER, attempt_path, committed_attempts,
+                                     read_committed, run_batches, write_batch,
+                                     write_parquet_attempt)
 
 PARTITIONS = ["date", "hour"]
 POINTS_EMPTY = ("vehicle_id string, ts timestamp, latitude double, longitude double, "
                 "speed double, received_ts timestamp, batch_id long, date date, hour int")
+ATTEMPT_SCHEMA = POINTS_EMPTY.replace("batch_id long, ", "")
 DEAD_EMPTY = "line string, received_ts timestamp, reason string, batch_id long"
 
 
@@ -54,7 +55,7 @@ def convert_to_parquet(lines: DataFrame, path: str, checkpoint: str) -> None:
     date and hour, until no input is left."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_parsed_lines(spread(batch)).persist()
+        parsed = with_parsed_lines(batch).persist()
         try:
             good, _ = _split_parsed(parsed)
             write_batch(with_hour_partitions(good).withColumn("_order", F.col("ts")), batch_id,
@@ -80,7 +81,7 @@ def write_batch_split(batch: DataFrame, batch_id: int, good_path: str, dead_path
     """Write one micro-batch's good points and dead letters, replacing any earlier
     attempt of the same batch; then register the batch's partitions with
     ``catalog_table``, if given, so its rows are queryable at once."""
-    parsed = with_parsed_lines(spread(batch)).persist()
+    parsed = with_parsed_lines(batch).persist()
     try:
         good, dead = _split_parsed(parsed)
         staged = with_hour_partitions(good).withColumn("_order", F.col("ts"))
@@ -97,7 +98,7 @@ def register_attempt(spark: SparkSession, catalog_table: str, batch_id: int,
     """Add the (date, hour) partitions of one committed attempt to the catalog
     table, pointing at that attempt's folders only."""
     # One row per (date, hour) the batch touched: a handful per batch.
-    hours = spark.read.parquet(attempt).select(*PARTITIONS).distinct().collect()
+    hours = spark.read.schema(ATTEMPT_SCHEMA).parquet(attempt).select(*PARTITIONS).distinct().collect()
     specs = " ".join(
         f"PARTITION (batch_id={batch_id}, date='{r['date']}', hour={r['hour']}) "
         f"LOCATION '{attempt}/date={r['date']}/hour={r['hour']}'" for r in hours)
@@ -140,20 +141,24 @@ def reprocess_dead_letters(spark: SparkSession, dead_path: str, good_path: str,
     """Parse stored dead letters again under the revised layout.
 
     Recovered points are appended to the good Parquet table; the lines still
-    failing are written as the new dead-letter store at ``remaining_path`` (the
-    store being read is left untouched). Returns (recovered, remaining).
+    failing become the new dead-letter store at ``remaining_path``, to be read and
+    reprocessed like any other. The old store is left untouched. Both outputs have
+    a batch id that follows from the contents of the old store, so running again,
+    also after a failure between the two writes, adds nothing twice. Returns
+    (recovered, remaining).
     """
+    version = " ".join(sorted(committed_attempts(spark, dead_path).values()))
+    # Batches of a stream count up from 0; reprocessed ones lie below.
+    batch = -int(hashlib.sha256(version.encode()).hexdigest()[:12], 16) - 1
     letters = read_dead_letters(spark, dead_path).select("line", "received_ts")
     parsed = with_parsed_lines(letters, revised=True)
-    staged = f"{remaining_path}_staged"
+    staged = attempt_path(f"{remaining_path}_staged", batch)
     parsed.select("line", "received_ts", "_t.*").write.mode("errorifexists").parquet(staged)
     checked = spark.read.parquet(staged)
     recovered = checked.where("good").select(*POINT_COLUMNS)
-    # Each reprocessing run appends under its own negative batch id.
-    batch = -int(time.time() * 1000)
     (with_hour_partitions(recovered).write.mode("errorifexists").options(**COMMIT_MARKER)
      .partitionBy(*PARTITIONS)
      .parquet(attempt_path(good_path, batch)))
-    checked.where("NOT good").select("line", "received_ts", "reason") \
-        .write.mode("errorifexists").parquet(remaining_path)
-    return recovered, spark.read.parquet(remaining_path)
+    write_parquet_attempt(checked.where("NOT good").select("line", "received_ts", "reason"),
+                          remaining_path, batch)
+    return recovered, read_dead_letters(spark, remaining_path)

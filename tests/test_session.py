@@ -1,5 +1,4 @@
 from quayside.session import checkpoint_root, scratch, table_name
-from quayside.sources.tables import spread
 
 
 def test_scratch_folders_are_fresh_and_under_the_checkpoint_folder(spark):
@@ -7,12 +6,3 @@ def test_scratch_folders_are_fresh_and_under_the_checkpoint_folder(spark):
     a, b = scratch(spark, "job one"), scratch(spark, "job one")
     assert a != b and a.startswith(root) and b.startswith(root)
     assert table_name("x") != table_name("x")
-
-
-def test_spread_raises_parallelism_only_when_needed(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide).rdd.getNumPartitions() == cores * 2
-    assert sorted(r[0] for r in spread(narrow).collect()) == list(range(100))
