@@ -94,8 +94,9 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     for more in named[1:]:
         identity = identity.unionByName(more)
     identity = stored(identity.join(rows.select("row", "id", "text_sha256"), "row"), "identities")
-    groups = identity.groupBy("level", "name").agg(
-        F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("group_size"))
+    # Stored, so that the join below meets plain tables and can split a hot group.
+    groups = stored(identity.groupBy("level", "name").agg(
+        F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("group_size")), "copy_groups")
     return identity.join(groups, ["level", "name"]).select(
         F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")
