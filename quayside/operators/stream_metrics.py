@@ -213,31 +213,24 @@ def per_key_order_audit(decoded: DataFrame, bucket_width: int = 65536) -> DataFr
     """Per partition key: shards used, records, and inversions of event time along
     the sequence order (a record earlier than the one just before it).
 
-    The previous record is found inside fixed-width sequence buckets, and the
-    first record of a bucket is compared with the last record of the key's
-    previous bucket, so a hot key is spread over many tasks.
+    The previous record is found inside fixed-width sequence buckets, so a hot key
+    is spread over many tasks. Each bucket then gives one row, and its first record
+    is compared with the last one of the key's previous bucket. The records are read
+    and decoded once.
     """
+    order = [F.col("seq"), F.col("shard_id")]
     kept = decoded.where(F.col("valid") & F.col("event_ts").isNotNull()).select(
         "partition_key", "shard_id", "seq", "event_ts",
         F.floor(F.col("seq") / bucket_width).alias("_b"))
-    order = [F.col("seq"), F.col("shard_id")]
-    w = Window.partitionBy("partition_key", "_b").orderBy(*order)
-    inside = kept.select("partition_key", "_b", "event_ts",
-                         F.lag("event_ts").over(w).alias("_prev"),
-                         F.row_number().over(w).alias("_pos"))
-    edges = kept.groupBy("partition_key", "_b").agg(
+    before = F.lag("event_ts").over(Window.partitionBy("partition_key", "_b").orderBy(*order))
+    buckets = kept.withColumn("_prev", before).groupBy("partition_key", "_b").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("event_ts") < F.col("_prev")).alias("_in"),
         F.min_by("event_ts", F.struct(*order)).alias("_first"),
-        F.max_by("event_ts", F.struct(*order)).alias("_last"))
-    edges = edges.select("partition_key", "_b", "_first", F.lag("_last").over(
-        Window.partitionBy("partition_key").orderBy("_b")).alias("_before"))
-    inside_inv = inside.where(F.col("_pos") > 1).groupBy("partition_key").agg(
-        F.count_if(F.col("event_ts") < F.col("_prev")).alias("_in"))
-    edge_inv = edges.groupBy("partition_key").agg(
-        F.count_if(F.col("_first") < F.col("_before")).alias("_edge"))
-    totals = kept.groupBy("partition_key").agg(
-        F.count_distinct("shard_id").alias("shards"), F.count(F.lit(1)).alias("records"))
-    return (totals.join(inside_inv, "partition_key", "left")
-            .join(edge_inv, "partition_key", "left")
-            .select("partition_key", "shards", "records",
-                    (F.coalesce(F.col("_in"), F.lit(0))
-                     + F.coalesce(F.col("_edge"), F.lit(0))).cast("long").alias("inversions")))
+        F.max_by("event_ts", F.struct(*order)).alias("_last"),
+        F.sort_array(F.collect_set("shard_id")).alias("_shards"))
+    last_before = F.lag("_last").over(Window.partitionBy("partition_key").orderBy("_b"))
+    return (buckets.withColumn("_before", last_before).groupBy("partition_key").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("_shards")))).cast("long").alias("shards"),
+        F.sum("_n").alias("records"),
+        (F.sum("_in") + F.count_if(F.col("_first") < F.col("_before"))).alias("inversions")))
