@@ -8,17 +8,15 @@ two walks started at different records need never line up again, so the walk
 cannot simply be restarted at arbitrary points. It is split three ways:
 
 1. **Local exits.** A shard's records are cut into chunks of ``chunk_s``
-   seconds of arrival time (by default sized from the busiest shard-hour so a
-   chunk holds about ``target_rows`` records, between four intervals and a
-   week). A buffer lasts less than ``interval_s``, so the
+   seconds of arrival time. A buffer lasts less than ``interval_s``, so the
    first buffer start inside a chunk (its *entry*) is one of the chunk's
    records arriving in its first ``interval_s`` seconds, or the first record
    after that. For every such candidate, one pass over the chunk (plus the
    first ``interval_s`` of the next chunk) finds where a walk entering there
    leaves the chunk: its *exit*, the next chunk's entry. Next-start pointers
    come from ``searchsorted`` on byte prefix sums and arrival times, and exits
-   from one backward sweep, so a chunk costs O(n log n) whatever the number of
-   candidates.
+   from following all pointers at once, twice as far each time, so a chunk costs
+   O(n log n) whatever the number of candidates.
 2. **Entries.** The true entries are the orbit of each shard's first record
    under entry -> exit. Pointer doubling over the (small) candidate table finds
    the orbit in log2(chunks) joins.
@@ -42,6 +40,9 @@ from quayside.operators.ordering import sequence_within
 from quayside.session import checkpoint_root
 
 MICROS = 1000000
+#: Seconds of one shard's arrivals that a task holds. A shard that takes in 1,000
+#: records a second has some 14 million records in them.
+CHUNK_SECONDS = 4 * 3600
 
 EXIT_SCHEMA = "shard_id string, entry_seq long, exit_seq long"
 BUFFER_SCHEMA = ("shard_id string, chunk long, records long, bytes long, first_seq long, "
@@ -74,14 +75,15 @@ def _chunk_exits(max_bytes: int, interval_us: int):
         n_own = int(own.sum())
         nxt = next_starts(pdf["ts"].to_numpy(), pdf["b"].to_numpy(), max_bytes, interval_us)
         n = len(seq)
-        exit_pos = np.empty(n_own, dtype=np.int64)
-        for i in range(n_own - 1, -1, -1):
-            j = nxt[i]
-            exit_pos[i] = j if j >= n_own else exit_pos[j]
+        exit_pos = nxt[:n_own].copy()
+        inside = np.flatnonzero(exit_pos < n_own)
+        while len(inside):
+            exit_pos[inside] = exit_pos[exit_pos[inside]]
+            inside = inside[exit_pos[inside] < n_own]
         cand = np.flatnonzero(pdf["candidate"].to_numpy()[:n_own])
-        exits = [int(seq[exit_pos[i]]) if exit_pos[i] < n else None for i in cand]
+        exits = pd.Series(seq[np.minimum(exit_pos[cand], n - 1)], dtype="Int64")
         return pd.DataFrame({"shard_id": pdf["shard_id"].iloc[0], "entry_seq": seq[cand],
-                             "exit_seq": pd.array(exits, dtype="Int64")})
+                             "exit_seq": exits.mask(exit_pos[cand] >= n)})
     return run
 
 
@@ -111,23 +113,13 @@ def _chunk_buffers(max_bytes: int, interval_us: int):
     return run
 
 
-def chunk_seconds(records: DataFrame, interval_s: int, target_rows: int) -> int:
-    """Chunk length giving about ``target_rows`` records per chunk at the
-    busiest shard-hour's rate, between four intervals and seven days."""
-    hourly = records.groupBy("shard_id", F.floor(F.unix_seconds("arrival_ts") / 3600)).count()
-    peak = hourly.agg(F.max("count")).collect()[0][0] or 1
-    per_second = peak / 3600.0
-    return int(min(max(target_rows / per_second, 4 * interval_s), 7 * 86400))
-
-
 def greedy_buffers(records: DataFrame, max_bytes: int = 65536, interval_s: int = 300,
-                   chunk_s: int | None = None, target_rows: int = 2000000) -> DataFrame:
+                   chunk_s: int = CHUNK_SECONDS) -> DataFrame:
     """One row per buffer: shard_id, buffer_no, records, bytes, first_seq,
-    last_seq, opened."""
+    last_seq, opened. ``chunk_s`` bounds what a task holds and does not change the
+    result; take it shorter for busier shards."""
     spark = records.sparkSession
     checkpoint_root(spark)
-    if chunk_s is None:
-        chunk_s = chunk_seconds(records, interval_s, target_rows)
     if chunk_s <= interval_s:
         raise ValueError("chunks must be longer than the buffer interval")
     interval_us, chunk_us = interval_s * MICROS, chunk_s * MICROS
