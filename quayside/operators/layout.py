@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Parquet switches per encoding label. RAW stores plain values; LZO is the
+#: Parquet switches per encoding label. RAW stores values without a dictionary; LZO is the
 #: label for dictionary encoding; DELTA disables the dictionary under the v2
 #: writer, which then delta-encodes integers and timestamps; ZSTD keeps the
 #: writer's defaults. Every column shares the zstd codec.
@@ -28,14 +28,17 @@ ENCODING_DICTIONARY = {"RAW": "false", "LZO": "true", "DELTA": "false", "ZSTD":
 
 def write_distributed(df: DataFrame, table: str, key: str, buckets: int, path: str,
                       sort_keys: Sequence[str] = (),
-                      writer_options: Mapping[str, str] | None = None) -> DataFrame:
+                      writer_options: Mapping[str, str] | None = None,
+                      files_per_bucket: int = 4) -> DataFrame:
     """Write ``df`` as catalog table ``table`` at ``path``, bucketed on ``key``.
 
-    The catalog records the bucket count, key and sort columns. Rows are not
-    shuffled before writing: each task writes its share of every bucket, so a
-    hot key never funnels through a single writer task.
+    The catalog records the bucket count, key and sort columns. Each bucket is dealt
+    over ``files_per_bucket`` writers by a hash of the whole row, so a bucket has no
+    more files than that and a hot key does not funnel through a single task.
     """
-    writer = df.write.mode("errorifexists").format("parquet").option("path", path)
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_bucket))
+    writer = df.repartition(buckets * files_per_bucket, bucket, part).write.mode("errorifexists").format("parquet").option("path", path)
     for k, v in (writer_options or {}).items():
         writer = writer.option(k, v)
     writer = writer.bucketBy(buckets, key)

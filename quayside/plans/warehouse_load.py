@@ -19,6 +19,8 @@ from quayside.sources.specs import CUSTOMERS, EVENTS, EXPORT_PREFIX, ORDERS, Tab
 from quayside.sources.tables import read_table
 
 ERROR_BUDGET = 100
+#: Buckets of a designed table unless the job says otherwise. A bucket is read by one
+#: task, so take as many as give each some hundred megabytes.
 BUCKETS = 8
 
 
@@ -57,12 +59,12 @@ def customers_reload(spark: SparkSession, folder: str) -> DataFrame:
                         EXPORT_PREFIX["customers"], root, ERROR_BUDGET)
 
 
-def orders_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+def orders_bucketed(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> DataFrame:
     """The orders table stored bucketed on customer_id."""
     root = scratch(spark, "orders_bucketed")
     return layout.write_distributed(read_table(spark, folder, "purchases"),
                                     table_name("orders_bucketed"), "customer_id",
-                                    BUCKETS, f"{root}/table")
+                                    buckets, f"{root}/table")
 
 
 def events_sorted(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,15 +87,16 @@ def events_encoded(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def customers_orders_colocated(spark: SparkSession, folder: str) -> DataFrame:
+def customers_orders_colocated(spark: SparkSession, folder: str,
+                               buckets: int = BUCKETS) -> DataFrame:
     """Join of customers and orders both bucketed alike on customer_id."""
     root = scratch(spark, "colocated")
     customers = layout.write_distributed(read_table(spark, folder, "accounts"),
                                          table_name("customers_bucketed"), "customer_id",
-                                         BUCKETS, f"{root}/customers")
+                                         buckets, f"{root}/customers")
     orders = layout.write_distributed(read_table(spark, folder, "purchases"),
                                       table_name("orders_bucketed"), "customer_id",
-                                      BUCKETS, f"{root}/orders")
+                                      buckets, f"{root}/orders")
     return layout.colocated_join(customers, orders, "customer_id",
                                  ["customer_id", "customer_name", "order_id", "amount",
                                   "order_date"])
@@ -137,13 +140,14 @@ def _empty(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.createDataFrame([], spec.schema())
 
 
-def design_tables(spark: SparkSession, loaded: dict[str, DataFrame], root: str) -> dict[str, str]:
+def design_tables(spark: SparkSession, loaded: dict[str, DataFrame], root: str,
+                  buckets: int = BUCKETS) -> dict[str, str]:
     """Write each loaded table bucketed on its distribution key, sorted on its
     sort keys and encoded; return label -> catalog table."""
     names = {}
     for spec in (CUSTOMERS, ORDERS, EVENTS):
         name = table_name(f"designed_{spec.name}")
-        layout.write_distributed(loaded[spec.name], name, spec.dist_key, BUCKETS,
+        layout.write_distributed(loaded[spec.name], name, spec.dist_key, buckets,
                                  f"{root}/designed/{spec.name}", spec.sort_keys,
                                  layout.encoding_options(spec.encodings))
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ("
@@ -153,14 +157,14 @@ def design_tables(spark: SparkSession, loaded: dict[str, DataFrame], root: str)
     return names
 
 
-def designed_tables_layout(spark: SparkSession, folder: str) -> DataFrame:
+def designed_tables_layout(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> DataFrame:
     """Design report of the three loaded tables after writing them with their
     distribution key, sort keys and encodings."""
     root = scratch(spark, "designed_layout")
     loaded = {"customers": read_table(spark, folder, "accounts"),
               "orders": read_table(spark, folder, "purchases"),
               "events": read_table(spark, folder, "web_events")}
-    return layout.table_layout_report(spark, design_tables(spark, loaded, root))
+    return layout.table_layout_report(spark, design_tables(spark, loaded, root, buckets))
 
 
 DESIGNED_TABLES_LAYOUT_SQL = """
@@ -200,14 +204,14 @@ def load_all_exports(spark: SparkSession, lines: DataFrame, root: str,
     return loaded, spark.read.parquet(f"{root}/load_status")
 
 
-def warehouse_csv_to_report(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_csv_to_report(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> DataFrame:
     """Whole warehouse job: load the three exports within the error budget, write
     them designed (distributed, sorted, encoded), audit row counts and publish
     the customer spend report."""
     use_utc(spark)
     root = scratch(spark, "warehouse")
     loaded, _ = load_all_exports(spark, read_table(spark, folder, "csv_rows"), root)
-    tables = design_tables(spark, loaded, root)
+    tables = design_tables(spark, loaded, root, buckets)
     reports.row_count_audit({label: spark.table(t) for label, t in tables.items()}) \
         .write.parquet(f"{root}/audit")
     report = reports.customer_spend(spark.table(tables["customers"]),

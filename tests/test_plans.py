@@ -2,7 +2,7 @@
 
 import re
 
-from quayside.plans import stream_reports, telemetry_jobs, warehouse_reports
+from quayside.plans import stream_reports, telemetry_jobs, warehouse_load, warehouse_reports
 
 
 def plan_of(df) -> str:
@@ -41,6 +41,17 @@ def test_per_key_windows_are_bucketed(spark, small_folder):
     assert all("_b" in keys or "partition_key" not in keys for keys in windows)
 
 
+def test_order_audit_reads_its_records_once(spark, small_folder):
+    plan = plan_of(stream_reports.key_order_audit(spark, small_folder))
+    assert len(re.findall(r"FileScan", plan)) == 1
+
+
+def test_colocated_join_moves_nothing_and_follows_the_bucket_count(spark, small_folder):
+    joined = warehouse_load.customers_orders_colocated(spark, small_folder, buckets=5)
+    assert "Exchange" not in plan_of(joined)
+    assert joined.rdd.getNumPartitions() == 5
+
+
 def test_telemetry_scan_prunes_partitions_and_columns(spark, small_folder):
     plan = plan_of(telemetry_jobs.telemetry_scan(spark, small_folder))
     assert "PartitionFilters: [isnotnull(date" in plan

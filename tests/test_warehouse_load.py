@@ -5,9 +5,10 @@ import pytest
 
 from compare import assert_matches_sql, rows_of
 from quayside.plans import warehouse_load as w
-from quayside.sources.catalog_tables import reload_table
+from quayside.session import table_name
+from quayside.sources.catalog_tables import external_csv_table, reload_table
 from quayside.sources.csv_lines import LoadFailed, load_csv, load_csv_tolerant, parse_lines
-from quayside.sources.specs import CUSTOMERS, ORDERS
+from quayside.sources.specs import CUSTOMERS, EVENTS, ORDERS
 
 CASES = [
     (w.strict_orders_load, w.STRICT_ORDERS_LOAD_SQL),
@@ -140,3 +141,12 @@ def test_encoded_write_uses_dictionary_only_where_asked(spark, small_folder):
     assert any("DICTIONARY" in e for e in encodings["event_type"])
     assert not any("DICTIONARY" in e for e in encodings["event_id"])
     assert meta.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_external_table_holds_byte_limits(spark, tmp_path):
+    # Made-up lines: a type of 60 bytes where 50 are allowed, and one that fits.
+    (tmp_path / "events.csv").write_text(
+        "event_id,user_id,event_type,event_timestamp,session_id,duration_seconds\n"
+        f"1,7,{'x' * 60},2024-01-01 00:00:00,s,5\n2,7,{'y' * 50},2024-01-01 00:00:00,s,5\n")
+    table = external_csv_table(spark, "limits", table_name("events"), EVENTS, str(tmp_path))
+    assert {r["event_id"]: r["event_type"] for r in table.collect()} == {1: None, 2: "y" * 50}
