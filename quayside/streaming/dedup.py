@@ -2,11 +2,11 @@
 copy of every event (by arrival time, shard, sequence).
 
 Spark has no MERGE on plain Parquet, so the table is merge-on-read: each
-micro-batch appends, as a new attempt under ``batch_id=<n>``, only the copies
-that beat what the earlier batches already hold for the same id, and reading
-the table takes the first copy per id. Readers use one committed attempt per
-batch (see ``sinks``) and a batch compares only against earlier batches, so a
-retried batch neither loses nor duplicates rows.
+micro-batch appends, as a new attempt under ``batch_id=<n>``, its own first copies
+without looking at earlier batches, and reading the table takes the first copy
+per id. Readers use one committed attempt per batch (see ``sinks``), so a retried
+batch neither loses nor duplicates rows. ``compact_table``, run now and then,
+keeps reads from growing with the number of repeated events.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.payloads import decode_records
-from quayside.streaming.sinks import read_committed, run_batches, write_parquet_attempt
+from quayside.streaming.sinks import compact, read_committed, run_batches, write_parquet_attempt
 
 ORDER = ["arrival_ts", "shard_id", "seq"]
 KEPT = ["user_id", "session_id", "content_id", "event_type", "event_ts", "device_type",
@@ -26,37 +26,26 @@ SCHEMA = ("event_id string, arrival_ts timestamp, shard_id string, seq long, use
           "device_type string, quality string, batch_id long")
 
 
-def _first_copies(decoded: DataFrame) -> DataFrame:
+def _first_copies(events: DataFrame) -> DataFrame:
     first = F.min(F.struct(*ORDER, *KEPT))
-    return decoded.groupBy("event_id").agg(first.alias("_k"))
+    return (events.groupBy("event_id").agg(first.alias("_k"))
+            .select("event_id", *[F.col(f"_k.{c}").alias(c) for c in ORDER + KEPT]))
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    spark = batch.sparkSession
     decoded = decode_records(batch).where(F.col("valid") & F.col("event_id").isNotNull())
-    candidates = _first_copies(decoded)
-    earlier = read_committed(spark, table, SCHEMA, before_batch=batch_id)
-    if earlier.take(1):
-        # Only the ids this batch carries are compared: a semi-join narrows the
-        # held rows (key and order columns only) before they are aggregated.
-        held = (earlier.select("event_id", *ORDER)
-                .join(candidates.select("event_id"), "event_id", "left_semi")
-                .groupBy("event_id").agg(F.min(F.struct(*ORDER)).alias("_held")))
-        candidates = (candidates.join(held, "event_id", "left")
-                      .where(F.col("_held").isNull()
-                             | (F.struct(*[F.col(f"_k.{c}") for c in ORDER]) < F.col("_held")))
-                      .drop("_held"))
-    write_parquet_attempt(
-        candidates.select("event_id", *[F.col(f"_k.{c}").alias(c) for c in ORDER + KEPT]),
-        table, batch_id)
+    write_parquet_attempt(_first_copies(decoded), table, batch_id)
 
 
 def run_dedup(stream: DataFrame, table: str, checkpoint: str) -> None:
     run_batches(stream, lambda b, i: merge_batch(b, i, table), checkpoint)
 
 
+def compact_table(spark: SparkSession, table: str) -> None:
+    """Merge the batches so far into one row per event id."""
+    compact(spark, table, SCHEMA, _first_copies)
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """One row per event id: its first copy."""
-    return (_first_copies(read_committed(spark, table, SCHEMA).drop("batch_id"))
-            .select("event_id", *[F.col(f"_k.{c}").alias(c) for c in ORDER + KEPT])
-            .select(*COLUMNS))
+    return _first_copies(read_committed(spark, table, SCHEMA)).select(*COLUMNS)

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators import stream_metrics as m
-from quayside.streaming.partials import read_partials, run_to_end
+from quayside.streaming.partials import read_partials, run_partials, run_to_end
 
 WINDOW_KEYS = ["window_start", "window_end"]
 WINDOW_SCHEMA = "batch_id long, window_start timestamp, window_end timestamp"
@@ -48,8 +49,7 @@ def batch_counts(batch: DataFrame) -> DataFrame:
     return batch.agg(F.count(F.lit(1)).alias("records"))
 
 
-def running_total(spark: SparkSession, stream: DataFrame, root: str,
-                  trigger_seconds: int | None = None) -> DataFrame:
+def running_total(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Count of all records read so far. Each batch adds its own count, so the
     cumulative reports by batch never decrease."""
     run_to_end(stream, batch_counts, f"{root}/partials", f"{root}/checkpoint")
@@ -57,6 +57,12 @@ def running_total(spark: SparkSession, stream: DataFrame, root: str,
         F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("total_records"))
 
 
+def start_running_total(stream: DataFrame, root: str, seconds: int = 10) -> StreamingQuery:
+    """Count on every ``seconds`` seconds until the returned query is stopped.
+    ``running_total_reports`` gives the totals so far at any time."""
+    return run_partials(stream, batch_counts, f"{root}/partials", f"{root}/checkpoint", seconds)
+
+
 def running_total_reports(spark: SparkSession, root: str) -> DataFrame:
     """The running total after each batch, in batch order."""
     parts = read_partials(spark, f"{root}/partials", "records long, batch_id long")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 #: Reader option for text whose lines end in a line feed only; a carriage return
 #: belongs to the line.
 ONE_LINE = {"lineSep": "\n"}
+#: Ending of the folder beside an output that holds its merged batches.
+COMPACTED = "_compacted"
 
 
 def attempt_path(root: str, batch_id: int) -> str:
@@ -55,15 +58,36 @@ def read_committed(spark: SparkSession, root: str, schema: str, fmt: str = "parq
                    before_batch: int | None = None,
                    options: Mapping[str, str] | None = None) -> DataFrame:
     """Rows of the committed attempts under ``root`` (optionally only of batches
-    before ``before_batch``), with ``batch_id`` and any inner partition columns.
+    before ``before_batch``), with ``batch_id`` and any inner partition columns. Batches
+    that ``compact`` merged are read from their merged copy.
     ``schema`` is the declared schema with all of these columns, so batches without
     rows, and a root without batches, read as empty."""
-    chosen = committed_attempts(spark, root)
-    paths = [p for b, p in sorted(chosen.items()) if before_batch is None or b < before_batch]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return (spark.read.format(fmt).schema(schema).options(**(options or {}))
-            .option("basePath", root).load(paths).drop("attempt"))
+    def wanted(folder: str) -> dict[int, str]:
+        return {b: p for b, p in committed_attempts(spark, folder).items()
+                if before_batch is None or b < before_batch}
+
+    merged, single = wanted(f"{root}{COMPACTED}"), wanted(root)
+    upto = max(merged, default=-1)
+    sources = {f"{root}{COMPACTED}": [merged[upto]] if merged else [],
+               root: [p for b, p in sorted(single.items()) if b > upto]}
+    parts = [spark.read.format(fmt).schema(schema).options(**(options or {}))
+             .option("basePath", base).load(paths).drop("attempt")
+             for base, paths in sources.items() if paths]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
+def compact(spark: SparkSession, root: str, schema: str,
+            merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge all Parquet batches so far into one, which readers take instead of them.
+
+    ``merge`` turns their rows into fewer that mean the same to readers. Batches may be
+    written meanwhile, and one that is retried after it was merged is not read again.
+    The merged batches' own files stay.
+    """
+    newest = max(committed_attempts(spark, root), default=None)
+    if newest is not None:
+        rows = read_committed(spark, root, schema, before_batch=newest + 1)
+        write_parquet_attempt(merge(rows.drop("batch_id")), f"{root}{COMPACTED}", newest)
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str, partition_cols: Sequence[str],
