@@ -69,7 +69,7 @@ def read_committed(spark: SparkSession, root: str, schema: str, fmt: str = "parq
     merged, single = wanted(f"{root}{COMPACTED}"), wanted(root)
     upto = max(merged, default=-1)
     sources = {f"{root}{COMPACTED}": [merged[upto]] if merged else [],
-               root: [p for b, p in sorted(single.items()) if b > upto]}
+               root: [p for b, p in sorted(single.items()) if b < 0 or b > upto]}
     parts = [spark.read.format(fmt).schema(schema).options(**(options or {}))
              .option("basePath", base).load(paths).drop("attempt")
              for base, paths in sources.items() if paths]
@@ -78,16 +78,17 @@ def read_committed(spark: SparkSession, root: str, schema: str, fmt: str = "parq
 
 def compact(spark: SparkSession, root: str, schema: str,
             merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge all Parquet batches so far into one, which readers take instead of them.
+    """Merge a stream's Parquet batches so far into one, which readers take instead.
 
     ``merge`` turns their rows into fewer that mean the same to readers. Batches may be
     written meanwhile, and one that is retried after it was merged is not read again.
-    The merged batches' own files stay.
+    The merged batches' own files stay. Batches with negative ids, which no stream
+    numbers, are never merged.
     """
-    newest = max(committed_attempts(spark, root), default=None)
-    if newest is not None:
+    newest = max(committed_attempts(spark, root), default=-1)
+    if newest >= 0:
         rows = read_committed(spark, root, schema, before_batch=newest + 1)
-        write_parquet_attempt(merge(rows.drop("batch_id")), f"{root}{COMPACTED}", newest)
+        write_parquet_attempt(merge(rows.where("batch_id >= 0").drop("batch_id")), f"{root}{COMPACTED}", newest)
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str, partition_cols: Sequence[str],
