@@ -1,11 +1,11 @@
 """Find near-duplicate vectors with spherical-cap filters.
 
-A filter is a direction; a vector passes it if it lies in the cap around that
-direction. Directions come from a random product code: the rotated space is cut into
-a few blocks with a small codebook each, and every combination of codewords is a
-direction. So the filters that a vector passes are found from its block scores,
-without looking at all directions. Similar vectors pass common filters; those that
-do are compared exactly.
+A filter is a direction; a vector passes the few filters that lie closest to it, so
+every vector passes equally many. Directions come from a random product code: the
+rotated space is cut into two blocks with a small codebook each, and every combination
+of codewords is a direction. So the filters that a vector passes are found from its
+block scores, without looking at all directions. Similar vectors pass common filters;
+those that do are compared exactly.
 
 The number of directions follows the number of vectors, so a filter holds about as
 many of them at any size. Filters that hold many more, such as those of a large family
@@ -27,46 +27,49 @@ from quayside.llm.components import components
 from quayside.llm.storage import stored
 
 LEAST_COSINE = 0.95
-BLOCKS = 2
 #: Independent codes. A region of the space that one code covers thinly is covered by
 #: another, which lifts recall for families of near copies that lie in such a region.
 CODES = 4
-#: Filters of a code that a vector passes, and vectors that pass a filter, on average.
+#: Filters of a code that each vector passes, and vectors that pass a filter on average.
 PASSED, HELD = 12, 16
 #: Widest angle of a cap, as a cosine, for vectors of few dimensions.
 WIDEST = 0.6
 #: Vectors of one filter that are compared in one piece.
 CHUNK = 2000
+#: Scores of vectors with codewords that are held at once.
+SCORES = 1 << 22
 
 
 class ProductCode:
-    """Directions made of codewords, and the score from which on a vector passes."""
+    """Directions made of codewords; a vector passes those that lie closest to it."""
 
     def __init__(self, dims: int, vectors: int, seed: int = 0):
-        self.blocks = min(BLOCKS, dims)
         share = max(min(0.5, HELD / max(vectors, 1)), 1 - NormalDist().cdf(WIDEST * math.sqrt(dims)))
-        self.words = max(2, math.ceil((PASSED / share) ** (1 / self.blocks)))
-        self.least = NormalDist().inv_cdf(1 - share) / math.sqrt(dims) * math.sqrt(self.blocks)
+        blocks = min(2, dims)
+        self.words = max(PASSED, math.ceil((PASSED / share) ** (1 / blocks)))
         random = np.random.default_rng((dims, seed))
         self.rotation = np.linalg.qr(random.normal(size=(dims, dims)))[0]
         self.books = []
-        for part in np.array_split(np.arange(dims), self.blocks):
+        for part in np.array_split(np.arange(dims), blocks):
             book = random.normal(size=(self.words, len(part)))
             self.books.append((part, book / np.linalg.norm(book, axis=1, keepdims=True)))
 
-    def passed(self, units: np.ndarray) -> Iterator[np.ndarray]:
-        """Numbers of the filters that each unit vector passes."""
+    def passed(self, units: np.ndarray) -> np.ndarray:
+        """Numbers of the ``PASSED`` filters closest to each unit vector, a row each."""
+        step = max(1, SCORES // self.words)
+        return np.concatenate([self._closest(units[i:i + step]) for i in range(0, len(units), step)])
+
+    def _closest(self, units: np.ndarray) -> np.ndarray:
         turned = units @ self.rotation
-        scores = [turned[:, part] @ book.T for part, book in self.books]
-        best_rest = np.cumsum([s.max(axis=1) for s in scores[::-1]], axis=0)[::-1]
-        for i in range(len(units)):
-            sums, numbers = np.zeros(1), np.zeros(1, dtype=np.int64)
-            for b, score in enumerate(scores):
-                rest = best_rest[b + 1][i] if b + 1 < self.blocks else 0.0
-                grown = sums[:, None] + score[i]
-                row, word = np.nonzero(grown + rest >= self.least)
-                sums, numbers = grown[row, word], numbers[row] * self.words + word
-            yield numbers
+        sums, numbers = np.zeros((len(units), 1)), np.zeros((len(units), 1), dtype=np.int64)
+        for part, book in self.books:
+            scores = turned[:, part] @ book.T
+            word = np.argpartition(-scores, PASSED - 1, axis=1)[:, :PASSED]
+            grown = (sums[:, :, None] + np.take_along_axis(scores, word, 1)[:, None, :]).reshape(len(units), -1)
+            named = (numbers[:, :, None] * self.words + word[:, None, :]).reshape(len(units), -1)
+            best = np.argpartition(-grown, PASSED - 1, axis=1)[:, :PASSED]
+            sums, numbers = np.take_along_axis(grown, best, 1), np.take_along_axis(named, best, 1)
+        return numbers
 
 
 def _units(vectors: pd.Series) -> np.ndarray:
@@ -129,9 +132,8 @@ def similar_pairs(vectors: DataFrame, cosine: float = LEAST_COSINE) -> DataFrame
             for batch in batches:
                 if len(batch):
                     units = _units(batch["vector"])
-                    filters = zip(*[code.passed(units) for code in codes])
-                    yield pd.DataFrame({"id": batch["id"], "filters": [
-                        np.concatenate([f * CODES + c for c, f in enumerate(own)]) for own in filters]})
+                    filters = [code.passed(units) * CODES + c for c, code in enumerate(codes)]
+                    yield pd.DataFrame({"id": batch["id"], "filters": list(np.concatenate(filters, axis=1))})
 
         own = vectors.where(F.size("vector") == dims)
         filters = stored(own.mapInPandas(passed, "id long, filters array<long>")

@@ -185,6 +185,18 @@ def test_similar_vectors(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(900, 906))
 
 
+def test_similar_vectors_share_a_filter_in_tables_of_any_size():
+    random_ = np.random.default_rng(2)
+    one, other = np.linalg.qr(random_.normal(size=(300, 64, 2)))[0].transpose(2, 0, 1)
+    near = 0.951 * one + (1 - 0.951 ** 2) ** 0.5 * other
+    for vectors in (10 ** 6, 10 ** 7):
+        shared = np.zeros(300, dtype=bool)
+        for seed in range(near_vectors.CODES):
+            code = near_vectors.ProductCode(64, vectors, seed)
+            shared |= [bool(set(a) & set(b)) for a, b in zip(code.passed(one), code.passed(near))]
+        assert shared.mean() >= 0.99
+
+
 def test_archives_return_every_page(spark):
     body = "<p>é</p>" * 30
     rows = [(3, "http://a/ b", body), (1, None, body), (2, "u", "short"), (4, "u", "short"), (5, "u\r\nX: y", None),
