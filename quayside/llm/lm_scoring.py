@@ -6,8 +6,9 @@ look up a count, the filter is probed for level 1, 2, 3 and so on until it misse
 A word's probability leans on the pair's count, and on the word's own probability
 where the word before it is rare.
 
-All training texts are counted. The filter grows with them up to a fixed size that
-every worker can hold. Beyond that the rarest pairs fall back to single words.
+All training texts are counted, and the filter grows with their n-grams. It is cut
+into parts of bounded size, and a worker holds one part at a time: it looks up those
+n-grams of a slice of texts that belong to the part, then takes the next part.
 Beside the model's score each text gets an exact unigram score: frequent words are
 looked up in place, rare ones by a join.
 """
@@ -15,12 +16,12 @@ looked up in place, rare ones by a join.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Any
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +32,12 @@ from quayside.llm.storage import stored
 END = np.uint64(1)
 #: Ratio of neighbouring levels, and the highest level.
 LEVEL_RATIO, LEVELS = 1.5, 80
-#: Bits set per entry, room per entry, and the largest size of the filter in bits.
-PROBES, ENTRY_BITS, MOST_BITS = 4, 6, 1 << 29
+#: Bits set per entry, room per entry, and bits of the filter that a worker holds at once.
+PROBES, ENTRY_BITS, MOST_BITS = 4, 12, 1 << 29
 #: N-grams that one task adds to the filter, about.
 SEGMENT_TOKENS = 1 << 20
+#: Bytes of text scored together; more if each slice needs several parts of the filter.
+SLICE, PARTED_SLICE = 4 << 20, 16 << 20
 #: Words whose exact counts every worker holds.
 FREQUENT = 1 << 17
 #: Weight of the single word's probability, as a number of observations.
@@ -65,25 +68,40 @@ def level_counts() -> np.ndarray:
 
 @dataclass(frozen=True)
 class CountFilter:
-    """Segments of equal size, each a Bloom filter for its share of the n-grams."""
+    """Segments, each a Bloom filter for its share of the n-grams, in broadcast parts.
 
-    bits: np.ndarray
-    segments: int
+    ``part``, ``start`` and ``size`` tell for each segment where its bits are.
+    """
+
+    parts: list[Broadcast]
+    part: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
 
-    def positions(self, grams: np.ndarray, level: int, probe: int) -> np.ndarray:
-        return spots(grams, level, probe, len(self.bits) * 8 // self.segments) + (
-            segment_of(grams, self.segments) * np.uint64(len(self.bits) * 8 // self.segments))
+    def bits(self, number: int) -> np.ndarray:
+        """Bits of one part; the other parts leave this worker's memory."""
+        for i, other in enumerate(self.parts):
+            if i != number and getattr(other, "_path", None):
+                vars(other).pop("_value", None)  # is read from its file again when needed
+        return self.parts[number].value
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        levels = np.zeros(len(grams), dtype=np.int64)
-        alive = np.arange(len(grams))
-        for level in range(1, LEVELS + 1):
-            for probe in range(PROBES):
-                at = self.positions(grams[alive], level, probe)
-                alive = alive[self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1]
+        segment = segment_of(grams, len(self.part)).astype(np.int64)
+        levels = np.zeros(len(grams), dtype=np.uint8)
+        order = np.argsort(self.part[segment], kind="stable")
+        cuts = np.searchsorted(self.part[segment[order]], np.arange(1, len(self.parts)))
+        for number, alive in enumerate(np.split(order, cuts)):
             if not len(alive):
-                break
-            levels[alive] = level
+                continue
+            bits = self.bits(number)
+            for level in range(1, LEVELS + 1):
+                for probe in range(PROBES):
+                    own = segment[alive]
+                    at = spots(grams[alive], level, probe, self.size[own]) + self.start[own]
+                    alive = alive[bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1]
+                if not len(alive):
+                    break
+                levels[alive] = level
         return level_counts()[levels]
 
 
@@ -91,31 +109,27 @@ def segment_of(grams: np.ndarray, segments: int) -> np.ndarray:
     return (grams >> np.uint64(32)) % np.uint64(segments)
 
 
-def spots(grams: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
-    return mix(grams + np.uint64(level * PROBES + probe)) % np.uint64(size)
+def spots(grams: np.ndarray, level: int, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
+    return mix(grams + np.uint64(level * PROBES + probe)) % size
 
 
-def fill_segment(grams: np.ndarray, counts: np.ndarray, size: int) -> bytes:
-    """Bits of one segment; the rarest n-grams stay out when they don't fit."""
+def fill_segment(grams: np.ndarray, counts: np.ndarray) -> bytes:
+    """Bits of one segment, which has room for all its n-grams."""
     order = np.argsort(grams)
     grams, starts = np.unique(grams[order], return_index=True)
     counts = np.add.reduceat(counts[order], starts)
     levels = np.searchsorted(LEVEL_RATIO ** np.arange(LEVELS), counts, side="right")
-    load = np.bincount(levels, weights=levels)[::-1].cumsum()[::-1]
-    least = int(np.argmax(np.append(load, 0) * ENTRY_BITS <= size))
-    flags = np.zeros(size, dtype=np.uint8)
+    flags = np.zeros(-(-int(levels.sum()) * ENTRY_BITS // 64) * 64, dtype=np.uint8)
     for level in range(1, int(levels.max()) + 1):
-        here = grams[levels >= max(level, least)]
+        here = grams[levels >= level]
         for probe in range(PROBES):
-            flags[spots(here, level, probe, size)] = 1
+            flags[spots(here, level, probe, np.uint64(len(flags)))] = 1
     return np.packbits(flags, bitorder="little").tobytes()
 
 
 def count_filter(texts: DataFrame, tokens: int) -> CountFilter:
     """Filter over all words and word pairs of ``texts``, which have ``tokens`` tokens."""
     segments = 1 << max(0, math.ceil(math.log2(max(tokens, 1) / SEGMENT_TOKENS)))
-    wanted = 1 << math.ceil(math.log2(max(tokens, 1) * 2 * ENTRY_BITS))
-    size = max(64, min(wanted, MOST_BITS) // segments)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in slices(batches, most=16 << 20):
@@ -133,15 +147,23 @@ def count_filter(texts: DataFrame, tokens: int) -> CountFilter:
         grams = np.frombuffer(b"".join(part["grams"]), dtype=np.uint64)
         counts = np.frombuffer(b"".join(part["counts"]), dtype=np.uint32).astype(np.int64)
         return pd.DataFrame({"segment": part["segment"][:1],
-                             "bits": [fill_segment(grams, counts, size) if len(grams) else bytes(size // 8)]})
+                             "bits": [fill_segment(grams, counts) if len(grams) else bytes(8)]})
 
     rows = (texts.select("text").mapInPandas(counted, "segment int, grams binary, counts binary")
             .groupBy("segment").applyInPandas(filled, "segment int, bits binary"))
-    bits = np.zeros(segments * size // 8, dtype=np.uint8)
+    part, start = np.zeros(segments, dtype=np.int32), np.zeros(segments, dtype=np.uint64)
+    size = np.full(segments, 64, dtype=np.uint64)
+    parts, held, filled_bits = [], [bytes(8)], 64  # segments without any n-gram share the first bits
     for row in rows.toLocalIterator():
-        at = row["segment"] * size // 8
-        bits[at:at + size // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return CountFilter(bits, segments)
+        bits, segment = row["bits"], row["segment"]
+        if filled_bits and filled_bits + len(bits) * 8 > MOST_BITS:
+            parts.append(texts.sparkSession.sparkContext.broadcast(np.frombuffer(b"".join(held), dtype=np.uint8)))
+            held, filled_bits = [], 0
+        part[segment], start[segment], size[segment] = len(parts), filled_bits, len(bits) * 8
+        held.append(bits)
+        filled_bits += len(bits) * 8
+    parts.append(texts.sparkSession.sparkContext.broadcast(np.frombuffer(b"".join(held), dtype=np.uint8)))
+    return CountFilter(parts, part, start, size)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -155,11 +177,12 @@ def word_counts(texts: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
-def _scorer(model: Any, words: np.ndarray, counts: np.ndarray, tokens: int, distinct: int) -> Any:
+def _scorer(model: CountFilter, words: np.ndarray, counts: np.ndarray, tokens: int,
+            distinct: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     total = tokens + 0.5 * (distinct + 1)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in slices(batches):
+        for part in slices(batches, most=SLICE if len(model.parts) == 1 else PARTED_SLICE):
             found, sizes = tokens_of(part["text"].tolist())
             at = np.minimum(np.searchsorted(words, found), max(len(words) - 1, 0))
             known = words[at] == found if len(words) else np.zeros(len(found), dtype=bool)
@@ -167,9 +190,10 @@ def _scorer(model: Any, words: np.ndarray, counts: np.ndarray, tokens: int, dist
             own[known] = counts[at[known]]
             starts = np.cumsum(sizes) - sizes
             exact = np.add.reduceat(np.where(known, np.log10(own + 0.5), 0.0), starts)
-            own[~known] = model.value.counts(singles_of(found[~known]))
+            grams = model.counts(np.concatenate([pairs_of(found), singles_of(found[~known])]))
+            own[~known] = grams[len(found):]
             before = np.append(counts[np.searchsorted(words, END)] if len(words) else 0.0, own[:-1])
-            pair = np.minimum(model.value.counts(pairs_of(found)), np.minimum(own, before))
+            pair = np.minimum(grams[:len(found)], np.minimum(own, before))
             chance = (pair + PRIOR * (own + 0.5) / total) / (before + PRIOR)
             rare = np.split(np.where(known, np.uint64(0), found).view(np.int64), starts[1:])
             yield pd.DataFrame({
@@ -199,8 +223,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
     top = most_frequent(counts, FREQUENT)
     words = top["word"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(words)
-    model = docs.sparkSession.sparkContext.broadcast(count_filter(training, tokens))
-    scored = _scorer(model, words[order], top["n"].to_numpy(dtype=np.float64)[order], tokens, distinct)
+    scored = _scorer(count_filter(training, tokens), words[order], top["n"].to_numpy(dtype=np.float64)[order], tokens, distinct)
 
     numbered = texts.withColumn("row", F.struct("id", "held_out", F.monotonically_increasing_id().alias("at")))
     rows = stored(numbered.select("row", "text").mapInPandas(

@@ -146,6 +146,17 @@ def test_scores(docs, rows):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_scores_do_not_depend_on_how_much_of_the_filter_fits_in_memory(docs, monkeypatch):
+    def scores():
+        found = lm_scoring.score_texts(docs, F.col("doc_id") % 2 == 1).collect()
+        return {r["doc_id"]: r["score"] for r in found}
+
+    monkeypatch.setattr(lm_scoring, "SEGMENT_TOKENS", 1 << 12)
+    whole = scores()
+    monkeypatch.setattr(lm_scoring, "MOST_BITS", 1 << 12)
+    assert scores() == pytest.approx(whole)
+
+
 def test_quality_keeps_good_documents(spark):
     draw = random.Random(3)
     good = [" ".join(draw.choices([f"word{i}" for i in range(50)], k=40)) for _ in range(60)]
