@@ -33,8 +33,10 @@ KINDS = list(FORMS)
 TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 #: Characters looked at before a token for the two words of its pattern.
 REACH = 80
-#: Different seeds that a pattern needs, its least reliability, and rounds of scoring.
-LEAST_SEEDS, LEAST_TRUST, ROUNDS = 5, 0.8, 3
+#: Different seeds that a pattern needs, and its least reliability.
+LEAST_SEEDS, LEAST_TRUST = 5, 0.8
+#: Change of a score from which on it still counts as moving.
+MOVING = 1e-6
 
 
 def _digits(text: Column) -> Column:
@@ -111,7 +113,10 @@ def reliable_patterns(texts: DataFrame, seeds: DataFrame) -> DataFrame:
 
     ``seeds`` has ``kind``, ``context``, ``token`` and ``match`` of identifiers found by
     form. Ordinary words have no trust, seeds have all of it, and other tokens that may
-    be identifiers take the mean of their patterns.
+    be identifiers take the mean of their patterns. Scores are closed in from below and
+    above until it is settled for every pattern on which side of the least trust it ends.
+    What a pattern gets back through its own followers is solved for at once, so that
+    patterns which mostly precede unseen identifiers don't need more rounds.
     """
     patterns = stored(seeds.where("context is not null").groupBy("kind", "context")
                       .agg(F.countDistinct("match").alias("seeds"))
@@ -120,18 +125,30 @@ def reliable_patterns(texts: DataFrame, seeds: DataFrame) -> DataFrame:
         return patterns
     known = seeds.select("kind", lower_ascii(F.col("token")).alias("token"), F.lit(1.0).alias("seed")).distinct()
     graph = stored(_followers(texts, patterns).join(known, ["kind", "token"], "left")
-                   .withColumn("open", F.col("seed").isNull() & F.col("token").rlike("[0-9@]"))
-                   .withColumn("trust", F.coalesce("seed", F.lit(0.0))), "pattern_graph")
-    for _ in range(ROUNDS):
-        scores = graph.groupBy("kind", "context").agg(
-            (F.sum(F.col("n") * F.col("trust")) / F.sum("n")).alias("score"))
-        tokens = (graph.where("open").join(scores, ["kind", "context"]).groupBy("kind", "token")
-                  .agg((F.sum(F.col("n") * F.col("score")) / F.sum("n")).alias("mean")))
-        graph = stored(graph.join(tokens, ["kind", "token"], "left")
-                       .withColumn("trust", F.when(F.col("open"), F.col("mean")).otherwise(F.col("trust")))
-                       .drop("mean"), "pattern_graph")
-    return (graph.groupBy("kind", "context").agg((F.sum(F.col("n") * F.col("trust")) / F.sum("n")).alias("score"))
-            .where(F.col("score") >= LEAST_TRUST).select("kind", "context"))
+                   .withColumn("open", F.col("seed").isNull() & F.col("token").rlike("[0-9@]")), "pattern_graph")
+    uses = graph.where("open").groupBy("kind", "token").agg(F.sum("n").alias("uses"))
+    edges = stored(graph.where("open").join(uses, ["kind", "token"])
+                   .select("kind", "context", "token", "n", (F.col("n") / F.col("uses")).alias("share")), "open_followers")
+    own = edges.groupBy("kind", "context").agg(F.sum(F.col("n") * F.col("share")).alias("own"))
+    fixed = stored(graph.groupBy("kind", "context").agg(
+        F.sum("n").alias("all"), F.sum(F.col("n") * F.coalesce("seed", F.lit(0.0))).alias("seeds"))
+        .join(own, ["kind", "context"], "left").fillna(0.0, ["own"]), "pattern_seeds")
+    scores = fixed.select("kind", "context", F.lit(0.0).alias("low"), F.lit(1.0).alias("high"))
+    while True:
+        tokens = edges.join(scores, ["kind", "context"]).groupBy("kind", "token").agg(
+            *[F.sum(F.col("share") * F.col(side)).alias(side) for side in ("low", "high")])
+        given = edges.join(tokens, ["kind", "token"]).groupBy("kind", "context").agg(
+            *[F.sum(F.col("n") * F.col(side)).alias(f"{side}_given") for side in ("low", "high")])
+        rest = F.col("all") - F.col("own")
+        scores = stored(fixed.join(scores, ["kind", "context"]).join(given, ["kind", "context"], "left").select(
+            "kind", "context", *[F.when(rest > MOVING, (
+                F.col("seeds") + F.coalesce(f"{side}_given", F.lit(0.0)) - F.col("own") * F.col(side)) / rest)
+                .otherwise(0.0).alias(side) for side in ("low", "high")],
+            F.col("low").alias("low_before"), F.col("high").alias("high_before")), "pattern_scores")
+        moving = F.greatest(F.abs(F.col("low") - F.col("low_before")), F.abs(F.col("high") - F.col("high_before"))) > MOVING
+        if scores.where((F.col("low") < LEAST_TRUST) & (F.col("high") >= LEAST_TRUST) & moving).isEmpty():
+            return scores.where(F.col("low") >= LEAST_TRUST - MOVING).select("kind", "context")
+        scores = scores.select("kind", "context", "low", "high")
 
 
 def _listed(spans: Column) -> Column:

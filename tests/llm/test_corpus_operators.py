@@ -181,6 +181,16 @@ def test_identifiers_by_form_and_by_pattern(spark):
     assert found[104]["n_email"] == 1 and found[105]["base"] == ""
 
 
+def test_patterns_that_mostly_precede_unseen_identifiers(spark):
+    rows = [(i, f"write to my handle user{i}x@mail{i}.example.com now") for i in range(10)]
+    rows += [(i, f"write to my handle user{i}(at)corp now") for i in range(10, 40)]
+    rows += [(i, f"we sold about {i}{'k' if i % 2 else '@'} units") for i in range(40, 60)]
+    found = {r["doc_id"]: r["spans"] for r in personal_data.find_identifiers(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i] == "email:19:33" for i in range(10, 40))
+    assert all(found[i] == "" for i in range(40, 60))
+
+
 def test_similar_vectors(spark):
     random_ = np.random.default_rng(1)
     centres = random_.normal(size=(40, 16))
