@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import (byte_bpe, exact_dedup, jaccard_join, lm_scoring, near_vectors,
-                          personal_data, quality, source_mix, url_filter, warc)
+                          personal_data, quality, source_mix, token_counts, url_filter, warc)
 from quayside.session import scratch
 from quayside.sources.tables import read_table
 
@@ -83,3 +83,9 @@ def documents_with_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find_identifiers(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
                         F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of all documents by the lower-casing word vocabulary."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return token_counts.count_tokens(read_table(spark, folder, "documents"), file.read())
