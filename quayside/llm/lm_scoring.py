@@ -36,8 +36,10 @@ LEVEL_RATIO, LEVELS = 1.5, 80
 PROBES, ENTRY_BITS, MOST_BITS = 4, 12, 1 << 29
 #: N-grams that one task adds to the filter, about.
 SEGMENT_TOKENS = 1 << 20
-#: Bytes of text scored together; more if each slice needs several parts of the filter.
-SLICE, PARTED_SLICE = 4 << 20, 16 << 20
+#: Bytes of text that take each part of the filter together.
+SLICE = 16 << 20
+#: Tokens or n-grams that are looked up and scored at once.
+BLOCK = 1 << 18
 #: Words whose exact counts every worker holds.
 FREQUENT = 1 << 17
 #: Weight of the single word's probability, as a number of observations.
@@ -85,28 +87,33 @@ class CountFilter:
                 vars(other).pop("_value", None)  # is read from its file again when needed
         return self.parts[number].value
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        segment = segment_of(grams, len(self.part)).astype(np.int64)
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """Level of each n-gram. Every part is taken once, and read in blocks."""
         levels = np.zeros(len(grams), dtype=np.uint8)
-        order = np.argsort(self.part[segment], kind="stable")
-        cuts = np.searchsorted(self.part[segment[order]], np.arange(1, len(self.parts)))
-        for number, alive in enumerate(np.split(order, cuts)):
+        owner = np.empty(len(grams), dtype=np.int32)
+        for at in range(0, len(grams), BLOCK):
+            owner[at:at + BLOCK] = self.part[segment_of(grams[at:at + BLOCK], len(self.part))]
+        order = np.argsort(owner, kind="stable")
+        cuts = np.searchsorted(owner, np.arange(1, len(self.parts)), sorter=order)
+        for number, wanted in enumerate(np.split(order, cuts)):
+            for at in range(0, len(wanted), BLOCK):
+                self._find(grams, wanted[at:at + BLOCK], self.bits(number), levels)
+        return levels
+
+    def _find(self, grams: np.ndarray, alive: np.ndarray, bits: np.ndarray, levels: np.ndarray) -> None:
+        """Set the levels of the n-grams at ``alive``, which all belong to one part."""
+        for level in range(1, LEVELS + 1):
+            for probe in range(PROBES):
+                own = segment_of(grams[alive], len(self.part))
+                at = spots(grams[alive], level, probe, self.size[own]) + self.start[own]
+                alive = alive[bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1]
             if not len(alive):
-                continue
-            bits = self.bits(number)
-            for level in range(1, LEVELS + 1):
-                for probe in range(PROBES):
-                    own = segment[alive]
-                    at = spots(grams[alive], level, probe, self.size[own]) + self.start[own]
-                    alive = alive[bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1]
-                if not len(alive):
-                    break
-                levels[alive] = level
-        return level_counts()[levels]
+                break
+            levels[alive] = level
 
 
 def segment_of(grams: np.ndarray, segments: int) -> np.ndarray:
-    return (grams >> np.uint64(32)) % np.uint64(segments)
+    return ((grams >> np.uint64(32)) % np.uint64(segments)).astype(np.int64)
 
 
 def spots(grams: np.ndarray, level: int, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
@@ -135,7 +142,7 @@ def count_filter(texts: DataFrame, tokens: int) -> CountFilter:
         for part in slices(batches, most=16 << 20):
             found = tokens_of(part["text"].tolist())[0]
             grams, counts = np.unique(np.concatenate([pairs_of(found), singles_of(found)]), return_counts=True)
-            owner = segment_of(grams, segments).astype(np.int64)
+            owner = segment_of(grams, segments)
             order = np.argsort(owner, kind="stable")
             cuts = np.searchsorted(owner[order], np.arange(1, segments))
             yield pd.DataFrame({
@@ -180,26 +187,39 @@ def word_counts(texts: DataFrame) -> DataFrame:
 def _scorer(model: CountFilter, words: np.ndarray, counts: np.ndarray, tokens: int,
             distinct: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     total = tokens + 0.5 * (distinct + 1)
+    typical = level_counts()
+    ends = counts[np.searchsorted(words, END)] if len(words) else 0.0
+
+    def exact_counts(found: np.ndarray) -> np.ndarray:
+        """Exact counts of frequent tokens, and -1 for others."""
+        if not len(words):
+            return np.full(len(found), -1.0)
+        at = np.minimum(np.searchsorted(words, found), len(words) - 1)
+        return np.where(words[at] == found, counts[at], -1.0)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in slices(batches, most=SLICE if len(model.parts) == 1 else PARTED_SLICE):
+        for part in slices(batches, most=SLICE):
             found, sizes = tokens_of(part["text"].tolist())
-            at = np.minimum(np.searchsorted(words, found), max(len(words) - 1, 0))
-            known = words[at] == found if len(words) else np.zeros(len(found), dtype=bool)
-            own = np.zeros(len(found))
-            own[known] = counts[at[known]]
-            starts = np.cumsum(sizes) - sizes
-            exact = np.add.reduceat(np.where(known, np.log10(own + 0.5), 0.0), starts)
-            grams = model.counts(np.concatenate([pairs_of(found), singles_of(found[~known])]))
-            own[~known] = grams[len(found):]
-            before = np.append(counts[np.searchsorted(words, END)] if len(words) else 0.0, own[:-1])
-            pair = np.minimum(grams[:len(found)], np.minimum(own, before))
-            chance = (pair + PRIOR * (own + 0.5) / total) / (before + PRIOR)
-            rare = np.split(np.where(known, np.uint64(0), found).view(np.int64), starts[1:])
+            pairs = model.levels(pairs_of(found))
+            blocks = range(0, len(found), BLOCK)
+            rare = np.concatenate([at + np.flatnonzero(exact_counts(found[at:at + BLOCK]) < 0) for at in blocks])
+            singles = model.levels(singles_of(found[rare]))
+            sums, before, upto = np.zeros((3, len(sizes))), ends, np.cumsum(sizes)
+            for at in blocks:
+                own = exact_counts(found[at:at + BLOCK])
+                known = own >= 0
+                text = np.searchsorted(upto, np.arange(at, at + len(own)), side="right")
+                exact = np.where(known, np.log10(np.maximum(own, 0) + 0.5), 0.0)
+                own[~known] = typical[singles[slice(*np.searchsorted(rare, [at, at + len(own)]))]]
+                previous = np.append(before, own[:-1])
+                pair = np.minimum(typical[pairs[at:at + BLOCK]], np.minimum(own, previous))
+                chance = (pair + PRIOR * (own + 0.5) / total) / (previous + PRIOR)
+                for i, value in enumerate((known, exact, np.log10(chance))):
+                    sums[i] += np.bincount(text, value, minlength=len(sizes))
+                before = own[-1]
             yield pd.DataFrame({
-                "row": part["row"], "n_tokens": sizes, "known": np.add.reduceat(known.astype(np.int64), starts),
-                "exact": exact, "score": np.add.reduceat(np.log10(chance), starts),
-                "rare": [r[r != 0] for r in rare]})
+                "row": part["row"], "n_tokens": sizes, "known": sums[0].astype(np.int64), "exact": sums[1],
+                "score": sums[2], "rare": np.split(found[rare].view(np.int64), np.searchsorted(rare, upto[:-1]))})
 
     return scored
 

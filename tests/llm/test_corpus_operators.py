@@ -154,6 +154,7 @@ def test_scores_do_not_depend_on_how_much_of_the_filter_fits_in_memory(docs, mon
     monkeypatch.setattr(lm_scoring, "SEGMENT_TOKENS", 1 << 12)
     whole = scores()
     monkeypatch.setattr(lm_scoring, "MOST_BITS", 1 << 12)
+    monkeypatch.setattr(lm_scoring, "BLOCK", 100)
     assert scores() == pytest.approx(whole)
 
 
