@@ -45,13 +45,12 @@ def telemetry_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 
 def recovered_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """Dead letters of the feed parsed again under the revised layout; the
-    recovered points are returned and the rest kept as the new store."""
+    recovered points are returned and the rest stays in the store."""
     use_utc(spark)
     root = scratch(spark, "telemetry_reprocess")
     st.write_dead_letter_batches(stream_table(spark, folder, "telemetry_lines"),
                                  f"{root}/points", f"{root}/dead", f"{root}/checkpoint")
-    recovered, _ = st.reprocess_dead_letters(spark, f"{root}/dead", f"{root}/points",
-                                             f"{root}/dead_remaining")
+    recovered, _ = st.reprocess_dead_letters(spark, f"{root}/dead", f"{root}/points")
     return recovered
 
 

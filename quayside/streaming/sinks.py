@@ -112,6 +112,17 @@ def write_parquet_attempt(df: DataFrame, root: str, batch_id: int) -> str:
     return target
 
 
+def write_once(spark: SparkSession, root: str, number: int, write: Callable[[str], None]) -> str:
+    """Folder of the committed output ``number`` under ``root``; if there is none yet,
+    ``write`` is called with a new folder. A job that stopped between several outputs
+    may so be run again: those already written stay as they are."""
+    done = committed_attempts(spark, root).get(number)
+    if done is None:
+        done = attempt_path(root, number)
+        write(done)
+    return done
+
+
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None],
                 checkpoint: str) -> None:
     """Feed everything available to ``handle`` batch by batch, then return."""

@@ -13,22 +13,28 @@ queryable as soon as they land.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.telemetry import POINT_COLUMNS, POINT_SCHEMA, with_parsed_lines
 from quayside.functions.timeparts import utc_day
-from quayside.streaming.sinks import (COMMIT_MARKER, attempt_path, committed_attempts,
-                                     read_committed, run_batches, write_batch,
+from quayside.streaming.sinks import (COMMIT_MARKER, committed_attempts, read_committed,
+                                     run_batches, write_batch, write_once,
                                      write_parquet_attempt)
 
 PARTITIONS = ["date", "hour"]
 POINTS_EMPTY = ("vehicle_id string, ts timestamp, latitude double, longitude double, "
                 "speed double, received_ts timestamp, batch_id long, date date, hour int")
 ATTEMPT_SCHEMA = POINTS_EMPTY.replace("batch_id long, ", "")
-DEAD_EMPTY = "line string, received_ts timestamp, reason string, batch_id long"
+LETTER_SCHEMA = "line string, received_ts timestamp, reason string"
+DEAD_EMPTY = f"{LETTER_SCHEMA}, batch_id long"
+#: Ending of the folder beside a dead-letter store that holds its rewrites.
+REWRITTEN = "_rewritten"
+PLAN_SCHEMA = "upto long, batch long"
 
 
 def with_hour_partitions(points: DataFrame) -> DataFrame:
@@ -71,9 +77,24 @@ def read_points(spark: SparkSession, path: str) -> DataFrame:
     return read_committed(spark, path, POINTS_EMPTY).select(*POINT_COLUMNS)
 
 
-def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
-    """Dead letters written by the streaming split."""
-    return read_committed(spark, path, DEAD_EMPTY).select("line", "received_ts", "reason")
+def store_version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How often a dead-letter store was rewritten, and the last batch of the stream
+    that the rewritten store took over (-1 for none)."""
+    version = max(committed_attempts(spark, f"{path}{REWRITTEN}/remaining"), default=0)
+    return version, _rewrite_plan(spark, path, version)["upto"] if version else -1
+
+
+def read_dead_letters(spark: SparkSession, path: str, last_batch: int | None = None) -> DataFrame:
+    """Dead letters in the store now: those that the last rewrite left, and those that
+    the stream added since, up to its batch ``last_batch`` if given."""
+    version, upto = store_version(spark, path)
+    before = None if last_batch is None else last_batch + 1
+    added = read_committed(spark, path, DEAD_EMPTY, before_batch=before).where(F.col("batch_id") > upto)
+    columns = ["line", "received_ts", "reason"]
+    if not version:
+        return added.select(*columns)
+    left = committed_attempts(spark, f"{path}{REWRITTEN}/remaining")[version]
+    return spark.read.schema(LETTER_SCHEMA).parquet(left).unionByName(added.select(*columns))
 
 
 def write_batch_split(batch: DataFrame, batch_id: int, good_path: str, dead_path: str,
@@ -136,29 +157,73 @@ def write_dead_letter_batches(lines: DataFrame, good_path: str, dead_path: str,
     run_batches(lines, lambda b, i: write_batch_split(b, i, good_path, dead_path), checkpoint)
 
 
-def reprocess_dead_letters(spark: SparkSession, dead_path: str, good_path: str,
-                           remaining_path: str) -> tuple[DataFrame, DataFrame]:
-    """Parse stored dead letters again under the revised layout.
+def _rewrite_plan(spark: SparkSession, path: str, version: int) -> Row:
+    """What rewrite ``version`` takes from the stream, and its batch in the points table."""
+    plans = committed_attempts(spark, f"{path}{REWRITTEN}/plans")
+    return spark.read.schema(PLAN_SCHEMA).parquet(plans[version]).first()
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """A rewrite of the store at ``path`` whose lines are parsed and stored at ``parsed``."""
+
+    path: str
+    version: int
+    batch: int
+    parsed: str
+
+    def lines(self, spark: SparkSession, good: bool) -> DataFrame:
+        parsed = spark.read.schema(f"line string, good boolean, reason string, {POINTS_EMPTY.split(', batch_id')[0]}")
+        return parsed.parquet(self.parsed).where(F.col("good") == good)
+
+
+def begin_rewrite(spark: SparkSession, dead_path: str) -> Rewrite:
+    """Parse all lines of the store under the revised layout, as a new rewrite.
+
+    A rewrite that was begun but not finished is taken up again with the lines it had,
+    so nothing that the stream adds meanwhile slips in between its outputs.
+    """
+    version, upto = store_version(spark, dead_path)
+    root, version = f"{dead_path}{REWRITTEN}", version + 1
+    newest = max(committed_attempts(spark, dead_path), default=upto)
+    # Batches of the stream count up from 0; those of rewrites lie below.
+    plan = spark.createDataFrame([(newest, -(uuid.uuid4().int >> 66) - 1)], PLAN_SCHEMA)
+    write_once(spark, f"{root}/plans", version, lambda path: _write(plan, path))
+    plan = _rewrite_plan(spark, dead_path, version)
+
+    def parse(path: str) -> None:
+        letters = read_dead_letters(spark, dead_path, plan["upto"]).select("line", "received_ts")
+        _write(with_parsed_lines(letters, revised=True).select("line", "received_ts", "_t.*"), path)
+
+    return Rewrite(dead_path, version, plan["batch"], write_once(spark, f"{root}/parsed", version, parse))
+
+
+def append_recovered(spark: SparkSession, rewrite: Rewrite, good_path: str) -> DataFrame:
+    """Add the points that a rewrite recovered to the Parquet table, once."""
+    recovered = rewrite.lines(spark, True).select(*POINT_COLUMNS)
+    write_once(spark, good_path, rewrite.batch, lambda path: _write(
+        with_hour_partitions(recovered).repartitionByRange("ts"), path, PARTITIONS))
+    return recovered
+
+
+def replace_store(spark: SparkSession, rewrite: Rewrite) -> DataFrame:
+    """Let the store hold only the lines that still fail. This ends the rewrite."""
+    remaining = rewrite.lines(spark, False).select("line", "received_ts", "reason")
+    write_once(spark, f"{rewrite.path}{REWRITTEN}/remaining", rewrite.version, lambda path: _write(remaining, path))
+    return remaining
+
+
+def _write(df: DataFrame, path: str, partitions: Sequence[str] = ()) -> None:
+    df.write.mode("errorifexists").options(**COMMIT_MARKER).partitionBy(*partitions).parquet(path)
+
+
+def reprocess_dead_letters(spark: SparkSession, dead_path: str, good_path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse the stored dead letters again under the revised layout.
 
-    Recovered points are appended to the good Parquet table; the lines still
-    failing become the new dead-letter store at ``remaining_path``, to be read and
-    reprocessed like any other. The old store is left untouched. Both outputs have
-    a batch id that follows from the contents of the old store, so running again,
-    also after a failure between the two writes, adds nothing twice. Returns
-    (recovered, remaining).
+    Recovered points are appended to the good Parquet table, and the store then holds
+    only the lines still failing. The stream may go on adding dead letters to it. If a
+    run stops anywhere, the next one finishes its work first, and every line is recovered
+    once. One run at a time may rewrite a store. Returns (recovered, remaining).
     """
-    version = " ".join(sorted(committed_attempts(spark, dead_path).values()))
-    # Batches of a stream count up from 0; reprocessed ones lie below.
-    batch = -int(hashlib.sha256(version.encode()).hexdigest()[:12], 16) - 1
-    letters = read_dead_letters(spark, dead_path).select("line", "received_ts")
-    parsed = with_parsed_lines(letters, revised=True)
-    staged = attempt_path(f"{remaining_path}_staged", batch)
-    parsed.select("line", "received_ts", "_t.*").write.mode("errorifexists").parquet(staged)
-    checked = spark.read.parquet(staged)
-    recovered = checked.where("good").select(*POINT_COLUMNS)
-    (with_hour_partitions(recovered).write.mode("errorifexists").options(**COMMIT_MARKER)
-     .partitionBy(*PARTITIONS)
-     .parquet(attempt_path(good_path, batch)))
-    write_parquet_attempt(checked.where("NOT good").select("line", "received_ts", "reason"),
-                          remaining_path, batch)
-    return recovered, read_dead_letters(spark, remaining_path)
+    rewrite = begin_rewrite(spark, dead_path)
+    return append_recovered(spark, rewrite, good_path), replace_store(spark, rewrite)

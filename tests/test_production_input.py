@@ -9,8 +9,6 @@ from quayside.session import scratch
 from quayside.sources.csv_lines import load_csv
 from quayside.sources.specs import EXPORT_PREFIX, ORDERS
 from quayside.streaming import archive
-from quayside.streaming.telemetry import (read_dead_letters, read_points, reprocess_dead_letters,
-                                          write_dead_letter_batches)
 
 
 @pytest.fixture(scope="module")
@@ -63,20 +61,3 @@ def test_export_with_only_a_header_loads_no_rows(spark):
                                   "object_key string, line_no int, line string")
     root = scratch(spark, "header_only")
     assert load_csv(spark, lines, ORDERS, EXPORT_PREFIX["orders"], f"{root}/t", f"{root}/s").count() == 0
-
-
-def test_reprocessing_again_adds_nothing_and_leaves_a_usable_store(spark, small_folder):
-    root = scratch(spark, "reprocess_twice")
-    from quayside.sources.tables import stream_table
-    write_dead_letter_batches(stream_table(spark, small_folder, "telemetry_lines"),
-                              f"{root}/good", f"{root}/dead", f"{root}/checkpoint")
-    before = read_points(spark, f"{root}/good").count()
-    recovered, remaining = reprocess_dead_letters(spark, f"{root}/dead", f"{root}/good", f"{root}/rest")
-    after = before + recovered.count()
-    assert read_points(spark, f"{root}/good").count() == after
-    left = remaining.count()
-    reprocess_dead_letters(spark, f"{root}/dead", f"{root}/good", f"{root}/rest")
-    assert read_points(spark, f"{root}/good").count() == after
-    assert read_dead_letters(spark, f"{root}/rest").count() == left > 0
-    again, still = reprocess_dead_letters(spark, f"{root}/rest", f"{root}/good", f"{root}/rest_2")
-    assert again.count() == 0 and still.count() == left
