@@ -50,23 +50,40 @@ def write_batches(assigned: DataFrame, path: str, partition_cols=("batch",)) ->
      .write.partitionBy(*partition_cols).option("compression", "gzip").text(path))
 
 
-def sent_event_ids(records: DataFrame) -> DataFrame:
-    """Per event id, how many records carry it: payloads that are one JSON object
-    with a string ``event_id``, whatever their other fields."""
-    text = payload_text(F.col("data"))
-    staged = (records.select(text.alias("_text"))
+def with_event_id(records: DataFrame) -> DataFrame:
+    """Add ``event_id`` of payloads that are one JSON object with a string ``event_id``,
+    whatever their other fields; NULL for others."""
+    staged = (records.withColumn("_text", payload_text(F.col("data")))
               .withColumn("_digest", F.md5("_text"))
               .withColumn("_v", F.try_parse_json("_text")))
     kind = F.schema_of_variant(F.try_variant_get("_v", "$.event_id", "variant"))
     ok = (exactly_one_value(F.col("_text"), F.col("_digest"))
           & F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
           & F.coalesce(kind == "STRING", F.lit(False)))
-    ids = staged.select(F.when(ok, F.try_variant_get("_v", "$.event_id", "string"))
-                        .alias("event_id"))
+    return staged.withColumn("event_id", F.when(ok, F.try_variant_get("_v", "$.event_id", "string"))) \
+        .drop("_text", "_digest", "_v")
+
+
+def sent_event_ids(records: DataFrame) -> DataFrame:
+    """Per event id, how many records carry it."""
+    ids = with_event_id(records.select("data")).select("event_id")
     return ids.where(F.col("event_id").isNotNull()).groupBy("event_id") \
         .agg(F.count(F.lit(1)).alias("sent"))
 
 
+def missing_events(identified: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The first record of each event that was sent but never delivered.
+
+    Most events were delivered, so they are dropped before first copies are picked.
+    Records and deliveries without an event id match nothing.
+    """
+    missing = identified.where(F.col("event_id").isNotNull()).join(
+        deliveries.select("event_id"), "event_id", "left_anti")
+    first = F.min(F.struct("arrival_ts", "shard_id", "seq", "partition_key", "data"))
+    return missing.groupBy("event_id").agg(first.alias("r")).select(
+        "event_id", "r.partition_key", "r.shard_id", "r.seq", "r.arrival_ts", "r.data")
+
+
 def delivery_audit(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Check at-least-once delivery: distinct ids sent and delivered, sent ids
     never delivered, sent ids delivered more often than sent, delivered ids never

@@ -234,3 +234,49 @@ def per_key_order_audit(decoded: DataFrame, bucket_width: int = 65536) -> DataFr
         F.size(F.array_distinct(F.flatten(F.collect_set("_shards")))).cast("long").alias("shards"),
         F.sum("_n").alias("records"),
         (F.sum("_in") + F.count_if(F.col("_first") < F.col("_before"))).alias("inversions")))
+
+
+def throttling_incidents(records: DataFrame, limit: int = 5, bucket_s: int = 3600) -> DataFrame:
+    """Runs of consecutive seconds in which a shard gets more than ``limit`` requests.
+
+    Per incident: its first second ``started``, length in ``seconds``, ``requests``,
+    those over the allowance (``excess``), the busiest second's (``peak``), and the
+    partition key with most of them, the least in byte order on a tie.
+
+    Runs are found within buckets of ``bucket_s`` seconds. Only those that touch a
+    bucket's border may go on in the next one, at most two per bucket, and are put
+    together per shard; so no task goes through all seconds of a busy shard.
+    """
+    second = F.col("second")
+    per_key = records.groupBy("shard_id", utc_second(F.col("arrival_ts")).alias("second"), "partition_key").agg(
+        F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("shard_id", "second"))
+    over = per_key.withColumn("total", total).where(F.col("total") > limit).withColumn(
+        "bucket", F.floor(second / bucket_s))
+    place = F.dense_rank().over(Window.partitionBy("shard_id", "bucket").orderBy("second"))
+    pieces = over.withColumn("run", second - place).groupBy("shard_id", "bucket", "run", "partition_key").agg(
+        F.sum("n").alias("n"), F.min("second").alias("first"), F.max("second").alias("last"), F.max("total").alias("peak"))
+    own = Window.partitionBy("shard_id", "bucket", "run")
+    pieces = pieces.withColumn("first", F.min("first").over(own)).withColumn("last", F.max("last").over(own))
+
+    low = F.col("bucket") * bucket_s
+    at_border = (F.col("first") == low) | (F.col("last") == low + bucket_s - 1)
+    inner = pieces.where(~at_border).withColumn("started", F.col("first"))
+    border = pieces.where(at_border)
+    along = Window.partitionBy("shard_id").orderBy("first")
+    joined = F.col("first") == F.lag("last").over(along) + 1
+    starts = border.select("shard_id", "first", "last").distinct().withColumn(
+        "opens", F.when(F.coalesce(joined, F.lit(False)), None).otherwise(F.col("first")))
+    starts = starts.select("shard_id", "first", F.last("opens", ignorenulls=True).over(along).alias("started"))
+    whole = inner.unionByName(border.join(starts, ["shard_id", "first"]))
+
+    per_key = whole.groupBy("shard_id", "started", "partition_key").agg(
+        F.sum("n").alias("n"), F.max("last").alias("last"), F.max("peak").alias("peak"))
+    busiest = F.min(F.struct((-F.col("n")).alias("less"), F.col("partition_key").alias("key")))
+    found = per_key.groupBy("shard_id", "started").agg(
+        F.sum("n").alias("requests"), (F.max("last") - F.col("started") + 1).alias("seconds"),
+        F.max("peak").alias("peak"), busiest.alias("busiest"))
+    return found.select(
+        "shard_id", F.timestamp_seconds("started").alias("started"), "seconds", "requests",
+        (F.col("requests") - limit * F.col("seconds")).alias("excess"), "peak",
+        F.col("busiest.key").alias("busiest_key"), (-F.col("busiest.less") / F.col("requests")).alias("busiest_share"))

@@ -9,12 +9,14 @@ feed never gathers into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.telemetry import with_parsed_lines
 from quayside.functions.timeparts import utc_day, utc_hour_start
 
+EARTH_RADIUS_KM = 6371.0
+
 
 def dedup_points(points: DataFrame) -> DataFrame:
     """One row per (vehicle_id, ts): the copy received first, ties broken by the
@@ -75,3 +77,38 @@ def dead_letter_reasons(lines: DataFrame) -> DataFrame:
             .groupBy(utc_day(F.col("received_ts")).alias("day"),
                      F.col("_t.reason").alias("reason"))
             .agg(F.count(F.lit(1)).alias("lines")))
+
+
+def _distance_km(one: Column, other: Column) -> Column:
+    """Great-circle distance between two points with ``latitude`` and ``longitude``."""
+    lat_1, lat_2 = F.radians(one["latitude"]), F.radians(other["latitude"])
+    across = F.radians(other["longitude"]) - F.radians(one["longitude"])
+    half = (F.pow(F.sin((lat_2 - lat_1) / 2), F.lit(2))
+            + F.cos(lat_1) * F.cos(lat_2) * F.pow(F.sin(across / 2), F.lit(2)))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(half > 1, 1.0).otherwise(half)))
+
+
+def daily_distance(deduped: DataFrame) -> DataFrame:
+    """Per vehicle and UTC day: points, distance driven and the longest gap in seconds.
+
+    A leg leads to a point from the vehicle's point before it, however old, and belongs
+    to the later point's day. Legs within a day are measured day by day; the one over
+    midnight joins a day's first point to the last point of the vehicle's day before.
+    """
+    point = F.struct("ts", "latitude", "longitude")
+    days = deduped.select("vehicle_id", utc_day(F.col("ts")).alias("day"), point.alias("point"))
+    before = F.lag("point").over(Window.partitionBy("vehicle_id", "day").orderBy("point.ts"))
+
+    def gap(one: Column, other: Column) -> Column:
+        return F.unix_seconds(other["ts"]) - F.unix_seconds(one["ts"])
+
+    inner = days.withColumn("before", before).groupBy("vehicle_id", "day").agg(
+        F.count(F.lit(1)).alias("points"), F.sum(_distance_km(F.col("before"), F.col("point"))).alias("km"),
+        F.max(gap(F.col("before"), F.col("point"))).alias("gap"), F.min("point").alias("first"), F.max("point").alias("last"))
+    carried = F.lag("last").over(Window.partitionBy("vehicle_id").orderBy("day"))
+    both = inner.withColumn("carried", carried)
+    over_night = _distance_km(F.col("carried"), F.col("first"))
+    return both.select(
+        "vehicle_id", "day", "points",
+        (F.coalesce("km", F.lit(0.0)) + F.coalesce(over_night, F.lit(0.0))).alias("distance_km"),
+        F.greatest("gap", gap(F.col("carried"), F.col("first"))).alias("longest_gap_s"))

@@ -11,7 +11,7 @@ from quayside.operators.greedy_buffers import greedy_buffers
 from quayside.session import scratch, use_utc
 from quayside.sources.scans import scan_archive
 from quayside.sources.tables import read_table, stream_table
-from quayside.streaming import archive
+from quayside.streaming import archive, repair
 from quayside.streaming.sinks import COMMIT_MARKER, attempt_path, write_parquet_attempt
 
 MAX_BATCH_BYTES = 65536
@@ -40,6 +40,24 @@ def archive_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
                                    read_table(spark, folder, "deliveries"))
 
 
+def repaired_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver the playback events again that the archive log lacks, and return them."""
+    use_utc(spark)
+    return repair.repair_archive(spark, read_table(spark, folder, "stream_records"),
+                                 read_table(spark, folder, "deliveries"), scratch(spark, "archive_repair"))
+
+
+REPAIRED_GAPS_SQL = """
+WITH t AS (SELECT *, decode(data) AS t FROM stream_records),
+s AS (SELECT *, json_extract_string(t, '$.event_id') AS event_id FROM t
+      WHERE coalesce(CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT'
+                          THEN json_type(t, '$.event_id') = 'VARCHAR' END, false))
+SELECT event_id, partition_key, shard_id, seq, arrival_ts, data FROM s
+WHERE event_id NOT IN (SELECT event_id FROM deliveries WHERE event_id IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, shard_id, seq) = 1
+"""
+
+
 def archived_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the stream and read the archive back."""
     use_utc(spark)

@@ -47,6 +47,28 @@ def processing_log(spark: SparkSession, folder: str) -> DataFrame:
     return m.record_latency(_records(spark, folder))
 
 
+def throttling_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents in which a shard of the premieres' stream exceeds its read allowance."""
+    use_utc(spark)
+    return m.throttling_incidents(read_table(spark, folder, "live_records"), READ_LIMIT_PER_SHARD_SECOND)
+
+
+THROTTLING_INCIDENTS_SQL = f"""
+WITH k AS (SELECT shard_id, CAST(floor(epoch_us(arrival_ts) / 1000000) AS BIGINT) AS s, partition_key AS k,
+                  count(*) AS n FROM live_records GROUP BY 1, 2, 3),
+s AS (SELECT shard_id, s, CAST(sum(n) AS BIGINT) AS n FROM k GROUP BY 1, 2
+      HAVING sum(n) > {READ_LIMIT_PER_SHARD_SECOND}),
+r AS (SELECT *, s - row_number() OVER (PARTITION BY shard_id ORDER BY s) AS run FROM s),
+b AS (SELECT shard_id, run, k, sum(k.n) AS n FROM r JOIN k USING (shard_id, s) GROUP BY 1, 2, 3),
+t AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY shard_id, run ORDER BY n DESC, k) = 1)
+SELECT shard_id, make_timestamptz(min(s) * 1000000) AS started, count(*) AS seconds,
+       CAST(sum(r.n) AS BIGINT) AS requests,
+       CAST(sum(r.n) - {READ_LIMIT_PER_SHARD_SECOND} * count(*) AS BIGINT) AS excess, max(r.n) AS peak,
+       any_value(t.k) AS busiest_key, any_value(t.n) / sum(r.n) AS busiest_share
+FROM r JOIN t USING (shard_id, run) GROUP BY shard_id, run
+"""
+
+
 def key_routes(spark: SparkSession, folder: str) -> DataFrame:
     return m.route_by_key(_records(spark, folder), SHARDS)
 

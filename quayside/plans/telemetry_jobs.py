@@ -85,6 +85,11 @@ def telemetry_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return t.hourly_speed(_deduped(spark, folder))
 
 
+def fleet_daily_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance driven per vehicle and day."""
+    return t.daily_distance(_deduped(spark, folder))
+
+
 def telemetry_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return t.speed_quantiles(_deduped(spark, folder))
 
@@ -153,6 +158,19 @@ SELECT vehicle_id, time_bucket(INTERVAL 1 HOUR, ts) AS hour_start, count(*) AS p
 FROM ({TELEMETRY_DEDUP_SQL}) GROUP BY 1, 2
 """
 
+FLEET_DISTANCE_SQL = f"""
+WITH legs AS (
+  SELECT vehicle_id, ts, latitude, longitude, lag(ts) OVER w AS ts0,
+         lag(latitude) OVER w AS latitude0, lag(longitude) OVER w AS longitude0
+  FROM ({TELEMETRY_DEDUP_SQL}) WINDOW w AS (PARTITION BY vehicle_id ORDER BY ts))
+SELECT vehicle_id, CAST(ts AS DATE) AS day, count(*) AS points,
+       coalesce(sum(CASE WHEN ts0 IS NOT NULL THEN 2 * 6371 * asin(least(1, sqrt(
+         pow(sin(radians(latitude - latitude0) / 2), 2) + cos(radians(latitude)) * cos(radians(latitude0))
+         * pow(sin(radians(longitude - longitude0) / 2), 2)))) END), 0) AS distance_km,
+       max(CAST(epoch(ts) - epoch(ts0) AS BIGINT)) AS longest_gap_s
+FROM legs GROUP BY 1, 2
+"""
+
 TELEMETRY_QUALITY_SQL = f"""
 SELECT CAST(received_ts AS DATE) AS day, count(*) AS lines,
        count(*) FILTER (WHERE good) AS good, count(*) FILTER (WHERE NOT good) AS dead_letters,
