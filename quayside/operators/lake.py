@@ -158,6 +158,28 @@ def restore_as_of(versions: DataFrame, before: str | None = None) -> DataFrame:
                     "_v.storage_class", "_v.etag"))
 
 
+def recovery_plan(versions: DataFrame, incident: str) -> DataFrame:
+    """What to do with each object after an incident: ``keep`` it if its version is still
+    the one from before, ``restore`` the version from before, or ``isolate`` an object that
+    appeared since. Both states of a key come from one aggregation.
+
+    Columns: ``object_key``, ``action``, the ``version_id``, ``size_bytes`` and ``etag`` to
+    hold afterwards, and the ``replaced_version_id`` that a restored version takes the
+    place of. Keys that were deleted at both times are left out.
+    """
+    version = F.struct("last_modified", "is_latest", "version_id", "is_delete_marker", "size_bytes", "etag")
+    earlier = F.when(F.col("last_modified") < F.lit(incident).cast("timestamp"), version)
+    states = versions.groupBy("object_key").agg(F.max(version).alias("now"), F.max(earlier).alias("before"))
+    states = states.select("object_key", *[F.when(~F.col(f"{s}.is_delete_marker"), F.col(s)).alias(s) for s in ("now", "before")])
+    now, before = F.col("now"), F.col("before")
+    action = (F.when(before.isNull(), "isolate").when(now["version_id"].eqNullSafe(before["version_id"]), "keep")
+              .otherwise("restore"))
+    planned = states.where(now.isNotNull() | before.isNotNull()).select(
+        "object_key", action.alias("action"), F.coalesce("before", "now").alias("v"), "now")
+    return planned.select("object_key", "action", "v.version_id", "v.size_bytes", "v.etag",
+                          F.when(F.col("action") == "restore", F.col("now.version_id")).alias("replaced_version_id"))
+
+
 def noncurrent_versions(versions: DataFrame) -> DataFrame:
     """Per zone: keys, current objects, noncurrent versions and their bytes, and
     delete markers."""

@@ -229,3 +229,22 @@ def loaded_vs_external(loaded: DataFrame, external: DataFrame,
         .otherwise(F.col("_external_type")).alias(type_col),
         "loaded_count", "loaded_avg_duration", "external_count", "external_avg_duration",
         matches.alias("matches"))
+
+
+def customer_profiles(customers: DataFrame, orders: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per customer with their orders and web activity.
+
+    Rows that repeat as a whole count once. Orders and events are each reduced to one row
+    per customer before they are joined, so neither multiplies the other. Of differing
+    customer rows with one id each column takes its least value.
+    """
+    people = customers.where("customer_id IS NOT NULL").groupBy("customer_id").agg(
+        *[F.min(c).alias(c) for c in ("customer_name", "country", "signup_date")])
+    bought = orders.distinct().groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("decimal(20,2)").alias("total_spent"),
+        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+    seen = events.distinct().groupBy(F.col("user_id").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("web_events"), F.count_distinct("session_id").alias("web_sessions"),
+        F.max("event_timestamp").alias("last_seen"))
+    return people.join(bought, "customer_id", "left").join(seen, "customer_id", "left").fillna(
+        0, ["orders", "web_events", "web_sessions"])

@@ -280,3 +280,31 @@ def throttling_incidents(records: DataFrame, limit: int = 5, bucket_s: int = 360
         "shard_id", F.timestamp_seconds("started").alias("started"), "seconds", "requests",
         (F.col("requests") - limit * F.col("seconds")).alias("excess"), "peak",
         F.col("busiest.key").alias("busiest_key"), (-F.col("busiest.less") / F.col("requests")).alias("busiest_share"))
+
+
+QUALITIES = ("480p", "720p", "1080p", "4K")
+
+
+def viewer_experience(decoded: DataFrame) -> DataFrame:
+    """Per UTC day and content item: viewers, plays, completions, errors, stalls with their
+    time in ms, drops in quality, and stalls per play.
+
+    Valid events with an id and a time count, each id by its first copy only.
+    """
+    fields = ["event_ts", "content_id", "user_id", "event_type", "buffer_duration_ms", "quality", "previous_quality"]
+    events = decoded.where(F.col("valid") & F.col("event_id").isNotNull() & F.col("event_ts").isNotNull())
+    first = events.groupBy("event_id").agg(F.min(F.struct("arrival_ts", "shard_id", "seq", *fields)).alias("e")).select("e.*")
+
+    def rank(quality: str) -> Column:
+        return F.when(F.col(quality).isin(*QUALITIES), F.array_position(F.lit(list(QUALITIES)), F.col(quality)))
+
+    def of_type(event_type: str) -> Column:
+        return F.col("event_type") == event_type
+
+    stalled = F.when(of_type("buffer"), F.col("buffer_duration_ms"))
+    return first.groupBy(utc_day(F.col("event_ts")).alias("day"), "content_id").agg(
+        F.count_distinct("user_id").alias("viewers"), F.count_if(of_type("play")).alias("plays"),
+        F.count_if(of_type("complete")).alias("completions"), F.count_if(of_type("error")).alias("errors"),
+        F.count_if(of_type("buffer")).alias("stalls"), F.coalesce(F.sum(stalled), F.lit(0)).cast("long").alias("stall_ms"),
+        F.count_if(of_type("quality_change") & (rank("quality") < rank("previous_quality"))).alias("quality_drops"),
+    ).withColumn("stalls_per_play", F.try_divide("stalls", "plays"))

@@ -134,6 +134,35 @@ def restored_objects(spark: SparkSession, folder: str) -> DataFrame:
     return lake.restore_as_of(_objects(spark, folder), RESTORE_BEFORE)
 
 
+def recover_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Recovery after an incident. Writes the plan, the recovered inventory and the
+    isolated objects side by side, leaves the version history alone, and returns the plan."""
+    root = scratch(spark, "lake_recovery")
+    lake.recovery_plan(_objects(spark, folder), RESTORE_BEFORE).write.parquet(f"{root}/plan")
+    plan = spark.read.parquet(f"{root}/plan")
+    held = plan.select("object_key", "version_id", "size_bytes", "etag", "action")
+    held.where("action != 'isolate'").drop("action").write.parquet(f"{root}/inventory")
+    held.where("action = 'isolate'").drop("action").write.parquet(f"{root}/isolated")
+    return plan
+
+
+RECOVERY_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY object_key ORDER BY last_modified DESC, is_latest DESC,
+                                                                        version_id DESC) AS rn FROM lake_objects),
+n AS (SELECT * FROM r WHERE rn = 1 AND NOT is_delete_marker),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY object_key ORDER BY rn) AS k FROM r
+                     WHERE last_modified < TIMESTAMPTZ '2024-06-01 00:00:00+00') WHERE k = 1 AND NOT is_delete_marker)
+SELECT coalesce(b.object_key, n.object_key) AS object_key,
+       CASE WHEN b.object_key IS NULL THEN 'isolate' WHEN n.version_id = b.version_id THEN 'keep' ELSE 'restore' END AS action,
+       CASE WHEN b.object_key IS NULL THEN n.version_id ELSE b.version_id END AS version_id,
+       CASE WHEN b.object_key IS NULL THEN n.size_bytes ELSE b.size_bytes END AS size_bytes,
+       CASE WHEN b.object_key IS NULL THEN n.etag ELSE b.etag END AS etag,
+       CASE WHEN b.object_key IS NOT NULL AND n.version_id IS DISTINCT FROM b.version_id THEN n.version_id END
+         AS replaced_version_id
+FROM b FULL JOIN n ON b.object_key = n.object_key
+"""
+
+
 def version_report(spark: SparkSession, folder: str) -> DataFrame:
     return lake.noncurrent_versions(_objects(spark, folder))
 

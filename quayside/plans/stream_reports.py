@@ -138,6 +138,28 @@ def running_total_stream(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.running_total(spark, _stream(spark, folder), scratch(spark, "running_total"))
 
 
+def totals_every_ten_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    """The consumer's running total as reported every 10 seconds."""
+    return monitor.timed_totals(spark, _stream(spark, folder), scratch(spark, "timed_totals"))
+
+
+RUNNING_TOTAL_REPORTS_SQL = """
+WITH c AS (SELECT CAST(ceil(epoch_us(processed_ts) / 10000000) AS BIGINT) * 10 AS r, count(*) AS n
+           FROM stream_records WHERE processed_ts IS NOT NULL GROUP BY 1),
+g AS (SELECT unnest(range(min(r), max(r) + 1, 10)) AS r FROM c)
+SELECT make_timestamptz(r * 1000000) AS reported_at,
+       CAST(sum(coalesce(n, 0)) OVER (ORDER BY r) AS BIGINT) AS total_records, coalesce(n, 0) AS new_records
+FROM g LEFT JOIN c USING (r)
+"""
+
+
+def viewer_experience(spark: SparkSession, folder: str) -> DataFrame:
+    """Playback quality per day and video over the regular and the premieres' stream."""
+    columns = ["partition_key", "shard_id", "seq", "arrival_ts", "data"]
+    live = read_table(spark, folder, "live_records").select(*columns)
+    return m.viewer_experience(decode_records(_records(spark, folder).select(*columns).unionByName(live)))
+
+
 def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.stream_dashboard(spark, _stream(spark, folder),
                                     scratch(spark, "stream_dashboard"),
@@ -333,3 +355,25 @@ def event_time_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per-minute event-time counts by type under a 10-minute watermark; every
     record is archived, late ones included."""
     return run_event_time_metrics(spark, _stream(spark, folder), scratch(spark, "event_time"))
+
+_BOTH_STREAMS = """(SELECT partition_key, shard_id, seq, arrival_ts, NULL AS processed_ts, data FROM stream_records
+  UNION ALL SELECT partition_key, shard_id, seq, arrival_ts, NULL, data FROM live_records)"""
+
+VIEWER_EXPERIENCE_SQL = f"""
+WITH u AS (SELECT *, try(decode(data)) AS t FROM {_BOTH_STREAMS}),
+d AS ({PLAYBACK_DECODED.replace("(SELECT *, decode(data) AS t FROM stream_records)", "u")}),
+e AS (SELECT *, list_position(['480p', '720p', '1080p', '4K'], quality) AS q,
+             list_position(['480p', '720p', '1080p', '4K'], previous_quality) AS p
+      FROM d WHERE valid AND event_id IS NOT NULL AND event_ts IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, shard_id, seq) = 1)
+SELECT CAST(event_ts AS DATE) AS day, content_id, count(DISTINCT user_id) AS viewers,
+       count(*) FILTER (WHERE raw_event_type = 'play') AS plays,
+       count(*) FILTER (WHERE raw_event_type = 'complete') AS completions,
+       count(*) FILTER (WHERE raw_event_type = 'error') AS errors,
+       count(*) FILTER (WHERE raw_event_type = 'buffer') AS stalls,
+       CAST(coalesce(sum(buffer_duration_ms) FILTER (WHERE raw_event_type = 'buffer'), 0) AS BIGINT) AS stall_ms,
+       count(*) FILTER (WHERE raw_event_type = 'quality_change' AND q > 0 AND p > 0 AND q < p) AS quality_drops,
+       count(*) FILTER (WHERE raw_event_type = 'buffer')
+         / nullif(count(*) FILTER (WHERE raw_event_type = 'play'), 0) AS stalls_per_play
+FROM e GROUP BY 1, 2
+"""

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from quayside.operators import layout, reports
 from quayside.session import scratch, table_name, use_utc
 from quayside.sources.catalog_tables import reload_table, typed_table
-from quayside.sources.csv_lines import LoadFailed, lines_sql, load_csv, load_csv_tolerant
+from quayside.sources.csv_lines import (LoadFailed, field_errors, field_errors_sql, lines_sql,
+                                         load_csv, load_csv_tolerant)
+from quayside.sources.merge import merge_export
 from quayside.sources.specs import CUSTOMERS, EVENTS, EXPORT_PREFIX, ORDERS, TableSpec
 from quayside.sources.tables import read_table
 
@@ -59,6 +61,20 @@ def customers_reload(spark: SparkSession, folder: str) -> DataFrame:
                         EXPORT_PREFIX["customers"], root, ERROR_BUDGET)
 
 
+def customers_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The loaded customers updated from the customers export, new ones added."""
+    use_utc(spark)
+    return merge_export(spark, table_name("customers"), read_table(spark, folder, "accounts"),
+                        read_table(spark, folder, "csv_rows"), CUSTOMERS, EXPORT_PREFIX["customers"],
+                        "customer_id", scratch(spark, "customers_merge"), ERROR_BUDGET)
+
+
+def event_field_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields of the events export that an external table over it reads as NULL, and why."""
+    use_utc(spark)
+    return field_errors(read_table(spark, folder, "csv_rows"), EVENTS, EXPORT_PREFIX["events"])
+
+
 def orders_bucketed(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> DataFrame:
     """The orders table stored bucketed on customer_id."""
     root = scratch(spark, "orders_bucketed")
@@ -108,6 +124,26 @@ FROM accounts a JOIN purchases p ON a.customer_id = p.customer_id
 """
 
 
+def customer_profile_table(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> DataFrame:
+    """Customers with their orders and web activity, stored bucketed on customer_id."""
+    profiles = reports.customer_profiles(*[read_table(spark, folder, t) for t in ("accounts", "purchases", "web_events")])
+    return layout.write_distributed(profiles, table_name("customer_profiles"), "customer_id", buckets,
+                                    f"{scratch(spark, 'customer_profiles')}/table")
+
+
+CUSTOMER_PROFILES_SQL = """
+WITH a AS (SELECT customer_id, min(customer_name) AS customer_name, min(country) AS country, min(signup_date) AS signup_date
+           FROM accounts WHERE customer_id IS NOT NULL GROUP BY 1),
+o AS (SELECT customer_id, count(*) AS n, CAST(sum(amount) AS DECIMAL(20,2)) AS total_spent, min(order_date) AS first_order,
+             max(order_date) AS last_order FROM (SELECT DISTINCT * FROM purchases) GROUP BY 1),
+w AS (SELECT user_id AS customer_id, count(*) AS n, count(DISTINCT session_id) AS s, max(event_timestamp) AS last_seen
+      FROM (SELECT DISTINCT * FROM web_events) GROUP BY 1)
+SELECT customer_id, customer_name, country, signup_date, coalesce(o.n, 0) AS orders, total_spent, first_order, last_order,
+       coalesce(w.n, 0) AS web_events, coalesce(s, 0) AS web_sessions, last_seen
+FROM a LEFT JOIN o USING (customer_id) LEFT JOIN w USING (customer_id)
+"""
+
+
 def orders_compression_advice(spark: SparkSession, folder: str) -> DataFrame:
     """Column profile and encoding advice for the orders table."""
     return layout.compression_advice(read_table(spark, folder, "purchases"),
@@ -249,6 +285,19 @@ STRICT_ORDERS_LOAD_SQL = _good_rows_sql(ORDERS, None)
 TOLERANT_EVENTS_LOAD_SQL = _good_rows_sql(EVENTS, ERROR_BUDGET)
 CUSTOMERS_RELOAD_SQL = _good_rows_sql(CUSTOMERS, ERROR_BUDGET)
 
+EVENT_FIELD_ERRORS_SQL = field_errors_sql(EVENTS, EXPORT_PREFIX["events"])
+
+CUSTOMERS_MERGE_SQL = f"""
+WITH p AS (SELECT *, good AND customer_id IS NOT NULL AS fine
+           FROM ({lines_sql(CUSTOMERS, EXPORT_PREFIX["customers"])})),
+e AS (SELECT * FROM p WHERE fine AND object_key NOT IN (
+        SELECT object_key FROM p GROUP BY 1 HAVING count(*) FILTER (WHERE NOT fine) >= {ERROR_BUDGET})
+      QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY object_key DESC, line_no DESC) = 1)
+SELECT {', '.join(CUSTOMERS.names)} FROM e
+UNION ALL SELECT {', '.join(CUSTOMERS.names)} FROM accounts
+WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM e)
+"""
+
 WAREHOUSE_REPORT_SQL = f"""
 WITH c AS ({_good_rows_sql(CUSTOMERS, ERROR_BUDGET)}),
      o AS ({_good_rows_sql(ORDERS, ERROR_BUDGET)})

@@ -111,3 +111,36 @@ def stream_dashboard(spark: SparkSession, stream: DataFrame, root: str,
     return (arrivals.join(lag, "window_start", "full")
             .join(throttled, "window_start", "left")
             .select("window_start", "records", "bytes", "max_lag_ms", "throttled"))
+
+
+def report_counts(batch: DataFrame, seconds: int = 10) -> DataFrame:
+    """Processed records per report that first includes them, in seconds since the epoch."""
+    report = F.ceil(F.unix_micros("processed_ts") / (seconds * 1000000)) * seconds
+    return batch.where("processed_ts IS NOT NULL").groupBy(report.cast("long").alias("report")).agg(
+        F.count(F.lit(1)).alias("records"))
+
+
+def timed_totals(spark: SparkSession, stream: DataFrame, root: str, seconds: int = 10) -> DataFrame:
+    """The running total at every multiple of ``seconds``, quiet intervals included.
+
+    Columns: ``reported_at``, ``total_records`` processed until then and ``new_records``
+    since the report before. Counts are kept per micro-batch, so restarts change nothing.
+    Totals run within each day and start from the sum of the days before.
+    """
+    run_to_end(stream, lambda batch: report_counts(batch, seconds), f"{root}/partials", f"{root}/checkpoint")
+    counts = read_partials(spark, f"{root}/partials", "report long, records long, batch_id long") \
+        .groupBy("report").agg(F.sum("records").alias("records"))
+    day_s = 86400 - 86400 % seconds or seconds
+    ends = counts.agg(F.min("report").alias("low"), F.max("report").alias("high")).where("low IS NOT NULL")
+    days = ends.select("*", F.explode(F.sequence(F.floor(F.col("low") / day_s), F.floor(F.col("high") / day_s))).alias("day"))
+    grid = days.select("day", F.explode(F.sequence(
+        F.greatest("low", F.col("day") * day_s), F.least("high", (F.col("day") + 1) * day_s - seconds),
+        F.lit(seconds).cast("long"))).alias("report"))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = counts.groupBy(F.floor(F.col("report") / day_s).alias("day")).agg(F.sum("records").alias("n"))
+    per_day = days.select("day").join(per_day, "day", "left").select("day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("until"))
+    new = F.coalesce("records", F.lit(0)).cast("long")
+    return grid.join(counts, "report", "left").join(per_day, "day").select(
+        F.timestamp_seconds("report").alias("reported_at"),
+        (F.col("until") + F.sum(new).over(Window.partitionBy("day").orderBy("report"))).alias("total_records"),
+        new.alias("new_records"))
