@@ -31,10 +31,10 @@ FORMS = {
 KINDS = list(FORMS)
 #: Tokens that may be identifiers of an unknown form: they hold a digit or an @.
 TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
-#: Characters looked at before a token for the two words of its pattern.
-REACH = 80
 #: Different seeds that a pattern needs, and its least reliability.
 LEAST_SEEDS, LEAST_TRUST = 5, 0.8
+#: Shares of the texts searched in turn for words that rule patterns out.
+SLICES = (1 / 64, 1 / 8, 1)
 #: Change of a score from which on it still counts as moving.
 MOVING = 1e-6
 
@@ -59,22 +59,41 @@ def _passes(match: Column) -> Column:
             .when(F.col("kind") == "phone", F.length(digits).between(8, 15)).otherwise(True))
 
 
+def _words(text: Column) -> Column:
+    return F.split(lower_ascii(text), r"\s+")
+
+
+def _token_contexts(text: Column) -> Column:
+    """The two words before each word that holds a digit or an @, null if there are fewer."""
+    def contexts(words: Column) -> Column:
+        def context(word: Column, i: Column) -> Column:
+            before = F.when((i >= 2) & (F.get(words, i - 2) != ""),
+                            F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1)))
+            return F.when(word.rlike("[0-9@]"), F.struct(before.alias("context")))
+
+        return F.array_compact(F.transform(words, context))
+
+    # The outer array binds the words, so the text is split once.
+    return F.get(F.transform(F.array(_words(text)), contexts), F.lit(0))
+
+
 def _matches(text: Column, kind: str, form: str) -> Column:
-    """Matches of a form in order, each with length and end of the text before it."""
+    """Matches of a form in order, each with the length of the text between it and the one
+    before; tokens also with their context."""
     found = F.regexp_extract_all(text, F.lit(form), F.lit(0))
-    before = F.transform(F.split(text, form, -1), lambda t: F.struct(
-        F.length(t).alias("gap"), F.right(t, F.lit(REACH)).alias("tail")))
+    gaps = F.slice(F.transform(F.split(text, form, -1), F.length), 1, F.greatest(F.size(found), F.lit(0)))
+    contexts = _token_contexts(text) if kind == "token" else F.array().cast("array<struct<context:string>>")
     held = text.contains("@") if kind == "email" else text.rlike("[0-9]")
     if kind == "token":
         held = held | text.contains("@")
     return F.when(held, F.transform(
-        F.arrays_zip(found.alias("match"), F.slice(before, 1, F.greatest(F.size(found), F.lit(0))).alias("before")),
-        lambda m: F.struct(F.lit(kind).alias("kind"), m["match"].alias("match"),
-                           m["before"]["gap"].alias("gap"), m["before"]["tail"].alias("tail"))))
+        F.arrays_zip(found.alias("match"), gaps.alias("gap"), contexts.alias("held")),
+        lambda m: F.struct(F.lit(kind).alias("kind"), m["match"].alias("match"), m["gap"].alias("gap"),
+                           m["held"]["context"].alias("context"))))
 
 
 def _spans(rows: DataFrame, kinds: list[str]) -> DataFrame:
-    """One row per match of the stored kinds: row, kind, start, end, match, tail."""
+    """One row per match of the stored kinds: row, kind, start, end, match, context."""
     each = [rows.select("row", F.posexplode(kind)) for kind in kinds]
     found = each[0]
     for more in each[1:]:
@@ -85,38 +104,51 @@ def _spans(rows: DataFrame, kinds: list[str]) -> DataFrame:
             .withColumn("start", F.col("end") - F.length("match")).drop("pos", "gap"))
 
 
-def _context(tail: Column) -> Column:
-    """The last two words of a text, null if it has fewer."""
-    words = F.regexp_extract(lower_ascii(tail), r"(?<!\S)(\S++\s++\S++)\s++$", 1)
-    return F.nullif(F.regexp_replace(words, r"\s+", " "), F.lit(""))
-
-
-def _followers(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How often each token follows each pattern's words anywhere in the texts.
+def _ordinary(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How often each pattern's words stand before an ordinary word: ``context``, ``ordinary``.
 
     A Bloom filter over the patterns' words drops nearly all other places before any
     row is made of them; the join then drops the rest.
     """
-    contexts = patterns.select(F.col("context").alias("key")).distinct()
-    listed = bloom_filter(contexts, contexts.count(), 0.001, 0)
-    words = F.split(lower_ascii(F.col("text")), r"\s+")
-    places = F.filter(F.transform(F.sequence(F.lit(0), F.size("words") - 3), lambda i: F.struct(
-        F.concat_ws(" ", F.get("words", i), F.get("words", i + 1)).alias("context"),
-        F.get("words", i + 2).alias("token"))), lambda p: listed.might_hold(p["context"]))
-    return (texts.select(words.alias("words")).where(F.size("words") >= 3).select(F.inline(places))
-            .groupBy("context", "token").agg(F.count("*").alias("n"))
-            .join(patterns, "context"))
-
-
-def reliable_patterns(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    contexts = patterns.select("context").distinct()
+    listed = bloom_filter(contexts.withColumnRenamed("context", "key"), contexts.count(), 0.001, 0)
+    words = F.col("words")
+    places = F.filter(F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.when(
+        ~F.get(words, i + 2).rlike("[0-9@]"), F.concat_ws(" ", F.get(words, i), F.get(words, i + 1)))),
+        lambda context: listed.might_hold(context))
+    return (texts.select(_words(F.col("text")).alias("words")).where(F.size("words") >= 3)
+            .select(F.explode(places).alias("context")).groupBy("context").agg(F.count("*").alias("ordinary"))
+            .join(contexts, "context"))
+
+
+def possible_patterns(texts: DataFrame, patterns: DataFrame, slices: tuple[float, ...] = SLICES) -> DataFrame:
+    """Patterns that ordinary words don't rule out, with ``all``, how often their words occur.
+
+    ``patterns`` has ``open_or_seed``, the identifier-like tokens behind each. Even if all
+    of them were identifiers, a pattern that too many ordinary words follow can't be
+    reliable. Common words show that in a small slice of the texts already, so only the
+    patterns that are left are looked for in the next, larger one; the last is all texts.
+    """
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    for share in slices:
+        ordinary = _ordinary(texts.where(draw < share) if share < 1 else texts, patterns)
+        counted = patterns.join(ordinary, "context", "left").withColumn(
+            "all", F.col("open_or_seed") + F.coalesce("ordinary", F.lit(0))).drop("ordinary")
+        kept = stored(counted.where(F.col("open_or_seed") >= LEAST_TRUST * F.col("all")), "possible_patterns")
+        patterns = kept.drop("all")
+    return kept
+
+
+def reliable_patterns(texts: DataFrame, seeds: DataFrame, tokens: DataFrame) -> DataFrame:
     """Patterns that nearly always stand before identifiers: ``kind``, ``context``.
 
     ``seeds`` has ``kind``, ``context``, ``token`` and ``match`` of identifiers found by
-    form. Ordinary words have no trust, seeds have all of it, and other tokens that may
-    be identifiers take the mean of their patterns. Scores are closed in from below and
-    above until it is settled for every pattern on which side of the least trust it ends.
-    What a pattern gets back through its own followers is solved for at once, so that
-    patterns which mostly precede unseen identifiers don't need more rounds.
+    form, ``tokens`` the ``context`` and ``token`` of everything that may be one. Ordinary
+    words have no trust, seeds have all of it, and other tokens take the mean of their
+    patterns, where a pattern that ordinary words rule out counts as 0. Scores are closed in
+    from below and above until it is settled for every pattern on which side of the least
+    trust it ends. What a pattern gets back through its own followers is solved for at once,
+    so that patterns which mostly precede unseen identifiers don't need more rounds.
     """
     patterns = stored(seeds.where("context is not null").groupBy("kind", "context")
                       .agg(F.countDistinct("match").alias("seeds"))
@@ -124,15 +156,17 @@ def reliable_patterns(texts: DataFrame, seeds: DataFrame) -> DataFrame:
     if patterns.isEmpty():
         return patterns
     known = seeds.select("kind", lower_ascii(F.col("token")).alias("token"), F.lit(1.0).alias("seed")).distinct()
-    graph = stored(_followers(texts, patterns).join(known, ["kind", "token"], "left")
-                   .withColumn("open", F.col("seed").isNull() & F.col("token").rlike("[0-9@]")), "pattern_graph")
-    uses = graph.where("open").groupBy("kind", "token").agg(F.sum("n").alias("uses"))
-    edges = stored(graph.where("open").join(uses, ["kind", "token"])
+    graph = stored(tokens.groupBy("context", lower_ascii(F.col("token")).alias("token")).agg(F.count("*").alias("n"))
+                   .join(patterns, "context").join(known, ["kind", "token"], "left"), "pattern_graph")
+    behind = graph.groupBy("kind", "context").agg(
+        F.sum("n").alias("open_or_seed"), F.sum(F.col("n") * F.coalesce("seed", F.lit(0.0))).alias("seeds"))
+    possible = possible_patterns(texts, stored(behind, "pattern_followers"))
+    unseen = graph.where("seed is null")
+    uses = unseen.groupBy("kind", "token").agg(F.sum("n").alias("uses"))
+    edges = stored(unseen.join(possible.select("kind", "context"), ["kind", "context"]).join(uses, ["kind", "token"])
                    .select("kind", "context", "token", "n", (F.col("n") / F.col("uses")).alias("share")), "open_followers")
     own = edges.groupBy("kind", "context").agg(F.sum(F.col("n") * F.col("share")).alias("own"))
-    fixed = stored(graph.groupBy("kind", "context").agg(
-        F.sum("n").alias("all"), F.sum(F.col("n") * F.coalesce("seed", F.lit(0.0))).alias("seeds"))
-        .join(own, ["kind", "context"], "left").fillna(0.0, ["own"]), "pattern_seeds")
+    fixed = stored(possible.join(own, ["kind", "context"], "left").fillna(0.0, ["own"]), "pattern_seeds")
     scores = fixed.select("kind", "context", F.lit(0.0).alias("low"), F.lit(1.0).alias("high"))
     while True:
         tokens = edges.join(scores, ["kind", "context"]).groupBy("kind", "token").agg(
@@ -170,8 +204,8 @@ def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     forms = FORMS | {"token": TOKEN}
     rows = stored(texts.select(F.monotonically_increasing_id().alias("row"), "id", *[
         _matches(F.col("text"), kind, form).alias(kind) for kind, form in forms.items()]), "identifier_matches")
-    base = stored(_spans(rows, KINDS).where(_passes(F.col("match"))).drop("tail"), "identifiers")
-    tokens = _spans(rows, ["token"]).withColumn("context", _context(F.col("tail"))).drop("tail", "kind")
+    base = stored(_spans(rows, KINDS).where(_passes(F.col("match"))).drop("context"), "identifiers")
+    tokens = _spans(rows, ["token"]).drop("kind")
 
     # Along each text, every identifier meets the token that it starts in.
     along = Window.partitionBy("row").orderBy("start", F.col("kind").isNotNull())
@@ -182,7 +216,7 @@ def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .withColumn("covered", F.coalesce(F.max(F.when(F.col("kind").isNotNull(), F.col("end"))).over(
             along.rowsBetween(Window.unboundedPreceding, -1)) > F.col("start"), F.lit(False))), "identifier_line")
     seeds = line.where("kind is not null").select("row", "kind", "match", "own.*")
-    patterns = reliable_patterns(texts, seeds)
+    patterns = reliable_patterns(texts, seeds, line.where("kind is null").select("context", F.col("match").alias("token")))
     free = (line.where("kind is null and not covered").drop("kind", "own")
             .join(seeds.select("row", F.col("at").alias("start")).distinct(), ["row", "start"], "left_anti"))
     bare = F.length(F.regexp_replace("match", r"[\p{Punct}]+$", ""))

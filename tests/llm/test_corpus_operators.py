@@ -168,6 +168,20 @@ def test_quality_keeps_good_documents(spark):
     assert len(kept & set(range(60))) >= 58 and len(kept - set(range(60))) <= 2
 
 
+def test_patterns_are_the_same_however_hopeless_ones_are_dropped(spark, monkeypatch):
+    rows = [f"IPv4 2 address: 10.0.0.{i} write to user{i}@mail{i}.org" for i in range(30)]
+    rows += ["IPv4 2 address: node-77x", "write to node-78x", *["we write to them and write to you"] * 60]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+
+    def spans():
+        return {r["doc_id"]: r["spans"] for r in personal_data.find_identifiers(table).collect()}
+
+    sliced = spans()
+    assert sliced[30] == "ip:16:24" and sliced[31] == ""
+    monkeypatch.setattr(personal_data.possible_patterns, "__defaults__", ((1,),))
+    assert spans() == sliced
+
+
 def test_identifiers_by_form_and_by_pattern(spark):
     rows = [(i, f"please write to my handle user{i}x@mail{i}.example.com now") for i in range(30)]
     rows += [(100, "please write to my handle user77(at)corp soon"), (101, "a@b.cc_x@d.ee a@b@c.de 300.1.1.1 1.2.3.4.5"),
