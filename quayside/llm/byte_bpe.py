@@ -131,8 +131,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
                 part = batch.iloc[start:start + 1000]
                 yield pd.DataFrame({"id": part["id"], "ids": [encoder.encode(t) for t in part["text"]]})
 
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return texts.mapInPandas(encoded, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
+    # Ids travel as text: pandas would round large numbers that stand beside a null.
+    texts = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    return texts.mapInPandas(encoded, "id string, ids array<int>").select(F.col("id").cast(kind).alias(id_col), "ids")
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -77,7 +77,7 @@ def _prefixes(batches: Iterator[pd.DataFrame], frequent: np.ndarray) -> Iterator
             order = np.concatenate([found[~late], frequent[np.sort(by_value[at[late]])]])
             prefix = order[:n - -(-PERCENT * n // 100) + 1]
             rows.append((key, n, *digests, prefix.view(np.int64)))
-        yield pd.DataFrame(rows, columns=["id", "n_shingles", "d1", "d2", "prefix"]).astype({"id": "Int64"})
+        yield pd.DataFrame(rows, columns=["id", "n_shingles", "d1", "d2", "prefix"])
 
 
 def _promising(pairs: DataFrame, lists: DataFrame) -> DataFrame:
@@ -175,8 +175,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     frequent = _frequent(texts)
-    rows = stored(texts.mapInPandas(lambda batches: _prefixes(batches, frequent),
-                                    "id long, n_shingles long, d1 long, d2 long, prefix array<long>")
+    # Ids travel as text: pandas would round large numbers that stand beside a null.
+    named = texts.withColumn("id", F.col("id").cast("string"))
+    rows = stored(named.mapInPandas(lambda batches: _prefixes(batches, frequent),
+                                    "id string, n_shingles long, d1 long, d2 long, prefix array<long>")
+                  .withColumn("id", F.col("id").cast("long"))
                   .withColumn("p1", F.xxhash64(F.lit(1), "prefix"))
                   .withColumn("p2", F.xxhash64(F.lit(2), "prefix")), "shingle_prefixes")
     filled = rows.where("n_shingles > 0 and id is not null")

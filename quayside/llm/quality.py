@@ -103,9 +103,11 @@ def select_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         for part in slices(batches):
             grams, owner = ngram_buckets(part["text"].tolist())
             weights = np.bincount(owner, weights=ratio[grams], minlength=len(part))
-            yield pd.DataFrame({"id": part["id"].astype("Int64"), "log_weight": weights})
+            yield pd.DataFrame({"id": part["id"], "log_weight": weights})
 
-    rows = stored(_texts(docs, id_col, text_col).mapInPandas(weighed, "id long, log_weight double"),
+    # Ids travel as text: pandas would round large numbers that stand beside a null.
+    named = _texts(docs, id_col, text_col).withColumn("id", F.col("id").cast("string"))
+    rows = stored(named.mapInPandas(weighed, "id string, log_weight double").withColumn("id", F.col("id").cast("long")),
                   "document_weights")
     fit = rows.select("log_weight", F.xxhash64("id").alias("draw"), "id").join(
         docs.sparkSession.createDataFrame(

@@ -1,7 +1,8 @@
 """Mix the sources of a corpus to target weights by a low-discrepancy schedule.
 
 The words of each source, its documents in a shuffled but repeatable order, are
-cut into blocks of equal length. The mix is a row of slots, one block long each.
+cut into blocks of equal length, which differs a little between sources. The mix is a
+row of slots, one block each, shared out by target over block length.
 Slot i takes the point frac(i * golden ratio), and the source whose share of the
 unit interval holds that point fills the slot. Such points are spread evenly over
 any stretch of slots, so each source comes near its target throughout the mix. The
@@ -68,22 +69,34 @@ def _running(df: DataFrame, keys: list[str], value: Column, order: list[str],
             .drop("offset", "inside", "bucket"))
 
 
-def block_uses(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+def _block_at(word: Column) -> Column:
+    """Number of the block that holds a word. The first ``longer`` blocks of a source have
+    a word more than ``length``, the others have ``length``."""
+    upto = F.col("longer") * (F.col("length") + 1)
+    return F.when(word < upto, F.floor(word / (F.col("length") + 1))).otherwise(
+        F.col("longer") + F.floor((word - upto) / F.col("length")))
+
+
+def _block_start(block: Column) -> Column:
+    return block * F.col("length") + F.least(block, F.col("longer"))
+
+
+def block_uses(targets: DataFrame) -> DataFrame:
     """How often the schedule uses each block of each source: part, block, uses.
 
-    ``targets`` has ``part``, ``source_size`` and ``target``, one row per source.
+    ``targets`` has ``part``, ``source_size``, ``blocks`` and ``target``, one row per source.
     """
     order, cell = Window.orderBy("part"), POINTS // CELLS
-    whole = F.sum("target").over(Window.partitionBy())
-    shares = (targets.where("source_size > 0")
-              .withColumn("high", F.round(F.sum("target").over(order) / whole * POINTS).cast("long"))
+    wanted = targets.where("source_size > 0").withColumn("slots", F.col("target") * F.col("blocks") / F.col("source_size"))
+    whole = F.sum("slots").over(Window.partitionBy())
+    shares = (wanted
+              .withColumn("high", F.round(F.sum("slots").over(order) / whole * POINTS).cast("long"))
               .withColumn("low", F.coalesce(F.lag("high").over(order), F.lit(0)))
-              .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
               .where("low < high")
               .select("part", "low", "high", "blocks", F.explode(F.sequence(
                   F.floor(F.col("low") / cell), F.floor((F.col("high") - 1) / cell))).alias("cell")))
-    words = targets.agg(F.sum("source_size")).first()[0] or 0
-    slots = (targets.sparkSession.range(-(-words // block_words))
+    count = wanted.agg(F.ceil(F.sum("slots"))).first()[0] or 0
+    slots = (targets.sparkSession.range(count)
              .withColumn("point", F.expr(
                  f"cast(cast(id as decimal(20,0)) * {GOLDEN_STEP} % {POINTS} as long)"))
              .withColumn("cell", F.floor(F.col("point") / cell)))
@@ -112,18 +125,21 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.xxhash64(F.col(id_col)).alias("shuffled")), "document_sizes")
     sizes = rows.groupBy("part", "source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sizes).withColumn(
-        "part", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))), "source_targets")
+        "part", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")))
+        .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
+        .withColumn("length", F.expr("source_size div blocks")).withColumn("longer", F.expr("source_size % blocks")), "source_targets")
     placed = _running(
         rows.where("size > 0").withColumn("bucket", F.pmod("shuffled", F.lit(ORDER_BUCKETS))),
         ["part"], F.col("size"), ["shuffled", "id", "size"], "start")
-    first, last = (F.floor(F.col("start") / block_words),
-                   F.floor((F.col("start") + F.col("size") - 1) / block_words))
-    pieces = placed.select("id", "part", "size", "start", F.explode(F.sequence(first, last)).alias("block"))
-    overlap = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
-               - F.greatest(F.col("start"), F.col("block") * block_words))
-    taken = (pieces.join(block_uses(targets, block_words), ["part", "block"], "left")
+    first, last = _block_at(F.col("start")), _block_at(F.col("start") + F.col("size") - 1)
+    overlap = (F.least(F.col("start") + F.col("size"), _block_start(F.col("block") + 1))
+               - F.greatest(F.col("start"), _block_start(F.col("block"))))
+    pieces = (placed.join(targets.select("part", "length", "longer"), "part")
+              .withColumn("block", F.explode(F.sequence(first, last)))
+              .select("id", "part", "size", "start", "block", overlap.alias("overlap")))
+    taken = (pieces.join(block_uses(targets), ["part", "block"], "left")
              .groupBy("id", "part", "size", "start")
-             .agg(F.sum(overlap * F.coalesce("uses", F.lit(0))).alias("taken")).drop("start"))
+             .agg(F.sum(F.col("overlap") * F.coalesce("uses", F.lit(0))).alias("taken")).drop("start"))
     empty = rows.where("size = 0").select("id", "part", "size", F.lit(0).cast("long").alias("taken"))
     return taken.unionByName(empty).join(targets, "part").select(
         F.col("id").alias(id_col), "size", "source_size", "target", F.col("taken").cast("long"))

@@ -31,23 +31,34 @@ GAP_BYTES, REQUEST_BYTES = 1 << 16, 8 << 20
 #: Archive bytes that one reading task is meant to fetch.
 TASK_BYTES = 8 << 20
 
-INDEX = ("page_id long, record_type string, refers_to long, url string, digest string, "
+INDEX = ("page_id string, record_type string, refers_to string, url string, digest string, "
          "path string, offset long, length long")
-RECORDS = ("page_id long, record_type string, refers_to long, url string, "
+RECORDS = ("page_id string, record_type string, refers_to string, url string, "
            "payload binary, payload_bytes long, payload_digest string")
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
-def _urn(page_id: int) -> str:
+def _urn(page_id: str) -> str:
     return f"<urn:page:{page_id}>"
 
 
-def make_record(page_id: int | None, url: str | None, payload: bytes, digest: str,
-                refers_to: int | None, date: str) -> bytes:
+def _record_id(page_id: str | None, digest: str) -> str:
+    """Id of the record that holds a page, which revisits can name."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {digest}')}>"
+
+
+def _ids_as(kind: str, df: DataFrame) -> DataFrame:
+    """Cast the page ids. They pass through pandas as text, since it would round large
+    numbers that stand beside a null."""
+    return df.withColumns({c: F.col(c).cast(kind) for c in ("page_id", "refers_to")})
+
+
+def make_record(page_id: str | None, url: str | None, payload: bytes, digest: str,
+                refers_to: str | None, date: str) -> bytes:
     """One compressed record; a revisit leaves its payload out."""
     block = HTTP_HEAD + (payload if refers_to is None else b"")
     fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Date", date),
-              ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {url}')}>"),
+              ("WARC-Record-ID", _record_id(page_id, digest)),
               ("WARC-Payload-Digest", f"sha256:{digest}"), ("WARC-Payload-Bytes", len(payload)),
               ("Content-Type", "application/http; msgtype=response"), ("Content-Length", len(block))]
     if page_id is not None:
@@ -56,7 +67,7 @@ def make_record(page_id: int | None, url: str | None, payload: bytes, digest: st
         safe = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url)
         fields.append(("WARC-Target-URI", safe))
     if refers_to is not None:
-        fields += [("WARC-Refers-To", _urn(refers_to)),
+        fields += [("WARC-Refers-To", _record_id(refers_to, digest)), ("WARC-Refers-To-Page-ID", _urn(refers_to)),
                    ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields) + "\r\n"
     return gzip.compress(head.encode() + block + b"\r\n\r\n", compresslevel=3, mtime=0)
@@ -67,9 +78,9 @@ def parse_record(data: bytes) -> dict:
     head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = rest[:int(fields["Content-Length"])]
-    number = {k: int(v[10:-1]) for k, v in fields.items() if v.startswith("<urn:page:")}
+    number = {k: v[10:-1] for k, v in fields.items() if v.startswith("<urn:page:")}
     out = {"page_id": number.get("WARC-Page-ID"), "record_type": fields["WARC-Type"],
-           "refers_to": number.get("WARC-Refers-To"), "url": fields.get("WARC-Target-URI"),
+           "refers_to": number.get("WARC-Refers-To-Page-ID"), "url": fields.get("WARC-Target-URI"),
            "payload": None, "payload_bytes": int(fields["WARC-Payload-Bytes"]),
            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:")}
     if fields["WARC-Type"] == "response":
@@ -114,25 +125,24 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         try:
             for batch in batches:
                 index = []
-                for row in batch.astype({"page_id": "Int64", "refers_to": "Int64"}).itertuples(index=False):
+                for row in batch.itertuples(index=False):
                     if out is None or offset > FILE_BYTES:
                         if out is not None:
                             out.close()
                         name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
                         out = store.open_output_stream(f"{base}/{name}", compression=None)
-                    number, first = (None if pd.isna(v) else int(v) for v in (row.page_id, row.refers_to))
+                    number, first = (None if pd.isna(v) else v for v in (row.page_id, row.refers_to))
                     record = make_record(number, row.url, row.payload, row.digest, first, date)
                     out.write(record)
                     index.append((number, "response" if first is None else "revisit", first, row.url,
                                   row.digest, f"{folder}/{name}", offset, len(record)))
                     offset += len(record)
-                yield pd.DataFrame(index, columns=[c.split()[0] for c in INDEX.split(", ")]).astype(
-                    {"page_id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(index, columns=[c.split()[0] for c in INDEX.split(", ")])
         finally:
             if out is not None:
                 out.close()
 
-    return stored(linked.mapInPandas(written, INDEX), "archive_index")
+    return stored(_ids_as("long", _ids_as("string", linked).mapInPandas(written, INDEX)), "archive_index")
 
 
 def _requests(rows: pd.DataFrame) -> Iterator[list]:
@@ -166,8 +176,8 @@ def read_records(index: DataFrame) -> DataFrame:
                 with store.open_input_file(path) as archive:
                     data = archive.read_at(group[-1].offset + group[-1].length - start, start)
                 found = [parse_record(data[r.offset - start:r.offset - start + r.length]) for r in group]
-                yield pd.DataFrame(found).astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(found)
 
-    return (index.select("path", "offset", "length")
+    return _ids_as("long", index.select("path", "offset", "length")
             .repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset")
             .mapInPandas(read, RECORDS))
