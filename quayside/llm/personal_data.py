@@ -113,11 +113,11 @@ def _ordinary(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     contexts = patterns.select("context").distinct()
     listed = bloom_filter(contexts.withColumnRenamed("context", "key"), contexts.count(), 0.001, 0)
     words = F.col("words")
-    places = F.filter(F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.when(
-        ~F.get(words, i + 2).rlike("[0-9@]"), F.concat_ws(" ", F.get(words, i), F.get(words, i + 1)))),
-        lambda context: listed.might_hold(context))
+    places = F.filter(F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.struct(
+        F.concat_ws(" ", F.get(words, i), F.get(words, i + 1)).alias("context"), F.get(words, i + 2).alias("next"))),
+        lambda place: listed.might_hold(place["context"]) & ~place["next"].rlike("[0-9@]"))
     return (texts.select(_words(F.col("text")).alias("words")).where(F.size("words") >= 3)
-            .select(F.explode(places).alias("context")).groupBy("context").agg(F.count("*").alias("ordinary"))
+            .select(F.inline(places)).groupBy("context").agg(F.count("*").alias("ordinary"))
             .join(contexts, "context"))
 
 
@@ -136,6 +136,8 @@ def possible_patterns(texts: DataFrame, patterns: DataFrame, slices: tuple[float
             "all", F.col("open_or_seed") + F.coalesce("ordinary", F.lit(0))).drop("ordinary")
         kept = stored(counted.where(F.col("open_or_seed") >= LEAST_TRUST * F.col("all")), "possible_patterns")
         patterns = kept.drop("all")
+        if patterns.isEmpty():
+            break
     return kept
 
 

@@ -34,8 +34,8 @@ def _word_starts(encoding: Encoding, at: int) -> tuple[np.ndarray, np.ndarray]:
     """Where words start in the text, and the number of tokens before each."""
     words = np.array(encoding.word_ids, dtype=np.int64)
     first = np.flatnonzero(np.diff(words, prepend=-1))
-    starts, kept = np.unique(np.array([encoding.offsets[i][0] for i in first], dtype=np.int64),
-                             return_index=True)
+    offsets = np.array(encoding.offsets, dtype=np.int64).reshape(-1, 2)
+    starts, kept = np.unique(offsets[first, 0], return_index=True)
     return starts + at, first[kept]
 
 
