@@ -37,7 +37,7 @@ PROBES, ENTRY_BITS, MOST_BITS = 4, 12, 1 << 29
 #: N-grams that one task adds to the filter, about.
 SEGMENT_TOKENS = 1 << 20
 #: Bytes of text that take each part of the filter together.
-SLICE = 16 << 20
+SLICE = 8 << 20
 #: Tokens or n-grams that are looked up and scored at once.
 BLOCK = 1 << 18
 #: Words whose exact counts every worker holds.
@@ -245,16 +245,17 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
     order = np.argsort(words)
     scored = _scorer(count_filter(training, tokens), words[order], top["n"].to_numpy(dtype=np.float64)[order], tokens, distinct)
 
-    numbered = texts.withColumn("row", F.struct("id", "held_out", F.monotonically_increasing_id().alias("at")))
+    # Ids travel as text: pandas would round large numbers that stand beside a null.
+    numbered = texts.withColumn("row", F.struct(F.col("id").cast("string").alias("id"), "held_out",
+                                                F.monotonically_increasing_id().alias("at")))
     rows = stored(numbered.select("row", "text").mapInPandas(
-        scored, f"row struct<id:{docs.schema[id_col].dataType.simpleString()},held_out:boolean,at:long>, "
-                "n_tokens long, known long, exact double, score double, rare array<long>"), "scored_texts")
+        scored, "row struct<id:string,held_out:boolean,at:long>, n_tokens long, known long, exact double, score double, rare array<long>"), "scored_texts")
     rare = (rows.select(F.col("row.at").alias("at"), F.explode("rare").alias("word"))
             .join(counts, "word", "left").groupBy("at")
             .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"), F.count("n").alias("more_known")))
     scale = math.log10(tokens + 0.5 * (distinct + 1))
     return (rows.drop("rare").withColumn("at", F.col("row.at")).join(rare, "at", "left").select(
-        F.col("row.id").alias(id_col), "row.held_out", "n_tokens",
+        F.col("row.id").cast(docs.schema[id_col].dataType).alias(id_col), "row.held_out", "n_tokens",
         (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("exact") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"), "score"))
