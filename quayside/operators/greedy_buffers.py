@@ -189,3 +189,12 @@ def greedy_buffers(records: DataFrame, max_bytes: int = 65536, interval_s: int =
                                "buffer_no")
     return numbered.select("shard_id", "buffer_no", "records", "bytes", "first_seq", "last_seq",
                            F.timestamp_micros("opened_us").alias("opened"))
+
+
+def with_closing_reason(buffers: DataFrame, interval_s: int = 300) -> DataFrame:
+    """Add ``closed_by``: ``time`` if the record that opened the shard's next buffer came
+    ``interval_s`` or more after this one opened, else ``size``; ``end`` for the last one."""
+    following = buffers.select("shard_id", (F.col("buffer_no") - 1).alias("buffer_no"), F.col("opened").alias("_next"))
+    waited = F.unix_micros("_next") - F.unix_micros("opened")
+    reason = F.when(waited.isNull(), "end").when(waited >= interval_s * MICROS, "time").otherwise("size")
+    return buffers.join(following, ["shard_id", "buffer_no"], "left").withColumn("closed_by", reason).drop("_next")

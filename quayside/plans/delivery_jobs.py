@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.payloads import archive_line
 from quayside.operators import delivery
-from quayside.operators.greedy_buffers import greedy_buffers
+from quayside.operators.greedy_buffers import greedy_buffers, with_closing_reason
 from quayside.session import scratch, use_utc
 from quayside.sources.scans import scan_archive
 from quayside.sources.tables import read_table, stream_table
@@ -161,3 +161,11 @@ def exact_delivery_buffers(spark: SparkSession, folder: str) -> DataFrame:
     them (64 KiB or 300 s)."""
     use_utc(spark)
     return greedy_buffers(read_table(spark, folder, "stream_records"), MAX_BATCH_BYTES, 300)
+
+
+def dense_delivery_buffers(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact buffers of the premieres' stream, and whether size or time closed each."""
+    use_utc(spark)
+    root = scratch(spark, "dense_buffers")
+    greedy_buffers(read_table(spark, folder, "live_records"), MAX_BATCH_BYTES, 300).write.parquet(f"{root}/buffers")
+    return with_closing_reason(spark.read.parquet(f"{root}/buffers"), 300)

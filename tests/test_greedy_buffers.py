@@ -62,3 +62,17 @@ def test_dense_traffic_across_chunks(spark):
     got = spark_rows(greedy_buffers(df, max_bytes=2048, interval_s=5, chunk_s=30))
     raw = [(s, q, int(ts.timestamp() * 1000000), len(b)) for s, q, ts, b in rows]
     assert got == brute_force(raw, 2048, 5 * 1000000)
+
+
+def test_dense_buffers_and_what_closed_them(spark, odd_folder):
+    micros = "unix_micros(arrival_ts)"
+    recs = spark.read.parquet(f"{odd_folder}/live_records.parquet").selectExpr("shard_id", "seq", micros, "octet_length(data)")
+    expected = brute_force([tuple(r) for r in recs.collect()], 65536, 300 * 1000000)
+    found = d.dense_delivery_buffers(spark, odd_folder).cache()
+    assert spark_rows(found) == expected
+    after = {(b[0], b[1] - 1): b[6] for b in expected}
+    reasons = {(r["shard_id"], r["buffer_no"]): r["closed_by"] for r in found.collect()}
+    for b in expected:
+        opened = after.get(b[:2])
+        assert reasons[b[:2]] == ("end" if opened is None else "time" if opened - b[6] >= 300 * 1000000 else "size")
+    assert set(reasons.values()) == {"end", "time", "size"}
