@@ -9,8 +9,9 @@ shingle by shingle afterwards.
 Classes need no more links than hold them together. So among the groups that share a
 shingle each is first compared with one central group and with one of like size, and
 those that are similar join classes. Then every pair of sets that share a shingle and
-still lie in different classes is compared. A family of thousands of near copies costs thousands of comparisons and
-not millions, and no link between two classes is missed.
+still lie in different classes is compared, unless their sketches already differ in more
+places than similar sets can. A family of thousands of near copies costs thousands of
+comparisons and not millions, and no link between two classes is missed.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ PERCENT = 75
 FREQUENT = 1 << 19
 #: Documents of one batch that must share a shingle for it to be reported.
 OFTEN = 3
+#: Parts of 64 bits of a set's sketch. It tells sets of up to some 450 shingles apart;
+#: between larger ones it rules out less, and their shingles decide.
+SKETCH = [f"sketch{i}" for i in range(4)]
 #: Largest filter, in bits, that picks the texts to compare.
 NEEDED_BITS = 1 << 24
 
@@ -63,8 +67,19 @@ def _frequent(texts: DataFrame) -> np.ndarray:
     return rows["shingle"].to_numpy(dtype=np.int64).view(np.uint64)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bit per position: whether an odd number of the shingles falls on it.
+
+    What two sets share cancels out, so their sketches never differ in more bits than
+    the sets differ in shingles.
+    """
+    places = mix(shingles + np.uint64(3)) % np.uint64(64 * len(SKETCH))
+    odd = np.bincount(places.astype(np.int64), minlength=64 * len(SKETCH)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _prefixes(batches: Iterator[pd.DataFrame], frequent: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Size, digests and prefix of each set."""
+    """Size, digests, sketch and prefix of each set."""
     by_value = np.argsort(frequent)
     values = frequent[by_value]
     for part in slices(batches):
@@ -76,8 +91,8 @@ def _prefixes(batches: Iterator[pd.DataFrame], frequent: np.ndarray) -> Iterator
             late = values[at] == found if len(values) else np.zeros(n, dtype=bool)
             order = np.concatenate([found[~late], frequent[np.sort(by_value[at[late]])]])
             prefix = order[:n - -(-PERCENT * n // 100) + 1]
-            rows.append((key, n, *digests, prefix.view(np.int64)))
-        yield pd.DataFrame(rows, columns=["id", "n_shingles", "d1", "d2", "prefix"])
+            rows.append((key, n, *digests, *sketch(found), prefix.view(np.int64)))
+        yield pd.DataFrame(rows, columns=["id", "n_shingles", "d1", "d2", *SKETCH, "prefix"])
 
 
 def _promising(pairs: DataFrame, lists: DataFrame) -> DataFrame:
@@ -139,25 +154,29 @@ def _neighbours(entries: DataFrame, lists: DataFrame) -> DataFrame:
                     F.col("other_size").alias("size_b")).distinct())
 
 
-def _across(shared: DataFrame, classes: DataFrame) -> DataFrame:
+def _across(shared: DataFrame, members: DataFrame, classes: DataFrame) -> DataFrame:
     """All pairs of sets that share a prefix shingle and lie in different classes.
 
     The largest class of each shingle's list is only joined with the others, so the
     members of a big family never meet each other here. The first shingle that two
-    similar sets share stands so early in both that enough can follow.
+    similar sets share stands so early in both that enough can follow, and their sketches
+    differ in few bits.
     """
-    rows = (shared.join(classes.withColumnRenamed("node", "id"), "id", "left")
-            .withColumn("class", F.coalesce("component", "id")).drop("component"))
+    placed = (members.select("id", *SKETCH).join(classes.withColumnRenamed("node", "id"), "id", "left")
+              .withColumn("class", F.coalesce("component", "id")).drop("component"))
+    rows = shared.join(placed, "id")
     parts = rows.groupBy("shingle", "class").agg(F.count("*").alias("n"))
     largest = (parts.groupBy("shingle").agg(F.max(F.struct("n", "class")).alias("top"), F.count("*").alias("classes"))
                .where("classes > 1").select("shingle", F.col("top.class").alias("top")))
     mixed = stored(rows.join(largest, "shingle"), "mixed_lists")
-    columns = ["id", "grp", "size", "pos", "class"]
+    columns = ["id", "grp", "size", "pos", "class", *SKETCH]
     small = mixed.where("class != top").select("shingle", *[F.col(c).alias(f"{c}_a") for c in columns])
     least = f"ceil((size_a + size) * {PERCENT} / {100 + PERCENT})"
+    differing = " + ".join(f"bit_count({part}_a ^ {part})" for part in SKETCH)
     pairs = small.join(mixed, "shingle").where(F.expr(
         f"class_a != class and {_close_sizes('size_a', 'size')} "
-        f"and least(size_a - pos_a, size - pos) >= {least}"))
+        f"and least(size_a - pos_a, size - pos) >= {least} "
+        f"and ({differing}) * {100 + PERCENT} <= (size_a + size) * {100 - PERCENT}"))
     return pairs.select(F.col("id_a").alias("a"), F.col("id").alias("b"), "grp_a", F.col("grp").alias("grp_b"),
                         "size_a", F.col("size").alias("size_b")).distinct()
 
@@ -178,7 +197,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Ids travel as text: pandas would round large numbers that stand beside a null.
     named = texts.withColumn("id", F.col("id").cast("string"))
     rows = stored(named.mapInPandas(lambda batches: _prefixes(batches, frequent),
-                                    "id string, n_shingles long, d1 long, d2 long, prefix array<long>")
+                                    "id string, n_shingles long, d1 long, d2 long, "
+                                    + "".join(f"{part} long, " for part in SKETCH) + "prefix array<long>")
                   .withColumn("id", F.col("id").cast("long"))
                   .withColumn("p1", F.xxhash64(F.lit(1), "prefix"))
                   .withColumn("p2", F.xxhash64(F.lit(2), "prefix")), "shingle_prefixes")
@@ -187,9 +207,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = stored(filled.groupBy(*group).agg(F.min("id").alias("grp"), F.first("prefix").alias("prefix")),
                     "prefix_groups")
     # Equal sets are one member, under their smallest id.
-    sets = filled.groupBy(*group, "d1", "d2").agg(F.min("id").alias("id"))
+    sets = filled.groupBy(*group, "d1", "d2").agg(F.min("id").alias("id"), *[F.first(s).alias(s) for s in SKETCH])
     members = stored(sets.join(groups.drop("prefix"), group)
-                     .select("id", "grp", F.col("n_shingles").alias("size"), "d1", "d2"), "group_members")
+                     .select("id", "grp", F.col("n_shingles").alias("size"), "d1", "d2", *SKETCH), "group_members")
 
     order = Window.partitionBy("shingle").orderBy("size", "grp")
     entries = stored(
@@ -207,7 +227,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     near = stored(_promising(_neighbours(entries, lists), lists).unionByName(
         crowded.select(F.col("id").alias("a"), F.col("grp").alias("b"))), "neighbours")
     links = _alike(near, texts)
-    across = stored(_promising(_across(shared, components(links)), lists), "pairs_across")
+    across = stored(_promising(_across(shared, members, components(links)), lists), "pairs_across")
     links = links.unionByName(_alike(across, texts))
     # Copies hang on the member that stands for their set.
     copies = (filled.select("id", "n_shingles", "d1", "d2")

@@ -100,6 +100,18 @@ def test_near_duplicate_classes(docs, rows):
     assert {tuple(r) for r in found} == {(i, len(s), component[i]) for i, s in sets.items()}
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    draw = np.random.default_rng(5)
+    for size in (0, 1, 5, 60, 400, 3000):
+        one = np.unique(draw.integers(0, 1 << 63, size).astype(np.uint64))
+        for changed in (0, 1, size // 8, size):
+            other = np.unique(np.concatenate([one[changed:], draw.integers(0, 1 << 63, changed).astype(np.uint64)]))
+            bits = sum(int(bits).bit_count() for bits in
+                       (jaccard_join.sketch(one) ^ jaccard_join.sketch(other)).view(np.uint64))
+            assert bits <= len(np.setxor1d(one, other))
+            assert size != 400 or changed < size or bits > 2 * size / 7
+
+
 def test_mix_meets_targets_and_repeats_no_text_too_often(docs, rows):
     plan = source_mix.mix_plan(docs, block_words=8)
     found = {r["doc_id"]: r for r in plan.collect()}
