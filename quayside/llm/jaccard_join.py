@@ -160,7 +160,8 @@ def _across(shared: DataFrame, members: DataFrame, classes: DataFrame) -> DataFr
     The largest class of each shingle's list is only joined with the others, so the
     members of a big family never meet each other here. The first shingle that two
     similar sets share stands so early in both that enough can follow, and their sketches
-    differ in few bits.
+    differ in few bits. Two sets with the same shingle just before this one have met there
+    already, so a run of common shingles makes one pair and not one each.
     """
     placed = (members.select("id", *SKETCH).join(classes.withColumnRenamed("node", "id"), "id", "left")
               .withColumn("class", F.coalesce("component", "id")).drop("component"))
@@ -169,13 +170,13 @@ def _across(shared: DataFrame, members: DataFrame, classes: DataFrame) -> DataFr
     largest = (parts.groupBy("shingle").agg(F.max(F.struct("n", "class")).alias("top"), F.count("*").alias("classes"))
                .where("classes > 1").select("shingle", F.col("top.class").alias("top")))
     mixed = stored(rows.join(largest, "shingle"), "mixed_lists")
-    columns = ["id", "grp", "size", "pos", "class", *SKETCH]
+    columns = ["id", "grp", "size", "pos", "previous", "class", *SKETCH]
     small = mixed.where("class != top").select("shingle", *[F.col(c).alias(f"{c}_a") for c in columns])
     least = f"ceil((size_a + size) * {PERCENT} / {100 + PERCENT})"
     differing = " + ".join(f"bit_count({part}_a ^ {part})" for part in SKETCH)
     pairs = small.join(mixed, "shingle").where(F.expr(
-        f"class_a != class and {_close_sizes('size_a', 'size')} "
-        f"and least(size_a - pos_a, size - pos) >= {least} "
+        f"class_a != class and (class = top or id_a < id) and {_close_sizes('size_a', 'size')} "
+        f"and coalesce(previous_a != previous, true) and least(size_a - pos_a, size - pos) >= {least} "
         f"and ({differing}) * {100 + PERCENT} <= (size_a + size) * {100 - PERCENT}"))
     return pairs.select(F.col("id_a").alias("a"), F.col("id").alias("b"), "grp_a", F.col("grp").alias("grp_b"),
                         "size_a", F.col("size").alias("size_b")).distinct()
@@ -213,16 +214,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     order = Window.partitionBy("shingle").orderBy("size", "grp")
     entries = stored(
-        groups.select(F.posexplode("prefix").alias("pos", "shingle"), F.col("n_shingles").alias("size"), "grp")
+        groups.select(F.posexplode("prefix").alias("pos", "shingle"), F.col("n_shingles").alias("size"), "grp", "prefix")
+        .withColumn("previous", F.get("prefix", F.col("pos") - 1)).drop("prefix")
         .withColumn("before", F.lag("grp").over(order)).withColumn("size_before", F.lag("size").over(order))
         .withColumn("after", F.lead("grp").over(order))
         .where("before is not null or after is not null").drop("after"), "shared_shingles")
     lists = stored(entries.groupBy("grp").agg(F.collect_list("shingle").alias("shingles")), "shared_prefixes")
     crowded = members.where("id != grp")
     own_lists = (crowded.select("grp").distinct().join(members, "grp")
-                 .select(F.xxhash64(F.lit("group"), "grp").alias("shingle"), "id", "grp", "size", F.lit(0).alias("pos")))
-    shared = stored(entries.select("shingle", "grp", "pos").join(members, "grp")
-                    .select("shingle", "id", "grp", "size", "pos").unionByName(own_lists), "shared_members")
+                 .select(F.xxhash64(F.lit("group"), "grp").alias("shingle"), "id", "grp", "size", F.lit(0).alias("pos"),
+                         F.lit(None).cast("long").alias("previous")))
+    shared = stored(entries.select("shingle", "grp", "pos", "previous").join(members, "grp")
+                    .select("shingle", "id", "grp", "size", "pos", "previous").unionByName(own_lists), "shared_members")
 
     near = stored(_promising(_neighbours(entries, lists), lists).unionByName(
         crowded.select(F.col("id").alias("a"), F.col("grp").alias("b"))), "neighbours")
