@@ -308,3 +308,42 @@ def viewer_experience(decoded: DataFrame) -> DataFrame:
         F.count_if(of_type("buffer")).alias("stalls"), F.coalesce(F.sum(stalled), F.lit(0)).cast("long").alias("stall_ms"),
         F.count_if(of_type("quality_change") & (rank("quality") < rank("previous_quality"))).alias("quality_drops"),
     ).withColumn("stalls_per_play", F.try_divide("stalls", "plays"))
+
+
+def viewing_sessions(decoded: DataFrame, gap_s: int = 1800) -> DataFrame:
+    """Viewing sessions by the times of each user's events: a new one begins after more
+    than ``gap_s`` seconds without any.
+
+    Valid events with an id, a user and a time count, each id by its first copy only.
+    Events are first cut into pieces within each user and day, and only these, one row per
+    piece and video, are put together per user.
+    """
+    fields = ["user_id", "event_ts", "content_id", "event_type"]
+    events = decoded.where(F.col("valid") & F.col("event_id").isNotNull() & F.col("user_id").isNotNull()
+                           & F.col("event_ts").isNotNull())
+    first = events.groupBy("event_id").agg(F.min(F.struct("arrival_ts", "shard_id", "seq", *fields)).alias("e"))
+    timed = first.select("e.*").withColumn("at", F.unix_micros("event_ts")).withColumn(
+        "day", utc_day(F.col("event_ts")))
+    gap = gap_s * 1000000
+    daily = Window.partitionBy("user_id", "day").orderBy("at")
+    opens = F.coalesce(F.col("at") - F.lag("at").over(daily) > gap, F.lit(True))
+    is_error = F.col("event_type") == "error"
+    pieces = (timed.withColumn("opens", opens.cast("int")).withColumn("piece", F.sum("opens").over(daily))
+              .groupBy("user_id", "day", "piece", "content_id").agg(
+                  F.min("at").alias("since"), F.max("at").alias("until"), F.count(F.lit(1)).alias("events"),
+                  F.count_if(F.col("event_type") == "buffer").alias("stalls"), F.count_if(is_error).alias("errors"),
+                  F.max(F.when(is_error, F.col("at"))).alias("last_error")))
+    piece = Window.partitionBy("user_id", "day", "piece")
+    per_user = Window.partitionBy("user_id").orderBy("begun")
+    earlier = per_user.rangeBetween(Window.unboundedPreceding, -1)
+    joined = (pieces.withColumn("begun", F.min("since").over(piece))
+              .withColumn("before", F.max("until").over(earlier))
+              .withColumn("started", F.max(F.when(F.coalesce(F.col("begun") - F.col("before") > gap, F.lit(True)),
+                                                  F.col("begun"))).over(per_user)))
+    return joined.groupBy("user_id", "started").agg(
+        F.max("until").alias("ended"), F.sum("events").alias("events"),
+        F.count_distinct("content_id").alias("videos"), F.sum("stalls").alias("stalls"),
+        F.sum("errors").alias("errors"), F.max("last_error").alias("last_error")).select(
+        "user_id", F.timestamp_micros("started").alias("started"), F.timestamp_micros("ended").alias("ended"),
+        "events", "videos", "stalls", "errors",
+        F.coalesce(F.col("last_error") == F.col("ended"), F.lit(False)).alias("ended_on_error"))

@@ -153,11 +153,21 @@ FROM g LEFT JOIN c USING (r)
 """
 
 
-def viewer_experience(spark: SparkSession, folder: str) -> DataFrame:
-    """Playback quality per day and video over the regular and the premieres' stream."""
+def _both_streams(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded records of the regular and the premieres' stream."""
     columns = ["partition_key", "shard_id", "seq", "arrival_ts", "data"]
     live = read_table(spark, folder, "live_records").select(*columns)
-    return m.viewer_experience(decode_records(_records(spark, folder).select(*columns).unionByName(live)))
+    return decode_records(_records(spark, folder).select(*columns).unionByName(live))
+
+
+def viewer_experience(spark: SparkSession, folder: str) -> DataFrame:
+    """Playback quality per day and video over both streams."""
+    return m.viewer_experience(_both_streams(spark, folder))
+
+
+def viewing_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's viewing sessions over both streams."""
+    return m.viewing_sessions(_both_streams(spark, folder))
 
 
 def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,3 +387,19 @@ SELECT CAST(event_ts AS DATE) AS day, content_id, count(DISTINCT user_id) AS vie
          / nullif(count(*) FILTER (WHERE raw_event_type = 'play'), 0) AS stalls_per_play
 FROM e GROUP BY 1, 2
 """
+
+VIEWING_SESSIONS_SQL = f"""
+WITH u AS (SELECT *, try(decode(data)) AS t FROM {_BOTH_STREAMS}),
+d AS ({PLAYBACK_DECODED.replace("(SELECT *, decode(data) AS t FROM stream_records)", "u")}),
+e AS (SELECT * FROM d
+      WHERE valid AND event_id IS NOT NULL AND user_id IS NOT NULL AND event_ts IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, shard_id, seq) = 1),
+o AS (SELECT *, coalesce(event_ts - lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts)
+                         > INTERVAL 30 MINUTE, true) AS opens FROM e),
+n AS (SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY event_ts) AS number FROM o)
+SELECT user_id, min(event_ts) AS started, max(event_ts) AS ended, count(*) AS events,
+       count(DISTINCT content_id) AS videos, count(*) FILTER (WHERE raw_event_type = 'buffer') AS stalls,
+       count(*) FILTER (WHERE raw_event_type = 'error') AS errors,
+       coalesce(max(event_ts) FILTER (WHERE raw_event_type = 'error') = max(event_ts), false) AS ended_on_error
+FROM n GROUP BY user_id, number
+"""

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import reports
-from quayside.session import use_utc
+from quayside.operators import behaviour, integrity, reports
+from quayside.session import scratch, use_utc
 from quayside.sources.tables import read_table
 
 #: Parameters of the standard reports.
@@ -20,6 +20,7 @@ LOOKUP_CUSTOMER_ID = 5
 REPORT_SINCE_DATE = "2024-01-15"
 EVENTS_SINCE = "2024-03-15"
 COUNTRY_LIST = ("Ghana", "Kenya", "Japan")
+FUNNEL = {"viewed": "page_view", "clicked": "click_button", "submitted": "form_submit", "purchased": "purchase"}
 TABLE_LABELS = {"customers": "accounts", "orders": "purchases", "events": "web_events"}
 
 
@@ -197,3 +198,86 @@ GROUP BY 1
 def active_users_per_day_approx(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_active_users(read_table(spark, folder, "web_events"),
                                       approx_lg_k=14)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each month's newcomers order again later, and for how much."""
+    use_utc(spark)
+    return behaviour.customer_retention(read_table(spark, folder, "purchases"))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH o AS (SELECT DISTINCT * FROM purchases WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT customer_id, date_trunc('month', min(order_date)) AS cohort FROM o GROUP BY 1),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, order_date) AS INTEGER) AS months_after,
+       count(DISTINCT customer_id) AS customers, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT customer_id) / any_value(cohort_size) AS retention,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS revenue
+FROM o JOIN c USING (customer_id) JOIN s USING (cohort) GROUP BY 1, 2
+"""
+
+
+def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who view a page on a day and go on to a purchase within a week."""
+    use_utc(spark)
+    return behaviour.funnel(read_table(spark, folder, "web_events"), list(FUNNEL.values()), list(FUNNEL))
+
+
+PURCHASE_FUNNEL_SQL = """
+WITH e AS (SELECT DISTINCT user_id, event_type, event_timestamp AS ts FROM web_events
+           WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL),
+c AS (SELECT v.user_id, v.ts, min(e.ts) AS clicked FROM e v LEFT JOIN e ON e.user_id = v.user_id
+        AND e.event_type = 'click_button' AND e.ts BETWEEN v.ts AND v.ts + INTERVAL 168 HOUR
+      WHERE v.event_type = 'page_view' GROUP BY 1, 2),
+f AS (SELECT c.user_id, c.ts, clicked, min(e.ts) AS submitted FROM c LEFT JOIN e ON e.user_id = c.user_id
+        AND e.event_type = 'form_submit' AND e.ts BETWEEN clicked AND c.ts + INTERVAL 168 HOUR GROUP BY 1, 2, 3),
+p AS (SELECT f.user_id, f.ts, clicked, submitted, min(e.ts) AS purchased FROM f LEFT JOIN e ON e.user_id = f.user_id
+        AND e.event_type = 'purchase' AND e.ts BETWEEN submitted AND f.ts + INTERVAL 168 HOUR GROUP BY 1, 2, 3, 4)
+SELECT CAST(ts AS DATE) AS day, count(DISTINCT user_id) AS viewed,
+       count(DISTINCT user_id) FILTER (WHERE clicked IS NOT NULL) AS clicked,
+       count(DISTINCT user_id) FILTER (WHERE submitted IS NOT NULL) AS submitted,
+       count(DISTINCT user_id) FILTER (WHERE purchased IS NOT NULL) AS purchased
+FROM p GROUP BY 1
+"""
+
+
+def warehouse_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the rows of the loaded tables that break a key rule, and count them."""
+    use_utc(spark)
+    root = scratch(spark, "quarantine")
+    customers = read_table(spark, folder, "accounts")
+    checks = {"customers": ("customer_id", None), "orders": ("order_id", "customer_id"),
+              "events": ("event_id", "user_id")}
+    report = None
+    for label, (key, customer) in checks.items():
+        rows = read_table(spark, folder, TABLE_LABELS[label])
+        integrity.failing_rows(rows, key, customer, customers).write.parquet(f"{root}/{label}")
+        names = integrity.KEY_RULES + (integrity.CUSTOMER_RULES if customer else ())
+        rules = spark.createDataFrame([(label, name) for name in names], "table_name string, rule string")
+        counts = integrity.rule_counts(spark.read.parquet(f"{root}/{label}"), key)
+        part = rules.join(counts, "rule", "left").select("table_name", "rule", "failing_rows", "failing_ids").fillna(0)
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
+INTEGRITY_AUDIT_SQL = """
+WITH a AS (SELECT *, count(*) AS n FROM accounts GROUP BY ALL),
+p AS (SELECT *, count(*) AS n FROM purchases GROUP BY ALL),
+w AS (SELECT *, count(*) AS n FROM web_events GROUP BY ALL),
+r AS (
+  SELECT 'customers' AS table_name, customer_id AS id, false AS refers, NULL AS customer, n,
+         count(*) OVER (PARTITION BY customer_id) AS versions FROM a
+  UNION ALL SELECT 'orders', order_id, true, customer_id, n, count(*) OVER (PARTITION BY order_id) FROM p
+  UNION ALL SELECT 'events', event_id, true, user_id, n, count(*) OVER (PARTITION BY event_id) FROM w),
+f AS (
+  SELECT table_name, 'null_id' AS rule, id, if(id IS NULL, n, 0) AS failing FROM r
+  UNION ALL SELECT table_name, 'repeated_row', id, n - 1 FROM r
+  UNION ALL SELECT table_name, 'conflicting_id', id, if(id IS NOT NULL AND versions > 1, n, 0) FROM r
+  UNION ALL SELECT table_name, 'null_customer', id, if(customer IS NULL, n, 0) FROM r WHERE refers
+  UNION ALL SELECT table_name, 'unknown_customer', id, if(customer IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM accounts k WHERE k.customer_id = customer), n, 0) FROM r WHERE refers)
+SELECT table_name, rule, CAST(sum(failing) AS BIGINT) AS failing_rows,
+       count(DISTINCT id) FILTER (WHERE failing > 0) AS failing_ids
+FROM f GROUP BY 1, 2
+"""

@@ -23,6 +23,7 @@ CASES = [
     (s.processed_by_type_stream, s.PROCESSED_BY_TYPE_SQL),
     (s.running_total_stream, s.RUNNING_TOTAL_SQL),
     (s.stream_dashboard, s.STREAM_DASHBOARD_SQL),
+    (s.viewing_sessions, s.VIEWING_SESSIONS_SQL),
 ]
 
 

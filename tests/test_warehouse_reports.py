@@ -16,6 +16,9 @@ CASES = [
     (w.loaded_table_counts, w.LOADED_TABLE_COUNTS_SQL),
     (w.sessions_summary, w.SESSIONS_SUMMARY_SQL),
     (w.active_users_per_day, w.ACTIVE_USERS_PER_DAY_SQL),
+    (w.customer_retention, w.CUSTOMER_RETENTION_SQL),
+    (w.purchase_funnel, w.PURCHASE_FUNNEL_SQL),
+    (w.warehouse_integrity_audit, w.INTEGRITY_AUDIT_SQL),
 ]
 
 
