@@ -12,6 +12,7 @@ from quayside.session import scratch, use_utc
 from quayside.sources.scans import scan_archive
 from quayside.sources.tables import read_table, stream_table
 from quayside.streaming import archive, repair
+from quayside.streaming.erasure import erase_users
 from quayside.streaming.sinks import COMMIT_MARKER, attempt_path, write_parquet_attempt
 
 MAX_BATCH_BYTES = 65536
@@ -108,6 +109,18 @@ def archive_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/audit")
 
 
+#: Users whose erasure was asked for.
+USERS_TO_ERASE = ("user_0042", "user_0007")
+
+
+def erased_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase users from the archive log and name the archive objects to rewrite."""
+    use_utc(spark)
+    _, report = erase_users(spark, read_table(spark, folder, "stream_records"),
+                            read_table(spark, folder, "deliveries"), USERS_TO_ERASE, scratch(spark, "erasure"))
+    return report
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB), used by the tests.
 
@@ -169,3 +182,14 @@ def dense_delivery_buffers(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch(spark, "dense_buffers")
     greedy_buffers(read_table(spark, folder, "live_records"), MAX_BATCH_BYTES, 300).write.parquet(f"{root}/buffers")
     return with_closing_reason(spark.read.parquet(f"{root}/buffers"), 300)
+
+
+ERASED_USERS_SQL = """
+WITH t AS (SELECT try(decode(data)) AS t FROM stream_records WHERE partition_key IN ('user_0042', 'user_0007')),
+u AS (SELECT DISTINCT json_extract_string(t, '$.event_id') AS event_id FROM t
+      WHERE coalesce(CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT'
+                          THEN json_type(t, '$.event_id') = 'VARCHAR' END, false))
+SELECT object_key, count(*) AS payloads, count(u.event_id) AS erased, count(*) - count(u.event_id) AS remaining,
+       count(*) FILTER (WHERE d.event_id IS NULL) AS unidentified
+FROM deliveries d LEFT JOIN u ON d.event_id = u.event_id GROUP BY 1 HAVING count(u.event_id) > 0
+"""
