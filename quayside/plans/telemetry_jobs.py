@@ -7,12 +7,15 @@ parsed points in batch. The SQL constants give the same results in DuckDB.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions.telemetry import POINT_COLUMNS, encode_points, good_points
+from quayside.functions.timeparts import utc_day
 from quayside.operators import telemetry as t
 from quayside.session import scratch, use_utc
 from quayside.sources.scans import scan_points
 from quayside.sources.tables import read_table, stream_table
+from quayside.streaming import hourly_table
 from quayside.streaming import telemetry as st
 
 SCAN_VEHICLE = "TRUCK-007"
@@ -85,6 +88,18 @@ def telemetry_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return t.hourly_speed(_deduped(spark, folder))
 
 
+def hourly_refresh_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the hourly speed table up to date day by day as the feed was received, and
+    return which hours each day's run changed."""
+    root = scratch(spark, "telemetry_hourly")
+    points = good_points(_lines(spark, folder)).withColumn("received_day", utc_day(F.col("received_ts")))
+    by_day = points.hint("rebalance", F.col("received_day")).write.partitionBy("received_day")
+    by_day.parquet(f"{root}/received")
+    received = spark.read.schema(points.schema).parquet(f"{root}/received")
+    hourly_table.refresh_received_days(spark, received, f"{root}/hourly")
+    return hourly_table.read_runs(spark, f"{root}/hourly")
+
+
 def fleet_daily_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Distance driven per vehicle and day."""
     return t.daily_distance(_deduped(spark, folder))
@@ -158,6 +173,14 @@ SELECT vehicle_id, time_bucket(INTERVAL 1 HOUR, ts) AS hour_start, count(*) AS p
 FROM ({TELEMETRY_DEDUP_SQL}) GROUP BY 1, 2
 """
 
+HOURLY_REFRESH_SQL = f"""
+WITH points AS (SELECT CAST(min(received_ts) AS DATE) AS run_day, time_bucket(INTERVAL 1 HOUR, ts) AS hour_start
+                FROM ({TELEMETRY_POINTS_SQL}) GROUP BY vehicle_id, ts)
+SELECT run_day, hour_start, count(*) AS new_points,
+       CAST(sum(count(*)) OVER (PARTITION BY hour_start ORDER BY run_day) AS BIGINT) AS total_points
+FROM points GROUP BY run_day, hour_start
+"""
+
 FLEET_DISTANCE_SQL = f"""
 WITH legs AS (
   SELECT vehicle_id, ts, latitude, longitude, lag(ts) OVER w AS ts0,
