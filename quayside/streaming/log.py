@@ -12,6 +12,7 @@ directory per shard, so shards are read in parallel and can be pruned.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +32,31 @@ LOG_SCHEMA = T.StructType([
     T.StructField("shard", T.IntegerType()),
 ])
 HOUR_MICROS = 3600 * 1000000
+POSITIONS = "shard int, last_seq long"
+#: Ending of the folder beside a log that holds the numbers each publish reached.
+NOTED = "_positions"
 
 
 def shard_positions(spark: SparkSession, log: str) -> DataFrame:
-    """Highest sequence number per shard of the log (one row per shard)."""
+    """Highest sequence number per shard of the log (one row per shard).
+
+    Each publish notes the numbers it reached beside the log. Of the log itself only rows
+    beyond those are looked for, which file statistics rule out unless a publish stopped
+    before it could note them.
+    """
     if not path_exists(spark, log):
-        return spark.createDataFrame([], "shard int, last_seq long")
-    return (spark.read.schema(LOG_SCHEMA).parquet(log).groupBy("shard")
-            .agg(F.max("new_seq").alias("last_seq")))
+        return spark.createDataFrame([], POSITIONS)
+    rows = spark.read.schema(LOG_SCHEMA).parquet(log)
+    noted = {}
+    if path_exists(spark, f"{log}{NOTED}"):
+        notes = spark.read.schema(POSITIONS).parquet(f"{log}{NOTED}")
+        noted = {r["shard"]: r["last_seq"] for r in notes.groupBy("shard").agg(F.max("last_seq").alias("last_seq")).collect()}
+    # One part per shard, so that each shard's own number reaches its files.
+    beyond = [rows.where(~F.col("shard").isin(list(noted)))]
+    beyond += [rows.where((F.col("shard") == shard) & (F.col("new_seq") > last)) for shard, last in noted.items()]
+    found = reduce(DataFrame.unionByName, [part.select("shard", F.col("new_seq").alias("last_seq")) for part in beyond])
+    return (found.unionByName(spark.createDataFrame(list(noted.items()), POSITIONS))
+            .groupBy("shard").agg(F.max("last_seq").alias("last_seq")))
 
 
 def publish(spark: SparkSession, records: DataFrame, log: str, shards: int = 4) -> DataFrame:
@@ -66,6 +84,8 @@ def publish(spark: SparkSession, records: DataFrame, log: str, shards: int = 4)
     out.write.mode("errorifexists").parquet(staging)
     published = spark.read.schema(LOG_SCHEMA).parquet(staging)
     published.write.mode("append").partitionBy("shard").parquet(log)
+    reached = published.groupBy("shard").agg(F.max("new_seq").alias("last_seq"))
+    reached.coalesce(1).write.mode("append").parquet(f"{log}{NOTED}")
     return published
 
 

@@ -38,6 +38,19 @@ def test_second_publish_continues_each_shard(spark):
         assert [e[1] for e in entries] == sorted(e[1] for e in entries)
 
 
+def test_numbering_goes_on_after_a_publish_that_noted_nothing(spark):
+    log = f"{scratch(spark, 'publish_stopped')}/log"
+    record_log.publish(spark, _records(spark, [("user_0001", 1), ("user_0002", 2)]), log)
+    shard = record_log.read_log(spark, log).where("partition_key = 'user_0001'").first()["shard"]
+    expected = {r["shard"]: r["last_seq"] for r in record_log.shard_positions(spark, log).collect()}
+    # The log gets two rows more, one of them in a shard without any, and no note of them.
+    unused = min(set(range(4)) - set(expected))
+    added = [("k", None, None, None, expected[shard] + 1, shard), ("k", None, None, None, 1, unused)]
+    spark.createDataFrame(added, record_log.LOG_SCHEMA).write.mode("append").partitionBy("shard").parquet(log)
+    expected |= {shard: expected[shard] + 1, unused: 1}
+    assert {r["shard"]: r["last_seq"] for r in record_log.shard_positions(spark, log).collect()} == expected
+
+
 def test_polls_take_at_most_the_limit_per_shard(spark):
     rows = spark.createDataFrame([("a", i) for i in range(1, 251)] + [("b", i) for i in range(5)],
                                  "shard_id string, seq long")

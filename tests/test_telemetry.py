@@ -4,8 +4,12 @@ import math
 import pytest
 
 from compare import assert_matches_sql, duck, rows_of
-from quayside.functions.telemetry import with_parsed_lines
+from quayside.functions.telemetry import good_points, with_parsed_lines
 from quayside.plans import telemetry_jobs as j
+from quayside.session import scratch
+from quayside.sources.tables import read_table, stream_table
+from quayside.streaming import telemetry
+from quayside.streaming.sinks import committed_attempts
 
 CASES = [
     (j.telemetry_to_parquet, j.TELEMETRY_POINTS_SQL),
@@ -89,3 +93,13 @@ def test_rejection_reasons_add_up_to_dead_letters(spark, odd_folder):
     quality = {r["day"]: r["dead_letters"] for r in j.telemetry_quality(spark, odd_folder)
                .where("dead_letters > 0").collect()}
     assert per_day == quality
+
+
+def test_backlog_is_taken_in_bounded_batches(spark, small_folder):
+    root = scratch(spark, "backlog")
+    lines = read_table(spark, small_folder, "telemetry_lines")
+    lines.repartition(3).write.parquet(f"{root}/telemetry_lines.parquet")
+    telemetry.convert_to_parquet(stream_table(spark, root, "telemetry_lines", batch_bytes=1), f"{root}/points", f"{root}/checkpoint")
+    assert len(committed_attempts(spark, f"{root}/points")) == 3
+    points = telemetry.read_points(spark, f"{root}/points")
+    assert sorted(rows_of(points), key=repr) == sorted(rows_of(good_points(lines)), key=repr)
