@@ -52,7 +52,11 @@ def write_batches(assigned: DataFrame, path: str, partition_cols=("batch",)) ->
 
 def with_event_id(records: DataFrame) -> DataFrame:
     """Add ``event_id`` of payloads that are one JSON object with a string ``event_id``,
-    whatever their other fields; NULL for others."""
+    whatever their other fields; NULL for others.
+
+    The id leaves through a one-row ``inline`` generator, as in ``with_decoded``, so that a
+    filter on it is not pushed below and does not parse every payload several times more.
+    """
     staged = (records.withColumn("_text", payload_text(F.col("data")))
               .withColumn("_digest", F.md5("_text"))
               .withColumn("_v", F.try_parse_json("_text")))
@@ -60,8 +64,8 @@ def with_event_id(records: DataFrame) -> DataFrame:
     ok = (exactly_one_value(F.col("_text"), F.col("_digest"))
           & F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
           & F.coalesce(kind == "STRING", F.lit(False)))
-    return staged.withColumn("event_id", F.when(ok, F.try_variant_get("_v", "$.event_id", "string"))) \
-        .drop("_text", "_digest", "_v")
+    event_id = F.when(ok, F.try_variant_get("_v", "$.event_id", "string")).alias("event_id")
+    return staged.select(*[F.col(f"`{c}`") for c in records.columns], F.inline(F.array(F.struct(event_id))))
 
 
 def sent_event_ids(records: DataFrame) -> DataFrame:

@@ -89,7 +89,9 @@ def archive_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
             delivery.batch_assignment(batch, MAX_BATCH_BYTES, BATCH_INTERVAL))
         assigned = assigned.withColumn("batch", F.concat_ws(
             "-", F.lit(f"b{batch_id}"), delivery.batch_key(assigned)))
-        (assigned.repartition("batch").sortWithinPartitions("batch", "seq")
+        # Ranges of hours: each writer then makes folders for few hours, not for all of them.
+        (assigned.repartitionByRange(*archive.HOUR_PARTITIONS, "batch")
+         .sortWithinPartitions(*archive.HOUR_PARTITIONS, "batch", "seq")
          .select(*archive.HOUR_PARTITIONS, "batch", archive_line(F.col("data")).alias("value"))
          .write.mode("errorifexists").options(**COMMIT_MARKER)
          .partitionBy(*archive.HOUR_PARTITIONS, "batch")
