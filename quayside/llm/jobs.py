@@ -88,4 +88,4 @@ def documents_with_identifiers(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of all documents by the lower-casing word vocabulary."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        return token_counts.count_tokens(read_table(spark, folder, "documents"), file.read())
+        return token_counts.count_tokens(read_table(spark, folder, "documents"), file.read(), spaces_separate=True)

@@ -6,6 +6,10 @@ chunks start a word at the same character. A tokenizer finds its words from left
 and looks at nothing before them, so from such a common boundary on the later chunk is
 right, and up to it the earlier one is. The counts are spliced there. Where the overlap
 has no common boundary, as within a very long word, it is doubled.
+
+Most tokenizers that drop white space also treat what stands between two spaces alike
+wherever it stands. With such a one, each distinct piece of the shorter texts is encoded
+once and its count is used again, since most words of a text are frequent ones.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ TOGETHER = 1 << 19
 #: Characters before a chunk's end whose words may depend on what follows, beside the
 #: longest added token.
 LOOKAHEAD = 32
+#: Characters of pieces whose counts a worker remembers.
+REMEMBERED = 1 << 21
 TOKEN_LIMIT = 2048
 
 
@@ -42,7 +48,8 @@ def _word_starts(encoding: Encoding, at: int) -> tuple[np.ndarray, np.ndarray]:
 class TokenCounter:
     """Counts tokens in one Python worker."""
 
-    def __init__(self, definition: str, chunk: int = CHUNK, overlap: int = OVERLAP):
+    def __init__(self, definition: str, chunk: int = CHUNK, overlap: int = OVERLAP,
+                 spaces_separate: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
@@ -50,6 +57,9 @@ class TokenCounter:
         added = [len(t["content"]) for t in json.loads(definition).get("added_tokens") or []]
         self.margin = LOOKAHEAD + max(added, default=0)
         self.chunk, self.overlap = chunk, max(overlap, 2 * self.margin)
+        self.spaces_separate = spaces_separate
+        self.known: dict[str, int] = {}
+        self.known_length = 0
 
     def _encoded(self, text: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray, int]:
         encoding = self.tokenizer.encode(text[start:end], add_special_tokens=False)
@@ -77,6 +87,19 @@ class TokenCounter:
                 words, before, size = self._encoded(text, start, end)
         return total + size - skipped
 
+    def _count_whole(self, texts: list[str]) -> list[int]:
+        return list(map(len, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+
+    def _count_pieces(self, texts: list[str]) -> list[int]:
+        """Tokens of each text as the sum over its pieces between spaces and line feeds."""
+        if self.known_length > REMEMBERED:
+            self.known, self.known_length = {}, 0
+        pieces = [text.replace("\n", " ").split(" ") for text in texts]
+        new = list(set().union(*pieces).difference(self.known))
+        self.known.update(zip(new, self._count_whole(new)))
+        self.known_length += sum(map(len, new))
+        return [sum(map(self.known.__getitem__, own)) for own in pieces]
+
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text."""
         counts, waiting, length = [0] * len(texts), [], 0
@@ -87,15 +110,15 @@ class TokenCounter:
                 waiting.append(i)
                 length += len(text)
             if waiting and (length > TOGETHER or i == len(texts) - 1):
-                found = self.tokenizer.encode_batch_fast([texts[k] for k in waiting], add_special_tokens=False)
-                for k, encoding in zip(waiting, found):
-                    counts[k] = len(encoding)
+                count_short = self._count_pieces if self.spaces_separate else self._count_whole
+                for k, found in zip(waiting, count_short([texts[k] for k in waiting])):
+                    counts[k] = found
                 waiting, length = [], 0
         return counts
 
 
 def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
-                 limit: int = TOKEN_LIMIT) -> DataFrame:
+                 limit: int = TOKEN_LIMIT, spaces_separate: bool = False) -> DataFrame:
     """Tokens of every whole text.
 
     ``definition`` is the content of the tokenizer's JSON file, whose words must not
@@ -104,10 +127,14 @@ def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     per row of ``docs``: the id, ``n_bytes`` in UTF-8, ``n_tokens`` and ``over_limit``,
     which tells if there are more than ``limit``. A null or empty text has no tokens.
     Rows may repeat, ids may be null, other columns are ignored.
+
+    Set ``spaces_separate`` for a tokenizer that drops spaces and line feeds, and whose
+    tokens and added tokens never span them nor depend on what is beyond them. Counts are
+    the same without it, but take several times as long.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(definition)
+        counter = TokenCounter(definition, spaces_separate=spaces_separate)
         for batch in batches:
             counts = []
             for start in range(0, len(batch), 256):

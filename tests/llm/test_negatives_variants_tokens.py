@@ -122,6 +122,22 @@ def test_spliced_counts_equal_whole_ones(definition):
         assert counter.count(texts) == [len(whole.encode(t, add_special_tokens=False)) for t in texts]
 
 
+def test_repeated_pieces_are_encoded_once(definition):
+    encoded = []
+
+    class Watched(token_counts.TokenCounter):
+        def _count_whole(self, texts):
+            encoded.extend(texts)
+            return super()._count_whole(texts)
+
+    whole = Tokenizer.from_str(definition)
+    counter = Watched(definition, 1 << 20, spaces_separate=True)
+    texts = [*odd_texts(), "one two\none  two"] * 2
+    for part in (texts, texts[::-1]):
+        assert counter.count(part) == [len(whole.encode(t, add_special_tokens=False)) for t in part]
+    assert len(encoded) == len(set(encoded)) and {"one", "two"} <= set(encoded)
+
+
 def test_token_counts_of_a_table(spark, definition):
     cut = json.dumps(json.loads(definition) | {"truncation": {
         "direction": "Right", "max_length": 4, "strategy": "LongestFirst", "stride": 0}})
