@@ -35,8 +35,12 @@ PERCENT = 75
 #: Most frequent shingles that are put last in the order. Any order gives the same
 #: result; this one keeps passages that many documents share out of the prefixes.
 FREQUENT = 1 << 19
-#: Documents of one batch that must share a shingle for it to be reported.
+#: Documents counted together that must share a shingle for it to be reported.
 OFTEN = 3
+#: Shingles that are counted together.
+COUNTED = 1 << 22
+#: Bytes of text that go to a Python worker at once.
+BATCH = 4 << 20
 #: Parts of 64 bits of a set's sketch. It tells sets of up to some 450 shingles apart;
 #: between larger ones it rules out less, and their shingles decide.
 SKETCH = [f"sketch{i}" for i in range(4)]
@@ -52,17 +56,35 @@ def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
         yield np.unique(ngram_hashes(words[start:end], SHINGLE_WORDS))
 
 
+def often_shared(sets: Iterator[np.ndarray], together: int = COUNTED) -> Iterator[pd.DataFrame]:
+    """Shingles that ``OFTEN`` or more sets share, counted over ``together`` shingles at a time."""
+    def report() -> pd.DataFrame:
+        shingles = np.concatenate(found)
+        found.clear()
+        shingles.sort()
+        # Of n equal shingles in a row, all but the first OFTEN - 1 match the one so many places before.
+        again = shingles[OFTEN - 1:][shingles[OFTEN - 1:] == shingles[:len(shingles) - OFTEN + 1]]
+        values, counts = np.unique(again, return_counts=True)
+        return pd.DataFrame({"shingle": values.view(np.int64), "n": counts + OFTEN - 1})
+
+    found, size = [], 0
+    for shingles in sets:
+        found.append(shingles)
+        size += len(shingles)
+        if size >= together:
+            yield report()
+            size = 0
+    if size >= OFTEN:
+        yield report()
+
+
 def _frequent(texts: DataFrame) -> np.ndarray:
     """Frequent shingles, the most frequent last."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in slices(batches, most=32 << 20):
-            found = [s for few in slices(iter([part])) for s in shingle_sets(few["text"].tolist())]
-            shingles, counts = np.unique(np.concatenate(found), return_counts=True)
-            keep = counts >= OFTEN
-            yield pd.DataFrame({"shingle": shingles[keep].view(np.int64), "n": counts[keep]})
+        return often_shared(s for part in slices(batches) for s in shingle_sets(part["text"].tolist()))
 
     counts = stored(texts.select("text").mapInPandas(counted, "shingle long, n long")
-                    .groupBy("shingle").agg(F.sum("n").alias("n")), "frequent_shingles")
+                    .groupBy("shingle").agg(F.sum("n").alias("n")), "frequent_shingles", BATCH)
     rows = most_frequent(counts, FREQUENT).sort_values(["n", "shingle"])
     return rows["shingle"].to_numpy(dtype=np.int64).view(np.uint64)
 
@@ -129,7 +151,7 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     first = wanted.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     second = wanted.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     return stored(pairs.join(first, "a").join(second, "b").mapInPandas(compared, "a long, b long"),
-                  "similar_texts")
+                  "similar_texts", BATCH)
 
 
 def _close_sizes(one: str, other: str) -> str:
@@ -202,7 +224,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                     + "".join(f"{part} long, " for part in SKETCH) + "prefix array<long>")
                   .withColumn("id", F.col("id").cast("long"))
                   .withColumn("p1", F.xxhash64(F.lit(1), "prefix"))
-                  .withColumn("p2", F.xxhash64(F.lit(2), "prefix")), "shingle_prefixes")
+                  .withColumn("p2", F.xxhash64(F.lit(2), "prefix")), "shingle_prefixes", BATCH)
     filled = rows.where("n_shingles > 0 and id is not null")
     group = ["n_shingles", "p1", "p2"]
     groups = stored(filled.groupBy(*group).agg(F.min("id").alias("grp"), F.first("prefix").alias("prefix")),

@@ -12,11 +12,12 @@ from collections import Counter, defaultdict
 from math import log10
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import (byte_bpe, exact_dedup, jaccard_join, lm_scoring, near_vectors,
-                          personal_data, quality, source_mix, url_filter, warc)
+                          personal_data, quality, source_mix, storage, url_filter, warc)
 from quayside.session import scratch
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -100,6 +101,26 @@ def test_near_duplicate_classes(docs, rows):
     assert {tuple(r) for r in found} == {(i, len(s), component[i]) for i, s in sets.items()}
 
 
+def test_shared_shingles_are_counted_across_batches():
+    sets = [np.array(own, dtype=np.uint64) for own in ([1, 5, 9], [], [5, 9], [2, 5, 9], [1, 5], [7, 9])]
+    found = [dict(part[["shingle", "n"]].to_numpy().tolist()) for part in jaccard_join.often_shared(iter(sets))]
+    assert found == [{5: 4, 9: 4}]
+    found = [dict(part[["shingle", "n"]].to_numpy().tolist()) for part in jaccard_join.often_shared(iter(sets), 8)]
+    assert found == [{5: 3, 9: 3}, {}]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for part in batches:
+            yield pd.DataFrame({"size": [part["text"].map(len).sum()]})
+
+    before = spark.conf.get(storage.BATCH_BYTES)
+    texts = spark.range(0, 400, 1, 1).selectExpr("repeat('word ', 2000) as text")
+    found = storage.stored(texts.mapInPandas(sizes, "size long"), "sizes", 1 << 20).toPandas()["size"]
+    assert found.sum() == 4_000_000 and found.max() <= (1 << 20) + 10_000
+    assert spark.conf.get(storage.BATCH_BYTES) == before
+
+
 def test_sketches_never_differ_more_than_their_sets():
     draw = np.random.default_rng(5)
     for size in (0, 1, 5, 60, 400, 3000):
