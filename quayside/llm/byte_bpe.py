@@ -4,16 +4,24 @@ A rank file lists byte strings with their merge ranks. Here it becomes a
 sentencepiece BPE model: each byte is mapped to a printable character, each entry
 is a piece that scores minus its rank, and normalisation is the identity. Texts
 are split into pre-tokens first, and each one is encoded on its own.
+
+No pre-token reaches over the space before the next word, nor from a letter to a sign.
+So texts are cut there first, which is quick, and only words that are new to a worker are
+split into pre-tokens and encoded. Ids are kept as packed 32-bit integers, as Arrow has them.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 import struct
-from collections.abc import Iterator
-from itertools import islice
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -22,10 +30,17 @@ from pyspark.sql import functions as F
 #: Pre-tokens of the rank files: contractions, words, numbers, signs, white space.
 PRE_TOKENS = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
               r"""|\s+(?!\S)|\s+""")
-#: Pre-tokens that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
-#: Pre-tokens of one text that are handled at a time.
+#: Words with the space before them: ASCII letters that no other letter can follow, or
+#: else all up to the space before the next word.
+WORDS = re.compile(r" ?[A-Za-z]++(?![^\x00-\x7F])|(?s:.)[^ ]*+(?: (?!\S)[^ ]*+)*+")
+#: Characters of words and pre-tokens that a worker remembers before it starts afresh.
+REMEMBERED = 1 << 22
+#: Characters of texts that are encoded together; a longer text is read bit by bit.
+TOGETHER = 1 << 20
+#: Words of such a text that are handled at a time.
 STRETCH = 200_000
+#: Characters of a word in such a text from which on its pre-tokens are handled singly.
+LONG_WORD = 1000
 
 #: A printable character for every byte; translates latin-1 text of the bytes.
 BYTE_CHARS = {b: chr(b if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174 else 256 + b)
@@ -74,36 +89,68 @@ def model_from_ranks(ranks: dict[bytes, int]) -> bytes:
 
 
 class Encoder:
-    """Encodes texts in one Python worker and remembers frequent pre-tokens."""
+    """Encodes texts in one Python worker and remembers the ids of words."""
 
     def __init__(self, ranks: dict[bytes, int], model: bytes):
-        self.whole = {token.decode(): (rank,) for token, rank in ranks.items() if _is_text(token)}
+        self.whole = {token.decode(): _packed([rank]) for token, rank in ranks.items() if _is_text(token)}
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.pattern = regex.compile(PRE_TOKENS)
         self.known = dict(self.whole)
+        self.remembered = 0
 
-    def _learn(self, new: list[str]) -> None:
-        if len(self.known) + len(new) > REMEMBERED + len(self.whole):
-            self.known = dict(self.whole)
+    def _learn(self, words: Iterable[str]) -> None:
+        """Remember the ids of words, and of their pre-tokens."""
+        split = {word: self.pattern.findall(word) for word in words}
+        new = list(set(chain.from_iterable(split.values())).difference(self.known))
         mapped = [_mapped(p.encode()) for p in new]
-        self.known.update(zip(new, self.pieces.encode(mapped, num_threads=1)))
-
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        matches = self.pattern.finditer(text) if len(text) > STRETCH else None
-        while True:
-            words = ([m.group() for m in islice(matches, STRETCH)] if matches
-                     else self.pattern.findall(text))
-            new = [w for w in set(words) if w not in self.known]
-            if new:
-                self._learn(new)
-                if any(w not in self.known for w in words):
-                    self._learn([w for w in set(words) if w not in self.known])
-            known = self.known
-            for word in words:
-                ids += known[word]
-            if not matches or len(words) < STRETCH:
-                return ids
+        self.known.update(zip(new, map(_packed, self.pieces.encode(mapped, num_threads=1))))
+        for word, own in split.items():
+            if len(own) > 1:
+                self.known[word] = self._ids(own)
+                self.remembered += len(word)
+        self.remembered += sum(map(len, new))
+
+    def _ids(self, words: list[str]) -> bytes:
+        return b"".join(map(self.known.__getitem__, words))
+
+    def _encode_words(self, texts: list[list[str]]) -> list[bytes]:
+        if self.remembered > REMEMBERED:
+            self.known, self.remembered = dict(self.whole), 0
+        new = set().union(*texts).difference(self.known)
+        if new:
+            self._learn(new)
+        return list(map(self._ids, texts))
+
+    def _parts(self, text: str) -> Iterator[str]:
+        for word in WORDS.finditer(text):
+            if word.end() - word.start() < LONG_WORD:
+                yield word.group()
+            else:
+                yield from (m.group() for m in self.pattern.finditer(text, word.start(), word.end()))
+
+    def _encode_long(self, text: str) -> bytes:
+        parts, ids = self._parts(text), []
+        while words := list(islice(parts, STRETCH)):
+            ids += self._encode_words([words])
+        return b"".join(ids)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, as packed 32-bit integers."""
+        found, waiting, length = [], [], 0
+        for text in texts:
+            if length + len(text) > TOGETHER:
+                found += self._encode_words(waiting)
+                waiting, length = [], 0
+            if len(text) > TOGETHER:
+                found.append(self._encode_long(text))
+            else:
+                waiting.append(WORDS.findall(text))
+                length += len(text)
+        return found + self._encode_words(waiting)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 def _is_text(token: bytes) -> bool:
@@ -124,24 +171,32 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     model = model_from_ranks(ranks)
     kind = docs.schema[id_col].dataType.simpleString()
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(ranks, model)
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.iloc[start:start + 1000]
-                yield pd.DataFrame({"id": part["id"], "ids": [encoder.encode(t) for t in part["text"]]})
+            for start in range(0, len(batch), 256):
+                part = batch.slice(start, 256)
+                ids = encoder.encode(part.column("text").to_pylist())
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["id", "ids"])
 
-    # Ids travel as text: pandas would round large numbers that stand beside a null.
-    texts = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return texts.mapInPandas(encoded, "id string, ids array<int>").select(F.col("id").cast(kind).alias(id_col), "ids")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    return texts.mapInArrow(encoded, f"id {kind}, ids array<int>").select(F.col("id").alias(id_col), "ids")
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for; null ids give none."""
-    tokens = [token for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
-
-    @F.pandas_udf("binary")
-    def decoded(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda row: b"" if row is None else b"".join(map(tokens.__getitem__, row.tolist())))
+    tokens = pa.array(sorted(ranks, key=ranks.__getitem__), pa.binary())
+
+    @F.arrow_udf("binary")
+    def decoded(ids: pa.Array) -> pa.Array:
+        # The tokens taken lie one after another, so a row's bytes run from its first to its last.
+        found = tokens.take(ids.flatten())
+        _, offsets, content = found.buffers()
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        bounds = np.frombuffer(offsets, np.int32)[ends]
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds), content])
 
     return encoded.withColumn("decoded", decoded("ids"))

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import string
+from array import array
 from collections import Counter, defaultdict
 from math import log10
 
@@ -164,6 +165,40 @@ def test_tokens_decode_to_the_text(spark, docs, rows):
         assert bytes(row["decoded"]).decode() == by_id[row["doc_id"]]
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return byte_bpe.Encoder(ranks, byte_bpe.model_from_ranks(ranks))
+
+
+def test_known_words_are_not_split_again(encoder, monkeypatch):
+    class Counted:
+        read = 0
+
+        def findall(self, text, own=encoder.pattern):
+            self.read += len(text)
+            return own.findall(text)
+
+    monkeypatch.setattr(encoder, "pattern", Counted())
+    distinct = [f"zq{a}{b}xv" for a in string.ascii_lowercase for b in string.ascii_lowercase]
+    once, often = encoder.encode([" ".join(["", *distinct]), " ".join(["", *distinct * 50])])
+    assert often == once * 50
+    assert encoder.pattern.read == sum(len(word) + 1 for word in distinct)
+
+
+@pytest.mark.parametrize("sizes", [{}, {"TOGETHER": 12, "STRETCH": 3, "LONG_WORD": 4}])
+def test_words_are_cut_where_pre_tokens_end(encoder, monkeypatch, sizes):
+    tiktoken = pytest.importorskip("tiktoken")
+    for name, size in sizes.items():
+        monkeypatch.setattr(byte_bpe, name, size)
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    other = tiktoken.Encoding("own", pat_str=byte_bpe.PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+    draw = random.Random(11)
+    parts = [*" " * 4, *"\n\t\x1c\x85\xa0\u3000\u0301\0ab\u00e9\u0967\u6f22\U0001f6001!.'", "'s", "'re", "ll", "word"]
+    made_up = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(3000)]
+    assert [array("i", ids).tolist() for ids in encoder.encode(made_up)] == other.encode_ordinary_batch(made_up)
+
+
 def test_scores(docs, rows):
     tokens = {i: [*words(text), None] for i, text, *_ in rows}
     counts = Counter(w for i, own in tokens.items() if i % 2 == 0 for w in own)
