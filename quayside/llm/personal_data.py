op2_personal_data: pass over ordinary words at once when looking for tokens

Symptom: Finding identifiers took 173 JVM CPU seconds per GB of documents, most of them in the first scan of the texts.
Evidence: The pattern for tokens with a digit or an @ was tried at every character, and three times per text: twice for the tokens and once for the text between them.
Fix: The pattern now runs on to the next digit or @ and back to the start of its word, and yields the text between tokens as well, so two quick passes do. Tokens, gaps and contexts stay the same.
Effect: at 0.6 GB of input CPU 268 -> 237 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 6201 -> 3812 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 24.37 -> 24.37 GB, longest task 88 -> 59 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 298 -> 200 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -29,8 +29,10 @@ FORMS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = list(FORMS)
-#: Tokens that may be identifiers of an unknown form: they hold a digit or an @.
-TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: Tokens that may be identifiers of an unknown form: they hold a digit or an @. The first
+#: group runs on to the next such character and back to the space before its word, so
+#: ordinary words are passed over in one go.
+TOKEN = r"\G((?:[^0-9@]*\s)?+)([^\s0-9@]*+[0-9@]\S*+)"
 #: Different seeds that a pattern needs, and its least reliability.
 LEAST_SEEDS, LEAST_TRUST = 5, 0.8
 #: Shares of the texts searched in turn for words that rule patterns out.
@@ -80,12 +82,15 @@ def _token_contexts(text: Column) -> Column:
 def _matches(text: Column, kind: str, form: str) -> Column:
     """Matches of a form in order, each with the length of the text between it and the one
     before; tokens also with their context."""
-    found = F.regexp_extract_all(text, F.lit(form), F.lit(0))
-    gaps = F.slice(F.transform(F.split(text, form, -1), F.length), 1, F.greatest(F.size(found), F.lit(0)))
-    contexts = _token_contexts(text) if kind == "token" else F.array().cast("array<struct<context:string>>")
     held = text.contains("@") if kind == "email" else text.rlike("[0-9]")
     if kind == "token":
         held = held | text.contains("@")
+        gaps = F.transform(F.regexp_extract_all(text, F.lit(form), F.lit(1)), F.length)
+        found, contexts = F.regexp_extract_all(text, F.lit(form), F.lit(2)), _token_contexts(text)
+    else:
+        found = F.regexp_extract_all(text, F.lit(form), F.lit(0))
+        gaps = F.slice(F.transform(F.split(text, form, -1), F.length), 1, F.greatest(F.size(found), F.lit(0)))
+        contexts = F.array().cast("array<struct<context:string>>")
     return F.when(held, F.transform(
         F.arrays_zip(found.alias("match"), gaps.alias("gap"), contexts.alias("held")),
         lambda m: F.struct(F.lit(kind).alias("kind"), m["match"].alias("match"), m["gap"].alias("gap"),

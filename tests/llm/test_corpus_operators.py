@@ -250,6 +250,21 @@ def test_patterns_are_the_same_however_hopeless_ones_are_dropped(spark, monkeypa
     assert spans() == sliced
 
 
+def test_tokens_are_found_in_two_passes_with_the_text_between_them(spark):
+    rng = random.Random(4)
+    parts = ["a", "Word", "b1", "7", "@", "x@y.z", " ", " ", "  ", "\n", "\t", "\r", "\x0b", "\x1c", "\xa0", "é", "😀", "."]
+    texts = [None, "", "a " * 50_000 + "1 b", *("".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(500))] * 2
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        "text", personal_data._matches(F.col("text"), "token", personal_data.TOKEN).alias("found"))
+    for row in found.collect():
+        expected, end = [], 0
+        for token in re.finditer(r"(?a)(?<!\S)[^\s0-9@]*[0-9@]\S*", row["text"] or ""):
+            expected.append((token[0], token.start() - end))
+            end = token.end()
+        assert [(m["match"], m["gap"]) for m in row["found"] or []] == expected
+    assert found._jdf.queryExecution().optimizedPlan().toString().count(personal_data.TOKEN) == 2
+
+
 def test_identifiers_by_form_and_by_pattern(spark):
     rows = [(i, f"please write to my handle user{i}x@mail{i}.example.com now") for i in range(30)]
     rows += [(100, "please write to my handle user77(at)corp soon"), (101, "a@b.cc_x@d.ee a@b@c.de 300.1.1.1 1.2.3.4.5"),
